@@ -1,0 +1,10 @@
+"""Independent statements of what jobs return, in DuckDB's SQL over views named after the tables."""
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def equivalent_sql(job: Callable) -> str | None:
+    """The text of `<job name>.sql` beside the job's module, if SQL can state its result."""
+    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
