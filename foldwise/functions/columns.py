@@ -28,9 +28,14 @@ def double_sql(value: float | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def double_array(elements: Iterable[str]) -> Column:
+    """An `array<double>` of SQL expressions, built in one call to the JVM however long it is."""
+    return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
+
+
 def doubles(values: Iterable[float | None]) -> Column:
-    """An `array<double>` literal, built in one call to the JVM however long it is."""
-    return F.expr(f"CAST(array({', '.join(map(double_sql, values))}) AS array<double>)")
+    """An `array<double>` literal."""
+    return double_array(map(double_sql, values))
 
 
 def integers(values: Iterable[int]) -> Column:

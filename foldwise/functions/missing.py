@@ -1,4 +1,8 @@
-"""One form of missing value: NaN, infinities and null-like words all become SQL null."""
+"""One form of missing value: NaN, infinities and null-like words all become SQL null.
+
+These run once per column of wide tables, so for a column name they are written as SQL, which takes one
+call to the JVM to build instead of dozens.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from foldwise.functions.columns import ColumnOrName, column
+from foldwise.functions.columns import ColumnOrName, column, quoted
 
 # The texts that stand for a missing value. They match exactly; empty text is not among them.
 NULL_WORDS = ("null", "Null", "NULL", "nan", "Nan", "NaN", "NAN", "na", "Na", "NA")
@@ -18,14 +22,22 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(column(value).cast("double")) < math.inf
 
 
+def finite_sql(value: str) -> str:
+    """`finite` for an SQL expression."""
+    return f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, or null if it is NaN or infinite."""
-    number = column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    if isinstance(value, str):
+        return F.expr(finite_sql(quoted(value)))
+    return F.when(is_finite(value), value.cast("double"))
 
 
 def present_text(value: ColumnOrName, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """The value as text, or null if it is one of the null words."""
+    if isinstance(value, str) and null_words == NULL_WORDS:
+        return F.expr(f"if(string({quoted(value)}) IN {NULL_WORDS}, NULL, string({quoted(value)}))")
     text = column(value).cast("string")
     return F.when(~text.isin(*null_words), text)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,5 +56,6 @@ def fit_clusters(df: DataFrame, columns: Sequence[str], k: int | None = None, se
     points = data.training_rows(WHOLE_TABLE).select("features")
     centres = sorted(point for (point,) in points.distinct().limit(k + 1).collect())
     if len(centres) > k:
-        centres = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed).fit(points).clusterCenters()
+        vectors = points.select(array_to_vector("features").alias("features"))
+        centres = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed).fit(vectors).clusterCenters()
     return Clusters(layout, data.preparation(WHOLE_TABLE), np.array(centres))

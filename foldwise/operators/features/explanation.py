@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import named, records
+from foldwise.functions.columns import double_array, named, records
 from foldwise.functions.numeric import population_deviation
 from foldwise.operators.learning.models import Model
 from foldwise.operators.relational.ordering import random_order
@@ -28,13 +28,13 @@ def shuffle_losses(
 
     repeated = rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     donors = random_order(repeated, "row_id", F.col("repeat") + seed, by=["repeat"])
-    swapped = ", ".join(f"if(feature = {index}, donated[{index}], features[{index}])" for index in range(width))
+    swapped = double_array(f"if(feature = {index}, donated[{index}], features[{index}])" for index in range(width))
     variants = (
         random_order(rows, "row_id", seed)
         .join(donors.select("position", "repeat", F.col("features").alias("donated")), "position")
         .repartition(task_count(rows.sparkSession), "position")
         .withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-        .withColumn("features", F.expr(f"array({swapped})"))
+        .withColumn("features", swapped)
         .withColumn("row_id", (F.col("position") * repeats + F.col("repeat")) * width + F.col("feature"))
     )
     losses = model.with_score(variants).groupBy("feature", "repeat").agg((base - metric).alias("loss"))
@@ -68,12 +68,12 @@ def shapley_contributions(
         for others in background
     ]
     schema = "members array<boolean>, others array<double>, weights array<double>"
-    mixed = ", ".join(f"if(members[{index}], features[{index}], others[{index}])" for index in range(width))
+    mixed = double_array(f"if(members[{index}], features[{index}], others[{index}])" for index in range(width))
     evaluated = model.with_score(
         rows.select(F.col("row_id").alias("explained"), "features")
         .repartition(task_count(rows.sparkSession), "explained")
         .select("*", F.inline(records(variants, schema)))
-        .withColumn("features", F.expr(f"array({mixed})"))
+        .withColumn("features", mixed)
         .withColumn("row_id", F.xxhash64("explained", "members", "others"))
     )
     *contributions, base_value, score = (F.expr(f"sum(score * weights[{index}])") for index in range(width + 2))

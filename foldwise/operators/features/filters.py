@@ -91,3 +91,33 @@ def chi_square_of_sums(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by)
         .agg(F.when(F.min("lowest") >= 0, F.sum("term")).alias("score"))
     )
+
+
+def _correlations(rows: DataFrame, centres: Mapping[str, Sequence[float]]) -> DataFrame:
+    """The absolute correlation of every `position` with every earlier `partner`, where it is defined."""
+    schema = "task string, position int, partner int, " + ", ".join(f"{name} double" for name in _PAIR_SUMS)
+    sums = (
+        rows.select("task", "features")
+        .mapInArrow(partial(_pair_sums, centres), schema)
+        .groupBy("task", "position", "partner")
+        .agg(*(F.sum(name).alias(name) for name in _PAIR_SUMS))
+    )
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = map(F.col, _PAIR_SUMS)
+    spread_x, spread_y = n * sum_xx - sum_x * sum_x, n * sum_yy - sum_y * sum_y
+    both_vary = (spread_x > _CONSTANT_BELOW * n * sum_xx) & (spread_y > _CONSTANT_BELOW * n * sum_yy)
+    strength = F.least(F.abs(n * sum_xy - sum_x * sum_y) / F.sqrt(spread_x * spread_y), F.lit(1.0))
+    return sums.where(both_vary).select("task", "position", "partner", strength.alias("max_corr"))
+
+
+def _pair_sums(centres: Mapping[str, Sequence[float]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One partition's sums for every pair of positions, over the rows that have both, as matrix products."""
+    sums = defaultdict(float)
+    for task, _, features in task_blocks(batches, {task: len(means) for task, means in centres.items()}):
+        present = np.isfinite(features).astype(float)
+        values = np.where(present, features - centres[task], 0.0)
+        firsts, squares = values.T @ present, (values**2).T @ present
+        sums[task] += np.stack([present.T @ present, firsts, firsts.T, squares, squares.T, values.T @ values])
+    for task, stacked in sums.items():
+        later, earlier = np.array(np.tril_indices(stacked.shape[1], -1), dtype=np.int32)
+        columns = [pa.repeat(task, len(later)), later + 1, earlier + 1, *stacked[:, later, earlier]]
+        yield pa.record_batch(columns, names=["task", "position", "partner", *_PAIR_SUMS])

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import named, quoted
+from foldwise.functions.columns import double_array, named, quoted
 from foldwise.functions.matrices import to_matrix
 from foldwise.functions.missing import present_text
 from foldwise.operators.relational.ordering import random_order
@@ -39,9 +39,9 @@ class FeatureLayout:
         return sum(map(len, (self.categories or {}).values()))
 
     def features(self) -> Column:
-        numbers = ", ".join(f"try_cast({quoted(name)} AS double)" for name in self.numeric)
+        numbers = double_array(f"try_cast({quoted(name)} AS double)" for name in self.numeric)
         indicators = (_indicators(name, values) for name, values in (self.categories or {}).items())
-        return F.concat(F.expr(f"CAST(array({numbers}) AS array<double>)"), *indicators)
+        return F.concat(numbers, *indicators)
 
 
 def fit_layout(df: DataFrame, numeric: Sequence[str], categories: Sequence[str] = ()) -> FeatureLayout:

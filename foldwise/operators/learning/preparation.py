@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import integers, records
-from foldwise.functions.missing import finite
+from foldwise.functions.columns import double_array, double_sql, integers
+from foldwise.functions.missing import finite, finite_sql
 from foldwise.operators.learning.configs import Split
 from foldwise.operators.learning.examples import MIN_CATEGORY_ROWS, MIN_CATEGORY_SHARE, Examples
 from foldwise.operators.relational.quantiles import quantile_columns, quantiles
@@ -36,16 +36,13 @@ class Preparation:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Prepare the `features` column of a table."""
-        steps = zip(*(each.tolist() for each in (self.positions, self.fill, self.centre, self.scale)))
-
-        def prepare(raw: Column) -> Column:
-            return F.transform(
-                records(steps, "position int, fill double, centre double, scale double"),
-                lambda step: (F.coalesce(finite(F.get(raw, step.position)), step.fill) - step.centre) / step.scale,
+        values = (
+            f"(coalesce({finite_sql(f'get(features, {position})')}, {fill}) - {centre}) / {scale}"
+            for position, fill, centre, scale in zip(
+                self.positions, *(map(double_sql, each) for each in (self.fill, self.centre, self.scale))
             )
-
-        # Binding the array to a variable keeps a derived `features` column from being rebuilt per position.
-        return df.withColumn("features", F.transform(F.array("features"), prepare)[0])
+        )
+        return df.withColumn("features", double_array(values))
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,8 @@ def fold_of_position(n_folds: int, holdout_percent: int = 0) -> Column:
         return whole_quotient(count * holdout_percent + 99, 100)
 
     earlier = F.col("position") - 1
+    if holdout_percent == 0:
+        return (earlier % n_folds).cast("int")
     is_held_out = held_out_among_first(earlier + 1) > held_out_among_first(earlier)
     dealt = (earlier - held_out_among_first(earlier)) % n_folds
     return F.when(is_held_out, HOLDOUT).otherwise(dealt).cast("int")
