@@ -1,12 +1,15 @@
 """Feature selection by models: backward elimination, and a screen that shortens it."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import double_array
 from foldwise.functions.matrices import map_matrix
 from foldwise.functions.numeric import COMPARED_DECIMALS, sum_sql
 from foldwise.operators.evaluation.ranking import roc_auc
@@ -128,3 +131,15 @@ def fit_hybrid_selection(
         selected = [selected[position] for position in best_step(steps).kept]
     dropped = DropColumns([name for name in columns if name not in selected])
     return HybridSelection(screen, selected, Chain([*stages, dropped]))
+
+
+def _judge_subsets(evidence: DataFrame, subsets: Mapping[int | None, tuple[int, ...]]) -> list[EliminationStep]:
+    """The step to each subset, keyed by the feature it lacks; none if some fold has no AUC."""
+    log_odds = double_array(sum_sql([f"evidence[{position}]" for position in kept]) for kept in subsets.values())
+    scored = evidence.select("fold", "label", F.posexplode(log_odds).alias("subset", "score"))
+    aucs = defaultdict(list)
+    for row in roc_auc(scored, ["subset", "fold"]).collect():
+        if row.auc is None:
+            return []
+        aucs[row.subset].append(row.auc)
+    return [EliminationStep(*subset, fmean(aucs[number])) for number, subset in enumerate(subsets.items())]

@@ -25,7 +25,9 @@ _PAIR_SUMS = ("n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 _CONSTANT_BELOW = 1e-12
 
 
-def feature_redundancy(rows: DataFrame, max_correlation: float = MAX_CORRELATION, min_variance: float = 0.0) -> DataFrame:
+def feature_redundancy(
+    rows: DataFrame, max_correlation: float = MAX_CORRELATION, min_variance: float = 0.0
+) -> DataFrame:
     """A `verdict` of constant, correlated or kept for each `position` (from 1) of every task's `features`.
 
     `max_corr` is the strongest absolute correlation with an earlier position, its `partner`, over the rows
@@ -48,7 +50,9 @@ def feature_redundancy(rows: DataFrame, max_correlation: float = MAX_CORRELATION
         .when(F.col("max_corr") > max_correlation, "correlated")
         .otherwise("kept")
     )
-    return positions.join(strongest, key, "left").select(*key, "variance", "max_corr", "partner", verdict.alias("verdict"))
+    return positions.join(strongest, key, "left").select(
+        *key, "variance", "max_corr", "partner", verdict.alias("verdict")
+    )
 
 
 def uncorrelated_columns(df: DataFrame, columns: Sequence[str], max_correlation: float = MAX_CORRELATION) -> list[str]:

@@ -45,7 +45,9 @@ def impute_from_neighbours(
     fills = nearest.groupBy("row_id").agg(F.avg("label").alias("_fill"))
     value = F.coalesce(finite(name), F.col("_fill"), F.lit(summaries[name].mean))
     source = F.when(finite(name).isNotNull(), "own").when(F.col("_fill").isNotNull(), "neighbours")
-    return rows.join(fills, "row_id", "left").select("row_id", value.alias(name), source.otherwise("mean").alias("source"))
+    return rows.join(fills, "row_id", "left").select(
+        "row_id", value.alias(name), source.otherwise("mean").alias("source")
+    )
 
 
 def _patterns(rows: DataFrame) -> Column:
@@ -57,6 +59,8 @@ def _in_shared_space(rows: DataFrame) -> DataFrame:
     """Rows with only their `shared` coordinates, in the space of that set and of the asking pattern."""
     shared = F.col("shared")
     stretch = F.sqrt(F.size("point") / F.bit_count(shared))
-    features = F.transform("point", lambda value, bit: F.when(F.getbit(shared, bit) == 1, value * stretch).otherwise(0.0))
+    features = F.transform(
+        "point", lambda value, bit: F.when(F.getbit(shared, bit) == 1, value * stretch).otherwise(0.0)
+    )
     space = F.col("asker").cast("bigint") * 2**MAX_COORDINATES + shared
     return rows.where(shared != 0).select("row_id", "label", *named(space=space, features=features))

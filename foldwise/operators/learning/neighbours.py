@@ -204,7 +204,9 @@ def _search_cell(queries: pa.Table, points: pa.Table, k: int, p: float, slack: f
         found.append(_closest(*map(np.concatenate, zip(*pairs)), k))
 
     owners, neighbours, lengths = map(np.concatenate, zip(*found))
-    columns = [*queries.select(_QUERY).take(owners).columns, *points.select(["row_id", "label"]).take(neighbours).columns]
+    columns = [
+        *queries.select(_QUERY).take(owners).columns, *points.select(["row_id", "label"]).take(neighbours).columns
+    ]
     return pa.table([*columns, lengths], names=[*_QUERY, "neighbour_id", "label", "distance"])
 
 

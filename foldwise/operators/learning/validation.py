@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -118,6 +119,14 @@ def scores_by_config(fold_scores: dict[Fit, float]) -> dict[str, dict[Config, li
     return {task: dict(by_config) for task, by_config in grouped.items()}
 
 
+def mean_scores(fold_scores: dict[Fit, float]) -> dict[Config, float]:
+    """Each configuration's mean over its splits."""
+    grouped = defaultdict(list)
+    for fit, score in fold_scores.items():
+        grouped[fit.config].append(score)
+    return {config: fmean(scores) for config, scores in grouped.items()}
+
+
 def _score_held_out(work: dict, widths: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for task, block, features in task_blocks(batches, widths):
         folds = block["fold"].to_numpy()

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from statistics import fmean, median
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from foldwise.operators.learning.configs import Config
 from foldwise.operators.learning.examples import SINGLE_TASK, Examples, fit_layout
 from foldwise.operators.learning.fitting import refit
 from foldwise.operators.learning.folds import FoldedExamples
-from foldwise.operators.learning.validation import Validator, fits_of, scores_by_config
+from foldwise.operators.learning.validation import Validator, fits_of, mean_scores, scores_by_config
 from foldwise.operators.search.portfolio import Portfolio, best_first, first_of_each_group
 from foldwise.operators.search.predictor import Ensemble, Predictor
 from foldwise.operators.search.racing import lowest_loss_first, race
@@ -95,9 +95,9 @@ class ScreeningSelector(PortfolioSelector):
             lambda: self._validator(examples, 1, self.holdout_percent),
             lambda: self._validator(examples, n_folds),
         )
-        screened = _mean_scores(screen, screen.data.final_splits(), self.portfolio.runnable)
+        screened = mean_scores(screen.fold_scores(fits_of(screen.data.final_splits(), self.portfolio.runnable)))
         shortlist = best_first(screened)[: self.n_validated]
-        validated = _mean_scores(validator, validator.data.validation_splits(), shortlist)
+        validated = mean_scores(validator.fold_scores(fits_of(validator.data.validation_splits(), shortlist)))
         varied = first_of_each_group(best_first(validated), lambda each: each.family, lambda _: self.max_per_family)
         members = varied[: self.n_members]
         columns = {
@@ -109,7 +109,9 @@ class ScreeningSelector(PortfolioSelector):
         return validator, members
 
     def _threshold(self, validator: Validator, members: Sequence[Config]) -> float:
-        averaged = validator.cross_validate(members).groupBy("task", "row_id", "label").agg(F.avg("score").alias("score"))
+        averaged = validator.cross_validate(members).groupBy("task", "row_id", "label").agg(
+            F.avg("score").alias("score")
+        )
         return best_thresholds(averaged, ["task"]).where(F.col("grid") == "quantile").collect()[0].threshold
 
 
@@ -162,11 +164,6 @@ def _robust(scores: Sequence[float]) -> float:
     return median(scores) - MAD_TO_DEVIATION * median(abs(score - median(scores)) for score in scores)
 
 
-def _mean_scores(validator: Validator, splits: Sequence, configs: Sequence[Config]) -> dict[Config, float]:
-    by_config = scores_by_config(validator.fold_scores(fits_of(splits, configs))).get(SINGLE_TASK, {})
-    return {config: fmean(scores) for config, scores in by_config.items()}
-
-
 def _in_greedy_order(validator: Validator, finalists: Sequence[Config]) -> list[Config]:
     predictions = validator.cross_validate(finalists).withColumnRenamed("name", "model")
     cases = common_cases(predictions, ["task"], ["row_id", "label"])

@@ -60,7 +60,9 @@ def portfolio_from_benchmark(spark: SparkSession, data_dir: str, output_dir: str
     """
     order = [settled("score").desc(), *CONFIG]
     scores = portfolios.composite_scores(_results(spark, data_dir), "auc")
-    pooled = scores.where(~F.col("model").isin(*EXCLUDED_MODELS)).withColumn("pool", recode_values("model", SHARED_QUOTAS))
+    pooled = scores.where(~F.col("model").isin(*EXCLUDED_MODELS)).withColumn(
+        "pool", recode_values("model", SHARED_QUOTAS)
+    )
     quota = recode_values("pool", COMPOSITE_QUOTAS, OTHER_QUOTA)
     leading = top_k(portfolios.within_quotas(pooled, "pool", order, quota, N_CANDIDATES), [], order, N_CANDIDATES)
     candidates = materialize(portfolios.attach_params(leading, _params(spark, data_dir)))
@@ -132,7 +134,10 @@ def shortlist_by_similarity(spark: SparkSession, data_dir: str, size: int = 12)
 def shortlist_by_neighbours(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """For each dataset without results, the configurations that its three nearest datasets vote for."""
     votes = _past_results(spark, data_dir).neighbour_votes()
-    return top_k(votes, ["dataset_id"], [F.desc("votes"), *CONFIG], size).select("dataset_id", "position", *CONFIG, "votes")
+    return (
+        top_k(votes, ["dataset_id"], [F.desc("votes"), *CONFIG], size)
+        .select("dataset_id", "position", *CONFIG, "votes")
+    )
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +157,8 @@ def _entries(chosen: DataFrame, measures: Sequence[str] = ()) -> list[dict]:
     translated = named(family=translation.translated_family(), params=translation.settings_json())
     rows = collect_bounded(chosen.select("position", "name", *translated, *measures), "portfolio entries")
     return [
-        {"name": row.name, "class": row.family, "params": json.loads(row.params)} | {name: row[name] for name in measures}
+        {
+            "name": row.name, "class": row.family, "params": json.loads(row.params)
+        } | {name: row[name] for name in measures}
         for row in sorted(rows)
     ]

@@ -52,7 +52,9 @@ def tunability_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored
 
 
-def best_default(spark: SparkSession, data_dir: str, own_rules: Mapping[str, defaults.Aggregate] | None = None) -> DataFrame:
+def best_default(
+    spark: SparkSession, data_dir: str, own_rules: Mapping[str, defaults.Aggregate] | None = None
+) -> DataFrame:
     """Each algorithm's best configuration across datasets, under seven aggregates and any `own_rules`."""
     shared_designs = inputs.trials(spark, data_dir).where(F.col("method").isin("random", "grid"))
     return defaults.best_defaults(shared_designs, ["model", "method", "fraction"], own_rules)
@@ -82,7 +84,9 @@ def score_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["dataset", *ALGORITHM]
     described = box_statistics(score_differences(spark, data_dir), by, "gap", F.avg("gap_pct").alias("mean_pct"))
     measures = ["mean", "stddev", "minimum", "q1", "median", "q3", "maximum", "mean_pct"]
-    return described.select(*by, F.col("n_values").alias("n_gaps"), *(F.round(name, 12).alias(name) for name in measures))
+    return described.select(
+        *by, F.col("n_values").alias("n_gaps"), *(F.round(name, 12).alias(name) for name in measures)
+    )
 
 
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:

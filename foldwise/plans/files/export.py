@@ -16,4 +16,7 @@ def export_and_reload(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write all loans as CSV, JSON and Parquet, split by term, and return what reading them back gives."""
     loans, output = inputs.all_loans(spark, data_dir), Output(spark, output_dir, "export_and_reload")
     stored = concurrently(spark, lambda kind: output.table(loans, kind, kind, ["term_months"]), FILE_FORMATS)
-    return union_tagged(dict(zip(FILE_FORMATS, stored)), "file_format").select("file_format", "row_id", *CHECKED_COLUMNS)
+    return (
+        union_tagged(dict(zip(FILE_FORMATS, stored)), "file_format")
+        .select("file_format", "row_id", *CHECKED_COLUMNS)
+    )

@@ -15,7 +15,9 @@ from foldwise.sources.tables import load_table
 from foldwise.sources.text_files import read_folder
 
 
-def read_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Describe every column of CSV files with unknown schemas; write their typed values and bad records."""
     files = CsvFiles(_files(spark, data_dir, "input_files", folder))
     output = Output(spark, output_dir, "read_csv_files")
@@ -24,20 +26,26 @@ def read_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return columns
 
 
-def read_arff_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def read_arff_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Describe every declared attribute of ARFF files; write their typed values and bad records."""
     files = ArffFiles(_files(spark, data_dir, "input_files", folder))
     Output(spark, output_dir, "read_arff_files").tables(values=files.typed_values(), bad_records=files.bad_records())
     return files.columns()
 
 
-def read_portfolio_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def read_portfolio_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Validate every entry of JSON portfolios; the written table also has each entry's parameters by name."""
     entries = portfolio_entries(_files(spark, data_dir, "input_files", folder))
     return Output(spark, output_dir, "read_portfolio_files").table(entries, "entries").drop("params")
 
 
-def ingest_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def ingest_result_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Load search result files into one trial table, split by method, and set aside what cannot be read."""
     logs = read_trial_logs(_files(spark, data_dir, "result_files", folder))
     output = Output(spark, output_dir, "ingest_result_files")

@@ -36,7 +36,9 @@ def select_univariate(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = melt(fit_imputer(loans, NUMERIC_FEATURES).or_zero().transform(loans), ["label"], NUMERIC_FEATURES)
     methods = {"mutual_info": filters.mutual_information, "chi2": filters.chi_square_of_sums}
     scores = union_tagged({name: score(cells, ["column_name"]) for name, score in methods.items()}, "method")
-    return select_best_share(scores.select("method", "column_name", "score"), ["method"], settled("score"), NUMERIC_FEATURES)
+    return select_best_share(
+        scores.select("method", "column_name", "score"), ["method"], settled("score"), NUMERIC_FEATURES
+    )
 
 
 def select_by_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +89,17 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = DEFAU
     examples = Examples.of_table(inputs.labelled_loans(spark, data_dir), NUMERIC_LAYOUT, seed)
     data = FoldedExamples(examples, fold_of_position(1, holdout_percent=20), "median", seed=seed)
     forest = refit(data, NUMERIC_LAYOUT, [FOREST]).models[FOREST.name]
-    losses = shuffle_losses(forest, data.held_out_rows(WHOLE_TABLE), len(NUMERIC_FEATURES), metrics.accuracy(), seed=seed)
+    losses = shuffle_losses(
+        forest, data.held_out_rows(WHOLE_TABLE), len(NUMERIC_FEATURES), metrics.accuracy(), seed=seed
+    )
     described = named(
-        column_name=F.lit(list(NUMERIC_FEATURES))[F.col("feature")], n_holdout=F.col("n_rows"), base_accuracy=F.col("base")
+        column_name=F.lit(list(NUMERIC_FEATURES))[F.col("feature")],
+        n_holdout=F.col("n_rows"),
+        base_accuracy=F.col("base"),
+    )
+    return select_best_share(
+        losses.select(*described, "importance", "importance_std"), [], "importance", NUMERIC_FEATURES
     )
-    return select_best_share(losses.select(*described, "importance", "importance_std"), [], "importance", NUMERIC_FEATURES)
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,9 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log odds of default under linear and quadratic discriminant analysis."""
-    fitted, rows = _fit(spark, data_dir, [Config("linear", "discriminant"), Config("quadratic", "quadratic_discriminant")])
+    fitted, rows = _fit(
+        spark, data_dir, [Config("linear", "discriminant"), Config("quadratic", "quadratic_discriminant")]
+    )
     return _with_prediction(fitted.margins(rows, "kind", "log_odds"), "log_odds", threshold=0.0)
 
 
@@ -99,7 +101,9 @@ def fit_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = (1, 2)
     found = concurrently(spark, lambda p: index.search(queries, p).groupBy("space", "row_id").agg(*votes), orders)
-    return union_tagged(dict(zip(orders, found)), "p").select("row_id", "p", "nearest_id", "uniform_share", "weighted_share")
+    return union_tagged(dict(zip(orders, found)), "p").select(
+        "row_id", "p", "nearest_id", "uniform_share", "weighted_share"
+    )
 
 
 def knn_join_approx(spark: SparkSession, data_dir: str, slack: float = 0.6) -> DataFrame:
@@ -132,7 +136,9 @@ def regression_ensemble(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     examples = Examples.of_table(inputs.loans_with_profit(spark, data_dir), NUMERIC_LAYOUT, seed, strata=[])
     configs = [
         Config("forest_value", "forest_regressor", {"n_estimators": 20, "min_samples_leaf": 5}),
-        Config("boosting_value", "boosting_regressor", {"n_estimators": 15, "learning_rate": 0.3, "min_samples_leaf": 10}),
+        Config(
+            "boosting_value", "boosting_regressor", {"n_estimators": 15, "learning_rate": 0.3, "min_samples_leaf": 10}
+        ),
     ]
     predictions = Validator(FoldedExamples(examples, fold_of_position(3), "median", seed=seed)).cross_validate(configs)
     names = {config.name: config.name for config in configs}
@@ -143,7 +149,10 @@ def regression_ensemble(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 def stack_multilayer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two layers of a linear model and a forest under a final logistic regression, all trained out of fold."""
     stack = fit_layered_stack(inputs.labelled_loans(spark, data_dir), NUMERIC_FEATURES, [STACK_LAYER] * 2)
-    means = (F.col("layer_means")[layer].alias(name) for layer, name in enumerate(["layer1_mean", "layer2_mean", "probability"]))
+    means = (
+        F.col("layer_means")[layer].alias(name)
+        for layer, name in enumerate(["layer1_mean", "layer2_mean", "probability"])
+    )
     return stack.transform(inputs.new_loans(spark, data_dir, NUMERIC_FEATURES)).select("row_id", *means)
 
 
@@ -160,7 +169,9 @@ def score_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None
     return output.table(predictions, "predictions", "csv")
 
 
-def _fit(spark: SparkSession, data_dir: str, configs: Sequence[Config], layout: FeatureLayout = NUMERIC_LAYOUT) -> tuple[FittedModels, DataFrame]:
+def _fit(
+    spark: SparkSession, data_dir: str, configs: Sequence[Config], layout: FeatureLayout = NUMERIC_LAYOUT
+) -> tuple[FittedModels, DataFrame]:
     """The configurations fitted on the labelled loans, and the new loans to apply them to."""
     fitted = fit_models(inputs.labelled_loans(spark, data_dir), layout, configs)
     return fitted, inputs.new_loans(spark, data_dir, layout.numeric)

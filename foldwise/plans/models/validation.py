@@ -53,7 +53,9 @@ def evaluate_defaults(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     rows = inputs.task_rows(spark, data_dir).where(F.col("label").isin(0, 1))
     data = FoldedExamples(inputs.shuffled_examples(inputs.learnable(rows, n_folds)), fold_of_position(n_folds))
-    folds = measure(Validator(data).cross_validate(UNTUNED_MODELS), FIT_KEY, accuracy=metrics.accuracy(), f1=metrics.f1())
+    folds = measure(
+        Validator(data).cross_validate(UNTUNED_MODELS), FIT_KEY, accuracy=metrics.accuracy(), f1=metrics.f1()
+    )
     summaries = [
         function(name).alias(f"{prefix}_{name}")
         for name in ("auc", "accuracy", "f1")
@@ -81,8 +83,12 @@ def portfolio_screening(spark: SparkSession, data_dir: str, output_dir: str | No
     examples = inputs.shuffled_examples(inputs.learnable(inputs.task_rows(spark, data_dir)))
     validator = Validator(FoldedExamples(examples, fold_of_position(3)))
     folds = measure(validator.cross_validate(portfolio.runnable), FIT_KEY)
-    wanted = small_table(spark, [(each.name, task) for each in portfolio.entries for task in examples.sizes], "name string, task string")
-    aucs = materialize(wanted.join(folds.groupBy("name", "task").agg(F.avg("auc").alias("auc")), ["name", "task"], "left"))
+    wanted = small_table(
+        spark, [(each.name, task) for each in portfolio.entries for task in examples.sizes], "name string, task string"
+    )
+    aucs = materialize(
+        wanted.join(folds.groupBy("name", "task").agg(F.avg("auc").alias("auc")), ["name", "task"], "left")
+    )
     overall = aucs.groupBy("name").agg(*named(global_avg=F.avg("auc"), final_score=volatility_score("auc")))
 
     final = {row.name: row.final_score for row in overall.dropna().collect()}

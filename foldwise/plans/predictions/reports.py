@@ -27,7 +27,9 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's models ranked by balanced accuracy, with exact AUC, log loss and Brier score."""
     board = reports.leaderboard(inputs.out_of_fold_scores(spark, data_dir), ["dataset"])
-    return board.select(*MODEL, "n_rows", "balanced_accuracy", "auc", "log_loss", "balanced_log_loss", "brier", "position")
+    return board.select(
+        *MODEL, "n_rows", "balanced_accuracy", "auc", "log_loss", "balanced_log_loss", "brier", "position"
+    )
 
 
 def fold_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,8 @@ def auto_feature_engineering(spark: SparkSession, data_dir: str, output_dir: str
     output = Output(spark, output_dir, "auto_feature_engineering")
     save_model(spark, recipe, output.path("recipe"))
     output.document({"roles": recipe.roles, "features": recipe.verdicts}, "report.json")
-    stored = output.tables(train=recipe.transform(train), new=recipe.transform(inputs.new_loans(spark, data_dir)).drop("label"))
+    stored = output.tables(
+        train=recipe.transform(train), new=recipe.transform(inputs.new_loans(spark, data_dir)).drop("label")
+    )
     values = FeatureLayout(recipe.features).features()
     return stored["new"].select("row_id", by_name(recipe.features, values, "feature", "value"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import mapped, named
+from foldwise.functions.columns import mapped
 from foldwise.functions.missing import present, present_text
 from foldwise.operators.features.model_imputation import fit_model_imputer
 from foldwise.operators.features.neighbour_imputation import impute_from_neighbours
@@ -79,14 +79,21 @@ def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the employer by its smoothed default rate; no training row sees the labels of its own fold."""
     train = inputs.labelled_loans(spark, data_dir).withColumn("fold", fold_of_key("row_id", TARGET_ENCODING_FOLDS))
     encoder = encoding.fit_target_encoder(train, "employer")
-    sides = {"train": encoder.cross_transform(train), "new": encoder.transform(inputs.new_loans(spark, data_dir, ["employer"]))}
+    sides = {
+        "train": encoder.cross_transform(train),
+        "new": encoder.transform(inputs.new_loans(spark, data_dir, ["employer"])),
+    }
     return union_tagged(sides, "source").select("source", "row_id", "encoded")
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature of new loans scaled three ways: standard, min-max and robust."""
     loans = inputs.all_loans(spark, data_dir)
-    ways = {"standard": scaling.fit_standard_scaler, "minmax": scaling.fit_minmax_scaler, "robust": scaling.fit_robust_scaler}
+    ways = {
+        "standard": scaling.fit_standard_scaler,
+        "minmax": scaling.fit_minmax_scaler,
+        "robust": scaling.fit_robust_scaler,
+    }
     scalers = concurrently(spark, lambda fit: fit(loans, NUMERIC_FEATURES), ways.values())
     measures = {way: scaler.scaled for way, scaler in zip(ways, scalers)}
     return _per_feature(inputs.new_loans(spark, data_dir, NUMERIC_FEATURES), NUMERIC_FEATURES, **measures)
@@ -122,7 +129,9 @@ def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_feature(rows, NUMERIC_FEATURES, quantile_bin=by_quantile.bin, width_bin=by_width.bin)
 
 
-def prepare_model_views(spark: SparkSession, data_dir: str, output_dir: str | None = None, **own_stages: StageRecipe) -> DataFrame:
+def prepare_model_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **own_stages: StageRecipe
+) -> DataFrame:
     """The linear and tree design matrices of new loans, in coordinate form.
 
     Writes the feature name of every slot and the view that keeps categories as text. An `imputer`,
@@ -168,7 +177,9 @@ def prepare_train_test(spark: SparkSession, data_dir: str, output_dir: str | Non
     return cells.select("row_id", "column_name", "label", "category", "split", "value")
 
 
-def _per_feature(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] = ("row_id",), **measures: Callable[[str], Column]) -> DataFrame:
+def _per_feature(
+    rows: DataFrame, columns: Sequence[str], ids: Sequence[str] = ("row_id",), **measures: Callable[[str], Column]
+) -> DataFrame:
     """One row per input row and column, with every measure of that column."""
 
     def read(name: str) -> Column:

@@ -20,7 +20,9 @@ def assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     return both.select("row_id", "label", F.lit(n_folds).alias("n_folds"), "plain_fold", "stratified_fold")
 
 
-def stratified_subsample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_rows: int | None = None) -> DataFrame:
+def stratified_subsample(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_rows: int | None = None
+) -> DataFrame:
     """Nested samples of every dataset that keep its class shares: each row with the smallest that holds it.
 
     With `max_rows`, it is one sample of that many rows per dataset instead.

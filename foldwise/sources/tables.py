@@ -12,7 +12,13 @@ _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _WRITE_OPTIONS = {"csv": _CSV | _MICROSECONDS, "json": _MICROSECONDS, "parquet": {}}
 # Spark reads both a bare and a quoted empty field as null unless null is spelled differently. Spelling
 # it as a text that no file holds leaves the bare field null and the quoted one empty.

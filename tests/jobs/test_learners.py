@@ -77,7 +77,9 @@ def test_streamed_scores_equal_those_of_one_batch(result, tables):
 @job(learners.score_saved_model)
 def test_reloaded_model_scores_a_table_with_other_columns(result, tables, written):
     columns = [*NUMERIC, "has_phone"]
-    numbers = brute_force.standardize(matrix(tables.labelled, columns), matrix(tables.new.assign(has_phone=None), columns))
+    numbers = brute_force.standardize(
+        matrix(tables.labelled, columns), matrix(tables.new.assign(has_phone=None), columns)
+    )
     housing = [each.housing.mask(each.housing.isin(NULL_WORDS)) for each in (tables.labelled, tables.new)]
     values = np.array(sorted(housing[0].dropna().unique())[1:])
     indicators = [each.fillna(housing[0].mode()[0]).to_numpy()[:, None] == values for each in housing]
@@ -109,7 +111,9 @@ def test_ridge_and_baseline_errors_per_fold(result, tables):
     features, profit = matrix(tables.with_profit), tables.with_profit.profit.to_numpy()
     folds = tables.with_profit.index.to_numpy() % 5
     predictors = {"ridge": brute_force.ridge_values, "baseline": lambda train, targets, other: targets.mean()}
-    errors = {name: brute_force.out_of_fold(features, profit, folds, each) - profit for name, each in predictors.items()}
+    errors = {
+        name: brute_force.out_of_fold(features, profit, folds, each) - profit for name, each in predictors.items()
+    }
     assert len(result) == 10
     for row in result.itertuples():
         mse = np.mean(errors[row.model][folds == row.fold] ** 2)
@@ -129,7 +133,9 @@ def test_averaged_regression_trees_keep_up_with_least_squares(result, tables):
     result, profit = result.sort_values("row_id"), tables.with_profit.profit.to_numpy()
     assert (result.profit == profit).all() and np.ptp(result.fold.value_counts()) <= 1
     assert np.allclose(result.prediction, (result.forest_value + result.boosting_value) / 2)
-    linear = brute_force.out_of_fold(matrix(tables.with_profit), profit, result.fold.to_numpy(), brute_force.ridge_values)
+    linear = brute_force.out_of_fold(
+        matrix(tables.with_profit), profit, result.fold.to_numpy(), brute_force.ridge_values
+    )
     assert np.mean((result.prediction - profit) ** 2) <= np.mean((linear - profit) ** 2) + 0.1 * profit.var()
 
 
@@ -140,6 +146,8 @@ def test_approximate_neighbours_are_mostly_the_true_ones(result, tables):
     assert neighbours.shape == (len(queries), 5) and (neighbours.nunique(axis=1) == 5).all()
     found = result.pivot(index="row_id", columns="position", values="distance").to_numpy()
     places = tables.loans.index.get_indexer(neighbours.to_numpy().ravel()).reshape(-1, 5)
-    assert np.allclose(found, np.linalg.norm(points[places] - queries[:, None], axis=2)) and (np.diff(found) > -1e-9).all()
+    assert np.allclose(
+        found, np.linalg.norm(points[places] - queries[:, None], axis=2)
+    ) and (np.diff(found) > -1e-9).all()
     fifth = np.array([np.partition(np.linalg.norm(points - query, axis=1), 4)[4] for query in queries])
     assert np.mean(found <= fifth[:, None] + 1e-9) >= 0.9

@@ -56,7 +56,9 @@ def test_warm_start_predicts_with_the_winning_combiner(result, tables, written,
     ((combiner, members),) = set(zip(result.combiner, result.members))
     assert combiners.set_index("candidate").balanced_accuracy[combiner] == combiners.balanced_accuracy.max()
     assert set(members.split(",")) <= set(leaderboard.name) and leaderboard.error.isna().all()
-    assert np.allclose(reloaded_predictions(spark, tables, written).probability, result.sort_values("row_id").probability)
+    assert np.allclose(
+        reloaded_predictions(spark, tables, written).probability, result.sort_values("row_id").probability
+    )
 
 
 @job(selection.selection_seed_benchmark)
@@ -67,14 +69,18 @@ def test_seed_benchmark_reports_each_seeds_winner(result, tables, written):
     assert (result.wins == result.groupby(["dataset", "winner"]).seed.transform("count")).all()
     assert (result.groupby("dataset").auc.nunique() == 5).all()
     assert_keeps_up(result.groupby("dataset").auc.mean(), tables, 0.03)
-    boards = read_csv_folder(written / "leaderboards").round(9).sort_values(["cv_score", "name"], ascending=[False, True])
+    boards = read_csv_folder(written / "leaderboards").round(9).sort_values(
+        ["cv_score", "name"], ascending=[False, True]
+    )
     assert set(boards.name) == runnable(tables)
     assert dict(boards.groupby(["dataset", "seed"]).name.first()) == dict(result.set_index(["dataset", "seed"]).winner)
 
 
 @job(validation.evaluate_defaults)
 def test_untuned_models_are_scored_wherever_folds_are_possible(result, tables, written):
-    assert dict(result.groupby("dataset").n_rows.first()) == {n: len(y) for n, (_, y) in tables.labelled_tasks(0).items()}
+    assert dict(result.groupby("dataset").n_rows.first()) == {
+        n: len(y) for n, (_, y) in tables.labelled_tasks(0).items()
+    }
     assert set(result.dropna().dataset) == set(tables.labelled_tasks(3))
     for _, own in result.dropna().groupby("model"):
         assert_keeps_up(own.set_index("dataset").mean_auc, tables, 0.05)
@@ -99,7 +105,9 @@ def test_selection_averages_the_best_of_each_family(result, tables, written, spa
     board = read_csv_folder(written / "leaderboard").round(9).sort_values(["mean_auc", "name"], ascending=[False, True])
     assert set(board.name[board.error.notna()]) == CANNOT_RUN
     assert members.split(",") == sorted(board.dropna(subset="mean_auc").groupby("family").head(2).name[:5])
-    assert np.allclose(reloaded_predictions(spark, tables, written).probability, result.sort_values("row_id").probability)
+    assert np.allclose(
+        reloaded_predictions(spark, tables, written).probability, result.sort_values("row_id").probability
+    )
 
 
 @job(selection.staged_selection)
@@ -120,10 +128,16 @@ def test_each_stage_passes_on_only_its_best(result, tables, written, spark):
 def test_every_runnable_entry_scores_every_row_out_of_fold(result, tables, written):
     assert set(result.name) == runnable(tables) and len(result) == len(runnable(tables)) * len(tables.labels)
     assigned = result[["row_id", "label", "fold"]].drop_duplicates()
-    assert assigned.row_id.is_unique and (np.ptp(pd.crosstab(assigned.label, assigned.fold).to_numpy(), axis=1) <= 1).all()
-    assert max(brute_force.auc(own.label, own.score) for _, own in result.groupby("name")) >= tables.logistic_cv_auc - 0.02
+    assert assigned.row_id.is_unique and (
+        np.ptp(pd.crosstab(assigned.label, assigned.fold).to_numpy(), axis=1) <= 1
+    ).all()
+    assert max(
+        brute_force.auc(own.label, own.score) for _, own in result.groupby("name")
+    ) >= tables.logistic_cv_auc - 0.02
     reported = pd.read_parquet(written / "fold_scores").set_index(["name", "fold"]).auc
-    assert dict(reported) == approx({key: brute_force.auc(own.label, own.score) for key, own in result.groupby(["name", "fold"])})
+    assert dict(reported) == approx(
+        {key: brute_force.auc(own.label, own.score) for key, own in result.groupby(["name", "fold"])}
+    )
     assert set(pd.read_parquet(written / "entries").dropna(subset="error").name) == CANNOT_RUN
 
 
@@ -148,10 +162,14 @@ def test_both_rules_stop_the_right_entries(result, tables, written):
 def test_screened_portfolio_opens_with_the_best_of_each_kind(result, tables, written):
     assert_keeps_up(result.groupby("dataset").auc.max(), tables, 0.02)
     entries = result.groupby("name").first().join(tables.read("portfolio").set_index("name").family)
-    assert np.allclose(entries.final_score, entries.global_avg - 0.15 * result.groupby("name").auc.std(), equal_nan=True)
+    assert np.allclose(
+        entries.final_score, entries.global_avg - 0.15 * result.groupby("name").auc.std(), equal_nan=True
+    )
     assert set(entries.index[entries.position.isna()]) == CANNOT_RUN
     ranked = entries.dropna().round(9).sort_values(["final_score", "name"], ascending=[False, True])
-    kinds = ranked.family.map({"logistic": 0, "discriminant": 0, "naive_bayes": 1, "tree": 2, "forest": 2, "boosting": 3})
+    kinds = ranked.family.map(
+        {"logistic": 0, "discriminant": 0, "naive_bayes": 1, "tree": 2, "forest": 2, "boosting": 3}
+    )
     expected = list(dict.fromkeys([*kinds.drop_duplicates().sort_values().index, *ranked.index]))
     assert list(ranked.position.sort_values().index) == expected
     assert [entry["name"] for entry in read_json(written / "portfolio.json")] == expected

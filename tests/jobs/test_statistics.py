@@ -27,10 +27,14 @@ def test_an_ensemble_must_beat_the_candidates_before_it(result, tables):
             continue
         merits = cases[held_out].apply(lambda scores: brute_force.balanced_accuracy(labels[held_out], scores))
         scores = cases[(-merits.round(9)).sort_values(kind="stable").index[:5]].to_numpy()
-        stacked = (brute_force.logistic_scores(scores[~held_out], labels[~held_out], scores[held_out], c=c) for c in (1, 0.1))
+        stacked = (
+            brute_force.logistic_scores(scores[~held_out], labels[~held_out], scores[held_out], c=c) for c in (1, 0.1)
+        )
         candidates = [scores[held_out, 0], scores[held_out].mean(axis=1), *stacked]
         achieved = own.balanced_accuracy[order]
-        assert list(achieved[:4]) == approx([brute_force.balanced_accuracy(labels[held_out], each) for each in candidates])
+        assert list(achieved[:4]) == approx(
+            [brute_force.balanced_accuracy(labels[held_out], each) for each in candidates]
+        )
         assert list(own.index[own.chosen]) == [achieved.idxmax()] and set(own.n_holdout) == {held_out.sum()}
         assert held_out.sum() < 1_000 or achieved[2:].min() >= achieved["average"] - 0.05
 
@@ -44,7 +48,9 @@ def test_meta_model_is_trained_on_the_other_folds(result, tables):
         for fold in folds.unique():
             trains, expected = folds != fold, np.nan
             if labels[trains].nunique() == 2:
-                expected = brute_force.logistic_scores(cases[trains].to_numpy(), labels[trains], cases[~trains].to_numpy())
+                expected = brute_force.logistic_scores(
+                    cases[trains].to_numpy(), labels[trains], cases[~trains].to_numpy()
+                )
             assert np.allclose(own[~trains], expected, atol=1e-7, equal_nan=True)
 
 
@@ -104,8 +110,13 @@ def test_histograms_and_densities(result, tables):
             assert list(curve.n_scores) == list(np.bincount(bins, minlength=20))
             assert np.allclose(curve.x, np.linspace(scores.min(), scores.max(), 21)[:-1])
         else:
-            grid, width = np.linspace(scores.min() - 0.05, scores.max() + 0.05, 500), scores.std(ddof=1) / len(scores) ** 0.2
-            density = np.exp(-(((grid[:, None] - scores) / width) ** 2) / 2).mean(axis=1) / (width * math.sqrt(math.tau))
+            grid, width = np.linspace(
+                scores.min() - 0.05, scores.max() + 0.05, 500
+            ), scores.std(ddof=1) / len(scores) ** 0.2
+            density = (
+                np.exp(-(((grid[:, None] - scores) / width) ** 2) / 2)
+                .mean(axis=1) / (width * math.sqrt(math.tau))
+            )
             assert np.allclose(curve.x, grid) and np.abs(curve.density - density).max() <= 0.001 * density.max()
 
 

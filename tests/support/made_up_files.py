@@ -67,7 +67,10 @@ _ENTRIES = [
 JSON_FILES = {
     "list.json": json.dumps(_ENTRIES, indent=2),
     "wrapped.json": json.dumps({"count": 52, "models": [{"name": f"m{n}", "class": "k"} for n in range(52)]}),
-    "keyed.json": '{"z": {"type": "k", "name": "inner"}, "models": {"class": "k"}, "": {"class": "k"}, "n": 3, "z": {"class": "k"}}',
+    "keyed.json": (
+        '{"z": {"type": "k", "name": "inner"}, "models": {"class": "k"}, '
+        '"": {"class": "k"}, "n": 3, "z": {"class": "k"}}'
+    ),
     "empty.json": "[]",
     "cut.json": '[{"name": "a", "cl',
     "trailing.json": "[] and more",
@@ -80,12 +83,14 @@ RESULT_VERSIONS = [
     (
         "runs/two_words_forest_bayes.csv",
         3,
-        _TRIAL_LOG + "0,0.75,1 days 00:01:02.500000,3,COMPLETE\r\n\r\n1,cut\r\n2,nan,soon,4,\r\n3,,0 days 00:00:07,5,FAIL",
+        f"{_TRIAL_LOG}0,0.75,1 days 00:01:02.500000,3,COMPLETE\r\n\r\n1,cut\r\n"
+        "2,nan,soon,4,\r\n3,,0 days 00:00:07,5,FAIL",
     ),
     (
         "runs/iris_knn_random.csv",
         2,
-        'mean_fit_time,params,cv_roc_auc,mean_test_roc_auc\n0.5,"{\'k\': 1, \'p\': 2}",0.1,"0,875"\n0.5,x,0.2,"0,8\n1.5,x,0.3,\n',
+        'mean_fit_time,params,cv_roc_auc,mean_test_roc_auc\n'
+        '0.5,"{\'k\': 1, \'p\': 2}",0.1,"0,875"\n0.5,x,0.2,"0,8\n1.5,x,0.3,\n',
     ),
     ("runs/iris_knn_grid.csv", 2, "dataset,k,cv_roc_auc\n" + "iris,3,0.5\n" * 600),
     ("runs/iris_tree_grid.csv", 2, "dataset,k,cv_roc_auc\n"),
