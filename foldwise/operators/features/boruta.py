@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from foldwise.functions.matrices import map_matrix
@@ -87,6 +87,6 @@ def _beat_all_copies(rows: DataFrame, positions: Sequence[int], n_trees: int, se
         return np.hstack([real, np.random.default_rng(seed).permuted(real, axis=0)])
 
     training = rows.withColumn("features", array_to_vector(map_matrix(with_copies, "features", "array<double>")))
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=FOREST_DEPTH, seed=seed).fit(training)
-    real, copies = np.split(forest.featureImportances.toArray(), 2)
+    forest = RandomForestRegressor(numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=seed)
+    real, copies = np.split(forest.fit(training).featureImportances.toArray(), 2)
     return real > copies.max()

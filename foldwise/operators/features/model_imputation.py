@@ -1,43 +1,59 @@
-"""Missing values predicted from the other columns by forests, refined over several passes."""
+"""Missing values predicted from the other columns by chained regressions, refined over several passes."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import column, mapped
+from foldwise.functions.columns import column, double_sql, mapped, named, quoted
 from foldwise.functions.missing import finite, present_text
+from foldwise.functions.numeric import clip, sum_sql
 from foldwise.operators.learning.examples import FeatureLayout, laid_out
 from foldwise.operators.tables.imputation import Imputer, fit_imputer
-from foldwise.operators.tables.sampling import DEFAULT_SEED
+from foldwise.operators.tables.statistics import NumberSummary, summarize_numbers
 from foldwise.runtime import concurrently, materialize, together
 
-# A forest never predicts a very rare category, so only this many of the commonest are offered to it.
+# A model never predicts a very rare category, so it chooses among this many of the commonest.
 MAX_PREDICTED_CATEGORIES = 64
-_FOREST = {"featuresCol": "_vector", "labelCol": "_target", "numTrees": 10, "maxDepth": 6, "minInstancesPerNode": 5}
+PENALTY = 1e-3
 
 
 @dataclass(frozen=True)
-class ColumnModel:
-    """Predicts one column from the `inputs`; for a text column, the model picks among `categories`."""
+class WeightedSum:
+    intercept: float
+    weights: dict[str, float]
 
-    name: str
-    inputs: Sequence[str]
-    model: Transformer
-    categories: Sequence[str] | None
+    def value(self) -> Column:
+        terms = [f"{quoted(name)} * {double_sql(weight)}" for name, weight in self.weights.items()]
+        return F.expr(sum_sql([double_sql(self.intercept), *terms]))
 
-    def with_guess(self, df: DataFrame, output: str) -> DataFrame:
-        predicted = self.model.transform(df.withColumn("_vector", _vector(self.inputs)))
-        guess = F.col("_guess")
-        if self.categories is not None:
-            guess = F.lit(list(self.categories))[guess.cast("int")]
-        return predicted.withColumn(output, guess).drop("_vector", "_guess")
+
+@dataclass(frozen=True)
+class NumberGuess:
+    """A linear prediction, held to the range of the column's present values."""
+
+    prediction: WeightedSum
+    lowest: float
+    highest: float
+
+    def value(self) -> Column:
+        return clip(self.prediction.value(), self.lowest, self.highest)
+
+
+@dataclass(frozen=True)
+class CategoryGuess:
+    """The category with the highest margin."""
+
+    margins: dict[str, WeightedSum]
+
+    def value(self) -> Column:
+        options = (F.struct(*named(margin=each.value(), category=F.lit(name))) for name, each in self.margins.items())
+        return F.array_max(F.array(*options)).category
 
 
 @dataclass(frozen=True)
@@ -46,50 +62,52 @@ class ModelImputer:
 
     targets: Sequence[str]
     start: Imputer
-    passes: Sequence[Sequence[ColumnModel]]
+    passes: Sequence[dict[str, NumberGuess | CategoryGuess]]
 
     def transform(self, df: DataFrame) -> DataFrame:
         filled = _started(df, self.targets, self.start)
-        for models in self.passes:
-            filled = _refined(filled, models)
-        n_filled = sum(F.col("_missing")[name].cast("int") for name in self.targets)
-        return filled.withColumn("n_filled", n_filled).drop("_missing", "_before")
+        for guesses in self.passes:
+            filled = filled.withColumns(_refined(guesses))
+        n_filled = sum(_was_missing(name).cast("int") for name in self.targets)
+        return filled.withColumn("n_filled", n_filled).drop("_missing")
 
 
 def fit_model_imputer(
-    df: DataFrame,
-    targets: Sequence[str],
-    numeric: Sequence[str],
-    max_passes: int = 5,
-    tolerance: float = 0.1,
-    seed: int = DEFAULT_SEED,
+    df: DataFrame, targets: Sequence[str], numeric: Sequence[str], max_passes: int = 5, tolerance: float = 0.02
 ) -> ModelImputer:
     """Learn to fill the `targets` from the other `numeric` columns, each on the rows where it is present.
 
-    Passes stop once the numeric fills move, on average, by less than `tolerance` deviations. All columns
-    of a pass see the previous pass's values, so their forests are fitted side by side.
+    All numbers of a pass see the previous pass's values, so their regressions run side by side. Passes stop
+    once the fills move, on average, by less than `tolerance` deviations. Text is predicted once, at the end.
     """
     spark, texts = df.sparkSession, [name for name in targets if name not in numeric]
-    medians, modes, n_rows = together(
-        spark, lambda: fit_imputer(df, numeric), lambda: fit_imputer(df, texts, "mode"), df.count
+    medians, modes, summaries, n_rows = together(
+        spark,
+        lambda: fit_imputer(df, numeric),
+        lambda: fit_imputer(df, texts, "mode"),
+        lambda: summarize_numbers(df, numeric),
+        df.count,
     )
     start = Imputer(medians.numbers, modes.texts)
-    inputs = [name for name in numeric if start.numbers[name] is not None]
-    fills = start.numbers | start.texts
-    learnable = [name for name in targets if fills[name] is not None and set(inputs) - {name}]
-
+    inputs = {name: summary for name, summary in summaries.items() if summary.deviation}
+    numbers = [name for name in targets if name in inputs and len(inputs) > 1]
     started = _started(df.select("row_id", *map(column, [*numeric, *texts])), targets, start)
     current, passes = laid_out(started, n_rows * len(numeric)), []
-    while learnable and len(passes) < max_passes:
-        passes.append(concurrently(spark, partial(_fit_column, current, inputs, seed), learnable))
-        current = materialize(_refined(current, passes[-1]))
-        if _largest_move(current, [name for name in learnable if name in inputs]) < tolerance:
+
+    while numbers and len(passes) < max_passes:
+        passes.append(dict(zip(numbers, concurrently(spark, partial(_fit_number, current, inputs), numbers))))
+        refined = _refined(passes[-1])
+        moves = current.agg(*(_mean_move(name, value) / inputs[name].deviation for name, value in refined.items()))
+        current = materialize(current.withColumns(refined))
+        if all((move or 0.0) < tolerance for move in moves.collect()[0]):
             break
-    return ModelImputer(list(targets), start, passes)
+    learnable = [name for name in texts if inputs and start.texts[name] is not None]
+    last = dict(zip(learnable, concurrently(spark, partial(_fit_category, current, list(inputs)), learnable)))
+    return ModelImputer(list(targets), start, [*passes, last])
 
 
-def _vector(inputs: Sequence[str]) -> Column:
-    return array_to_vector(FeatureLayout(inputs).features())
+def _was_missing(name: str) -> Column:
+    return F.col("_missing")[name]
 
 
 def _started(df: DataFrame, targets: Sequence[str], start: Imputer) -> DataFrame:
@@ -97,37 +115,30 @@ def _started(df: DataFrame, targets: Sequence[str], start: Imputer) -> DataFrame
     return start.transform(df.withColumn("_missing", F.struct(*flags)))
 
 
-def _refined(df: DataFrame, models: Sequence[ColumnModel]) -> DataFrame:
-    guesses = {model.name: f"_guess_{index}" for index, model in enumerate(models)}
-    for model in models:
-        df = model.with_guess(df, guesses[model.name])
-    updated = {
-        name: F.when(F.col("_missing")[name], F.col(guess)).otherwise(column(name)) for name, guess in guesses.items()
-    }
-    return df.withColumns({**updated, "_before": F.struct(*map(column, guesses))}).drop(*guesses.values())
-
-
-def _fit_column(rows: DataFrame, inputs: Sequence[str], seed: int, name: str) -> ColumnModel:
-    others = [each for each in inputs if each != name]
-    known = rows.where(~F.col("_missing")[name])
-    forest, target, categories = RandomForestRegressor, column(name), None
-    if name not in inputs:
-        counts = known.groupBy(target).count().orderBy(F.desc("count"), target)
-        categories = [category for category, _ in counts.limit(MAX_PREDICTED_CATEGORIES).collect()]
-        forest, target = RandomForestClassifier, mapped(name, {each: code for code, each in enumerate(categories)})
-    training = known.select(_vector(others).alias("_vector"), target.alias("_target")).dropna(subset="_target")
-    estimator = forest(predictionCol="_guess", featureSubsetStrategy="all", seed=seed, **_FOREST)
-    model = estimator.fit(training)
-    if categories is not None:
-        model = model.setRawPredictionCol("").setProbabilityCol("")
-    return ColumnModel(name, others, model, categories)
-
-
-def _largest_move(rows: DataFrame, names: Sequence[str]) -> float:
-    """The largest mean change of a column's fills in the last pass, in deviations of that column."""
-
-    def move(name: str) -> Column:
-        change = F.when(F.col("_missing")[name], F.abs(column(name) - F.col("_before")[name]))
-        return F.try_divide(F.avg(change), F.stddev_pop(column(name)))
-
-    return rows.agg(F.array_max(F.array(F.lit(0.0), *map(move, names)))).collect()[0][0]
+def _refined(guesses: dict[str, NumberGuess | CategoryGuess]) -> dict[str, Column]:
+    return {name: F.when(_was_missing(name), each.value()).otherwise(column(name)) for name, each in guesses.items()}
+
+
+def _mean_move(name: str, refined: Column) -> Column:
+    return F.avg(F.when(_was_missing(name), F.abs(refined - column(name))))
+
+
+def _training_rows(rows: DataFrame, name: str, inputs: Sequence[str], label: Column) -> DataFrame:
+    features = array_to_vector(FeatureLayout(inputs).features())
+    return rows.where(~_was_missing(name) & label.isNotNull()).select(*named(features=features, label=label))
+
+
+def _fit_number(rows: DataFrame, inputs: dict[str, NumberSummary], name: str) -> NumberGuess:
+    others, own = [each for each in inputs if each != name], inputs[name]
+    model = LinearRegression(regParam=PENALTY * own.deviation).fit(_training_rows(rows, name, others, column(name)))
+    prediction = WeightedSum(model.intercept, dict(zip(others, model.coefficients.toArray())))
+    return NumberGuess(prediction, own.minimum, own.maximum)
+
+
+def _fit_category(rows: DataFrame, inputs: Sequence[str], name: str) -> CategoryGuess:
+    counts = rows.where(~_was_missing(name)).groupBy(column(name)).count().orderBy(F.desc("count"), column(name))
+    codes = {category: code for code, (category, _) in enumerate(counts.limit(MAX_PREDICTED_CATEGORIES).collect())}
+    estimator = LogisticRegression(family="multinomial", regParam=PENALTY, tol=1e-4)
+    model = estimator.fit(_training_rows(rows, name, inputs, mapped(name, codes)))
+    margins = zip(codes, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
+    return CategoryGuess({each: WeightedSum(offset, dict(zip(inputs, weights))) for each, offset, weights in margins})

@@ -1,7 +1,6 @@
 """Training examples of one or many tasks, stored once in a repeatable layout."""
 
 import math
-import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from foldwise.functions.matrices import to_matrix
 from foldwise.functions.missing import present_text
 from foldwise.operators.relational.ordering import random_order
 from foldwise.operators.tables.encoding import category_cells
-from foldwise.runtime import collect_bounded, materialize
+from foldwise.runtime import OncePerKey, collect_bounded, materialize
 
 SINGLE_TASK = "table"
 MAX_TASKS = 10_000
@@ -76,8 +75,7 @@ class Examples:
         n_cells = sum(size * width for _, size, width in shapes)
         self.n_partitions = _partitions_for(n_cells)
         self.rows = laid_out(rows.withColumn("label", F.col("label").cast("double")), n_cells, ["task"])
-        self._by_task = dict.fromkeys(self.sizes, self.rows) if len(shapes) == 1 else {}
-        self._locks = {task: threading.Lock() for task in self.sizes}
+        self._by_task = OncePerKey()
 
     @classmethod
     def of_table(
@@ -91,11 +89,10 @@ class Examples:
 
     def of_task(self, task: str) -> DataFrame:
         """One task's rows, stored apart on first use so that its many fits never read the other tasks."""
-        with self._locks[task]:
-            if task not in self._by_task:
-                own = self.rows.where(F.col("task") == task)
-                self._by_task[task] = laid_out(own, self.sizes[task] * self.widths[task])
-            return self._by_task[task]
+        if len(self.sizes) == 1:
+            return self.rows
+        n_cells = self.sizes[task] * self.widths[task]
+        return self._by_task.get(task, lambda: laid_out(self.rows.where(F.col("task") == task), n_cells))
 
 
 def laid_out(rows: DataFrame, n_cells: int, together: Sequence[str] = ()) -> DataFrame:

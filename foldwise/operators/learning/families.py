@@ -40,7 +40,7 @@ SEPARATE_FAMILIES: dict[str, Callable[[FoldedExamples, Fit], Model]] = {
     "bagging": partial(mllib.fit_forest, features="all"),
     "extra_trees": partial(mllib.fit_forest, bootstrap=False),
     "forest": mllib.fit_forest,
-    "forest_regressor": partial(mllib.fit_forest, regression=True),
+    "forest_regressor": partial(mllib.fit_forest, features="0.5"),
     "tree": mllib.fit_tree,
 }
 FAMILIES = (*SHARED_PASS_FAMILIES, *SEPARATE_FAMILIES)

@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from foldwise.operators.learning.configs import Split
 from foldwise.operators.learning.examples import Examples, task_blocks
 from foldwise.operators.learning.preparation import Preparation, describe_training_sets
 from foldwise.operators.tables.sampling import DEFAULT_SEED, HOLDOUT
+from foldwise.runtime import OncePerKey, materialize
 
 # A function of prepared features and labels whose value on all rows is the sum of its values on any parts.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -40,6 +42,7 @@ class FoldedExamples:
         self.seed = seed
         self._fold = F.lit(0) if fold is None else fold
         self.rows = examples.rows.withColumn("fold", self._fold)
+        self._vectors = OncePerKey()
         self.training_sets = describe_training_sets(examples, self.rows, fill, standardize)
 
     def validation_splits(self) -> list[Split]:
@@ -62,6 +65,18 @@ class FoldedExamples:
         """The prepared rows that a split trains on."""
         return self._prepared(split, ~F.col("fold").isin(split.fold, HOLDOUT))
 
+    def training_vectors(self, split: Split) -> DataFrame:
+        """The `training_rows` as `row_id`, `label` and an MLlib `_vector`, stored once for all of the split's fits.
+
+        MLlib plans and scans its input several times per fit, which costs far less on stored rows.
+        """
+
+        def store() -> DataFrame:
+            vector = array_to_vector("features").alias("_vector")
+            return materialize(self.training_rows(split).select("row_id", "label", vector))
+
+        return self._vectors.get(split, store)
+
     def held_out_rows(self, split: Split) -> DataFrame:
         """The rows of the fold that a split leaves out, prepared like its training rows."""
         return self._prepared(split, F.col("fold") == split.fold)

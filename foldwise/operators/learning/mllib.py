@@ -1,24 +1,21 @@
-"""The families that MLlib fits: trees, forests, boosting, support-vector machines and networks."""
+"""The families that MLlib fits: trees, forests, boosting, support-vector machines and networks.
+
+Classification trees and forests are fitted as regressions of the 0/1 label. Variance and Gini impurity then
+choose the same splits and a leaf's mean is its probability, but MLlib needs no pass to count the classes.
+"""
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import named
+from foldwise.functions.columns import double_sql
 from foldwise.functions.matrices import map_matrix
 from foldwise.operators.learning.configs import Fit
 from foldwise.operators.learning.folds import FoldedExamples
@@ -61,15 +58,13 @@ class KernelMachine(ArrayModel):
 
 def fit_tree(data: FoldedExamples, fit: Fit) -> MllibModel:
     """One decision tree."""
-    return _fitted(DecisionTreeClassifier(**_tree_settings(data, fit, 6)), _training_frame(data, fit))
+    return _fitted(DecisionTreeRegressor(**_tree_settings(data, fit, 6)), _training_frame(data, fit))
 
 
-def fit_forest(
-    data: FoldedExamples, fit: Fit, regression: bool = False, bootstrap: bool = True, features: str = "auto"
-) -> MllibModel:
+def fit_forest(data: FoldedExamples, fit: Fit, bootstrap: bool = True, features: str = "sqrt") -> MllibModel:
     """Averaged trees, varied by `bootstrap` samples and by the subsets of `features` tried at each split."""
     params = fit.config.params
-    estimator = (RandomForestRegressor if regression else RandomForestClassifier)(
+    estimator = RandomForestRegressor(
         numTrees=int(params.get("n_estimators", 40)),
         bootstrap=params.get("bootstrap", bootstrap),
         featureSubsetStrategy=features,
@@ -113,7 +108,8 @@ def fit_svm(data: FoldedExamples, fit: Fit) -> ArrayModel:
     spread = math.sqrt(2 * params.get("gamma", 1 / training.width))
     frequencies = np.random.default_rng(data.seed).normal(0, spread, (FOURIER_FREQUENCIES, training.width))
     lifted = map_matrix(lambda features: _fourier_features(frequencies, features), "features", "array<double>")
-    return KernelMachine(frequencies, _coefficients(estimator.fit(_training_frame(data, fit, lifted))))
+    vectors = data.training_rows(fit.split).select("label", array_to_vector(lifted).alias("_vector"))
+    return KernelMachine(frequencies, _coefficients(estimator.fit(_weighted(vectors, data, fit))))
 
 
 def fit_wide_logistic(data: FoldedExamples, fit: Fit) -> LinearModel:
@@ -123,12 +119,14 @@ def fit_wide_logistic(data: FoldedExamples, fit: Fit) -> LinearModel:
     return _coefficients(estimator.fit(_training_frame(data, fit)))
 
 
-def _training_frame(data: FoldedExamples, fit: Fit, features: Column | str = "features") -> DataFrame:
-    negative, positive = data.training_sets[fit.split].class_weights(fit.config.params.get("class_weight"))
-    weight = F.when(F.col("label") == 1, positive).otherwise(negative)
-    return data.training_rows(fit.split).select(
-        "row_id", "label", *named(_vector=array_to_vector(features), _weight=weight)
-    )
+def _training_frame(data: FoldedExamples, fit: Fit) -> DataFrame:
+    return _weighted(data.training_vectors(fit.split), data, fit)
+
+
+def _weighted(rows: DataFrame, data: FoldedExamples, fit: Fit) -> DataFrame:
+    weights = data.training_sets[fit.split].class_weights(fit.config.params.get("class_weight"))
+    negative, positive = map(double_sql, weights)
+    return rows.withColumn("_weight", F.expr(f"if(label = 1, {positive}, {negative})"))
 
 
 def _tree_settings(data: FoldedExamples, fit: Fit, default_depth: int) -> dict:

@@ -32,7 +32,7 @@ def blend_least_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's ensemble of up to five models, built step by step from log loss and diversity."""
-    return blending.greedy_ensemble(_cases(spark, data_dir), ["dataset"])
+    return blending.greedy_ensemble(_cases(spark, data_dir), "dataset")
 
 
 def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -77,3 +77,17 @@ def concurrently(
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time and return their results in order."""
     return concurrently(spark, lambda action: action(), actions)
+
+
+class OncePerKey:
+    """Values computed on first use. Threads that want the same key wait for one computation."""
+
+    def __init__(self):
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._values = {}
+
+    def get(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._values:
+                self._values[key] = compute()
+            return self._values[key]
