@@ -47,6 +47,13 @@ def yeo_johnson(value: ColumnOrName, power: Column) -> Column:
     return F.signum(number) * F.coalesce(F.try_divide(F.expm1(exponent * logarithm), exponent), logarithm)
 
 
+def yeo_johnson_inverse(value: ColumnOrName, power: Column) -> Column:
+    """Undoes `yeo_johnson`; null for a value that the transform cannot give."""
+    number = column(value)
+    exponent, size = F.when(number >= 0, power).otherwise(2 - power), F.abs(number)
+    return F.signum(number) * F.expm1(F.when(exponent == 0, size).otherwise(F.log1p(exponent * size) / exponent))
+
+
 def edges_reached(value: ColumnOrName, edges: ColumnOrName, n_edges: int) -> Column:
     """The bin of a value: how many of the at most `n_edges` edges are at or below it."""
     number, bounds = column(value), column(edges)

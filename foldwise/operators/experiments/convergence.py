@@ -10,7 +10,7 @@ from foldwise.functions.columns import named
 from foldwise.functions.numeric import settled, whole_quotient
 from foldwise.operators.experiments.trials import RUN_ORDER, STUDY
 from foldwise.operators.relational.joins import lookup
-from foldwise.operators.relational.ordering import ordered_scan
+from foldwise.operators.relational.ordering import first_per_group, ordered_scan
 from foldwise.operators.relational.quantiles import box_statistics
 from foldwise.runtime import materialize
 
@@ -34,6 +34,12 @@ def running_best(trials: DataFrame, study: Sequence[str] = STUDY) -> DataFrame:
     return scanned.withColumnsRenamed({"position": "iteration", "group_rows": "n_trials"})
 
 
+def record_trials(trials: DataFrame, study: Sequence[str] = STUDY) -> DataFrame:
+    """The trials that beat all earlier ones of their study, with their `iteration`."""
+    leading = running_best(trials, study).where(F.col("score") == F.col("best_so_far"))
+    return first_per_group(leading, [*study, "score"], ["iteration"])
+
+
 def mean_progress(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean and median running best at each iteration, over the group's studies that get that far."""
     progress = materialize(running_best(trials).select(*by, "iteration", "best_so_far"))

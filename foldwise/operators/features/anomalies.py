@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.matrices import map_matrix, to_matrix
 from foldwise.operators.learning.examples import FeatureLayout
-from foldwise.operators.relational.ordering import ordered_scan, random_draw, top_k
+from foldwise.operators.relational.ordering import ordered_scan
 from foldwise.operators.tables.imputation import Imputer, fit_imputer
-from foldwise.operators.tables.sampling import DEFAULT_SEED
+from foldwise.operators.tables.sampling import DEFAULT_SEED, random_rows
 from foldwise.runtime import materialize, small_table
 
 
@@ -62,7 +62,7 @@ def fit_isolation_forest(
     """
     imputer = fit_imputer(df, columns).or_zero()
     points = imputer.transform(df).select(key, FeatureLayout(columns).features().alias("features"))
-    pool = materialize(top_k(points, [], [random_draw(key, seed), key], n_trees * sample_size))
+    pool = materialize(random_rows(points, key, n_trees * sample_size, seed))
     pool_size, generator = pool.count(), np.random.default_rng(seed)
     sample_size = min(sample_size, pool_size)
     draws = [(tree, generator.choice(pool_size, sample_size, replace=False) + 1) for tree in range(n_trees)]

@@ -21,7 +21,7 @@ from foldwise.operators.learning.configs import Fit
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.linear import LinearModel
 from foldwise.operators.learning.models import ArrayModel
-from foldwise.operators.relational.ordering import random_draw
+from foldwise.operators.relational.ordering import random_unit
 
 DEEPEST_TREE = 30
 FOURIER_FREQUENCIES = 100
@@ -83,7 +83,7 @@ def fit_boosting(data: FoldedExamples, fit: Fit, regression: bool = False) -> Ml
         **_tree_settings(data, fit, 3),
     )
     if "validation_percent" in params:
-        is_set_aside = F.pmod(random_draw("row_id", data.seed), F.lit(100)) < params["validation_percent"]
+        is_set_aside = random_unit("row_id", data.seed) < params["validation_percent"] / 100
         training = training.withColumn("_set_aside", is_set_aside)
         estimator.setParams(validationIndicatorCol="_set_aside", validationTol=0.0)
     return _fitted(estimator, training)

@@ -22,7 +22,7 @@ from foldwise.operators.learning.boxes import Boxes, norms
 from foldwise.operators.learning.configs import Fit
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.relational.joins import Lookup
-from foldwise.operators.relational.ordering import random_draw, top_k
+from foldwise.operators.relational.ordering import random_unit, top_k
 from foldwise.runtime import collect_bounded, materialize, task_count
 
 MAX_SPACES = 10_000
@@ -72,8 +72,9 @@ class NeighbourIndex:
     def build(cls, points: DataFrame, k: int) -> "NeighbourIndex":
         label = F.col("label") if "label" in points.columns else F.lit(None)
         # Of points that coincide, only the k with the smallest ids can ever be among the nearest k.
-        distinct = top_k(_located(points, label=label.cast("double")), ["space", "features"], ["row_id"], k)
-        stored = materialize(distinct.drop("position"))
+        # Leading with a hash spares the sort from comparing arrays.
+        hashed = _located(points, label=label.cast("double")).withColumn("hash", F.xxhash64("space", "features"))
+        stored = materialize(top_k(hashed, ["hash", "space", "features"], ["row_id"], k).drop("hash", "position"))
         cells = _cut_into_cells(stored, k)
         return cls(materialize(_assign_cells(stored, cells)), cells, k)
 
@@ -146,7 +147,7 @@ def _cut_into_cells(points: DataFrame, k: int) -> dict[int, Boxes]:
         return {}
     wanted = {space: min(math.sqrt(size) / 24, MAX_CELLS / len(shapes)) for space, size, _ in shapes}
     shares = {space: wanted[space] * SAMPLE_PER_CELL / size for space, size, _ in shapes}
-    is_drawn = F.pmod(random_draw("row_id", 0), F.lit(2**40)) < mapped("space", shares) * 2**40
+    is_drawn = random_unit("row_id", seed=0) < mapped("space", shares)
     sample = points.where(is_drawn).toArrow().sort_by("row_id")
     coordinates = to_matrix(sample["features"], max(width for _, _, width in shapes))
     spaces = sample["space"].to_numpy()

@@ -12,7 +12,7 @@ from foldwise.operators.relational.reshape import join_groups
 
 QUARTILES = (0.25, 0.5, 0.75)
 # Spark's own `percentile` holds a group's values in one task, so it serves groups up to this size only.
-MAX_DIRECT_ROWS = 200_000
+MAX_DIRECT_ROWS = 1_000_000
 SKETCH_ACCURACY = 2_000
 
 

@@ -166,7 +166,7 @@ def _robust(scores: Sequence[float]) -> float:
 
 def _in_greedy_order(validator: Validator, finalists: Sequence[Config]) -> list[Config]:
     predictions = validator.cross_validate(finalists).withColumnRenamed("name", "model")
-    cases = common_cases(predictions, ["task"], ["row_id", "label"])
+    cases = common_cases(predictions, "task", ["row_id", "label"])
     steps = greedy_ensemble(cases, "task", len(finalists), keep_constant=True).select("step", "model")
     by_name = {config.name: config for config in finalists}
     return [by_name[name] for _, name in sorted(steps.collect())]

@@ -13,7 +13,7 @@ from foldwise.functions.columns import mapped
 from foldwise.functions.missing import present_text
 from foldwise.functions.numeric import whole_quotient
 from foldwise.operators.relational.joins import lookup
-from foldwise.operators.relational.ordering import random_order
+from foldwise.operators.relational.ordering import random_order, random_unit, top_k
 from foldwise.operators.tables.labels import MAX_CLASSES
 from foldwise.runtime import collect_bounded
 
@@ -105,6 +105,15 @@ def sample_rows(
     return random_order(df, key, seed, by, strata).where(is_taken).drop("position", "group_rows")
 
 
+def random_rows(df: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A small number of random rows, or all if fewer, with their `position`.
+
+    A filter first lets through about twice as many, so the rest of the table is never sorted or shuffled.
+    """
+    draw = random_unit(key, seed)
+    return top_k(df.where(draw * df.count() <= 2 * count + 100), [], [draw, key], count)
+
+
 def with_class_weights(df: DataFrame) -> DataFrame:
     """Add `class_weight`, under which every class of `label` weighs the same and all rows sum to n."""
     sizes = _class_sizes(df)

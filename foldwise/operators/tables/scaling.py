@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import doubles, mapped, named
 from foldwise.functions.missing import finite
-from foldwise.functions.numeric import edges_reached, population_deviation, yeo_johnson
+from foldwise.functions.numeric import edges_reached, population_deviation, yeo_johnson, yeo_johnson_inverse
 from foldwise.operators.relational.quantiles import QUARTILES, equal_levels
 from foldwise.operators.relational.reshape import melt
 from foldwise.operators.tables.statistics import column_quantiles, summarize_numbers
@@ -31,6 +31,10 @@ class Scaler:
         centre, spread = self.parameters[name]
         return (finite(name) - F.lit(centre)) / (spread or 1.0)
 
+    def restored(self, name: str, value: Column) -> Column:
+        centre, spread = self.parameters[name]
+        return value * (spread or 1.0) + F.lit(centre)
+
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: self.scaled(name) for name in self.parameters})
 
@@ -63,6 +67,10 @@ class PowerScaler:
         powered = {name: yeo_johnson(finite(name), F.lit(power)) for name, power in self.powers.items()}
         return self.scaler.transform(df.withColumns(powered))
 
+    def restored(self, name: str, value: Column) -> Column:
+        """A value back on the column's own scale, such as the prediction of a transformed target."""
+        return yeo_johnson_inverse(self.scaler.restored(name, value), F.lit(self.powers[name]))
+
 
 def fit_power_scaler(df: DataFrame, columns: Sequence[str], tolerance: float = 0.001) -> PowerScaler:
     """Find each column's maximum-likelihood power to within `tolerance`; it is 1 for a constant column.

@@ -66,6 +66,11 @@ def running_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.select(*STUDY, "iteration", "trial_id", "score", "best_so_far")
 
 
+def improvement_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trials that set a new record in their study."""
+    return convergence.record_trials(inputs.trials(spark, data_dir)).select(*STUDY, "iteration", "trial_id", "score")
+
+
 def convergence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the best score so far grows with the number of trials, averaged over datasets."""
     return convergence.mean_progress(inputs.trials(spark, data_dir), ["model", "method", "fraction"])

@@ -5,7 +5,7 @@ The files come from a stored table of paths and bodies or, with `folder`, straig
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.runtime import together
+from foldwise.runtime import together, widened
 from foldwise.sources.arff_files import ArffFiles
 from foldwise.sources.csv_files import CsvFiles
 from foldwise.sources.outputs import Output
@@ -39,7 +39,7 @@ def read_portfolio_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Validate every entry of JSON portfolios; the written table also has each entry's parameters by name."""
-    entries = portfolio_entries(_files(spark, data_dir, "input_files", folder))
+    entries = portfolio_entries(widened(_files(spark, data_dir, "input_files", folder), "file_path"))
     return Output(spark, output_dir, "read_portfolio_files").table(entries, "entries").drop("params")
 
 

@@ -92,11 +92,14 @@ def portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
     return Portfolio.of_table(load_table(spark, data_dir, "portfolio"))
 
 
+def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions with a 0/1 label and a score that is a probability, copies included."""
+    return load_table(spark, data_dir, "oof_scores").where(F.col("label").isin(0, 1) & F.col("score").between(0, 1))
+
+
 def out_of_fold_scores(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Each stored prediction once, if it has a 0/1 label and a score that is a probability."""
-    stored = load_table(spark, data_dir, "oof_scores")
-    usable = stored.where(F.col("label").isin(0, 1) & F.col("score").between(0, 1))
-    return distinct_rows(usable, ["model", "row_id"], ["dataset", "label", "score", *extra])
+    """Each of the `usable_scores` once."""
+    return distinct_rows(usable_scores(spark, data_dir), ["model", "row_id"], ["dataset", "label", "score", *extra])
 
 
 def trials(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

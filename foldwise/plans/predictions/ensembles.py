@@ -50,5 +50,4 @@ def choose_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cases(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    predictions = inputs.out_of_fold_scores(spark, data_dir, *extra)
-    return blending.common_cases(predictions, ["dataset"], ["row_id", "label", *extra])
+    return blending.common_cases(inputs.usable_scores(spark, data_dir), "dataset", ["row_id", "label", *extra])

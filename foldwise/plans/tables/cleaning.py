@@ -10,7 +10,7 @@ from foldwise.operators.tables import cleaning, roles
 from foldwise.operators.tables.labels import match_labels
 from foldwise.plans import inputs
 from foldwise.plans.inputs import DEFAULTED, FEATURES, NUMERIC_FEATURES
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, widened
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import load_table
 
@@ -67,7 +67,7 @@ def filter_iqr_outliers(spark: SparkSession, data_dir: str, output_dir: str | No
 def filter_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every loan with an isolation forest and mark the most unusual 2%; write the remaining loans."""
     loans = inputs.all_loans(spark, data_dir)
-    scores = fit_isolation_forest(loans, "row_id", NUMERIC_FEATURES).anomaly_scores(loans, "row_id")
+    scores = fit_isolation_forest(loans, "row_id", NUMERIC_FEATURES).anomaly_scores(widened(loans, "row_id"), "row_id")
     output = Output(spark, output_dir, "filter_anomalies")
     flagged = output.table(flag_most_anomalous(scores, "row_id"), "scores")
     output.table(loans.join(flagged.where("removed"), "row_id", "left_anti"), "remaining")

@@ -18,7 +18,7 @@ from foldwise.operators.tables.stages import Chain, StageRecipe
 from foldwise.operators.tables.views import fit_model_views
 from foldwise.plans import inputs
 from foldwise.plans.inputs import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
-from foldwise.runtime import concurrently, materialize, together
+from foldwise.runtime import concurrently, materialize, together, widened
 from foldwise.sources.model_store import save_model
 from foldwise.sources.outputs import Output
 
@@ -102,7 +102,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four skewed features of new loans made nearly normal by a fitted Yeo-Johnson transform."""
     columns = ["age", "income", "amount", "balance"]
-    scaler = scaling.fit_power_scaler(inputs.all_loans(spark, data_dir), columns)
+    scaler = scaling.fit_power_scaler(widened(inputs.all_loans(spark, data_dir), "row_id"), columns)
     cells = melt(scaler.transform(inputs.new_loans(spark, data_dir, columns)), ["row_id"], columns)
     return cells.select("row_id", "column_name", mapped("column_name", scaler.powers).alias("power"), "value")
 

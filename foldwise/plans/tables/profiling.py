@@ -27,6 +27,11 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.infer_roles(inputs.all_loans(spark, data_dir), inputs.ID_AND_TARGETS).drop("kind")
 
 
+def detect_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which text columns of the loans hold dates, and in which format."""
+    return roles.detect_date_formats(inputs.all_loans(spark, data_dir))
+
+
 def gini_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature orders defaults as raw value, bin, code, frequency or missing flag."""
     return roles.encoding_ginis(inputs.labelled_loans(spark, data_dir), NUMERIC_FEATURES, CATEGORY_FEATURES)

@@ -47,6 +47,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def widened(scan: DataFrame, key: str) -> DataFrame:
+    """A scan that feeds heavy per-row work, spread over all cores if it has too few splits to fill them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a table of statistics or settings; fail rather than collect more than `limit` rows."""
     rows = df.limit(limit + 1).collect()

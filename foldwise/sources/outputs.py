@@ -5,20 +5,24 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from foldwise.runtime import concurrently, shared_folder
-from foldwise.sources.storage import write_text
+from foldwise.sources.storage import matching_paths, read_text, write_text
 from foldwise.sources.tables import read_table, write_table
 
+CURRENT = "_CURRENT"
+
 
 class Output:
     """Named results of one job, each under its own name in `folder`.
 
-    Running a job again into the same folder replaces its results and leaves everything else alone.
+    A rerun replaces a table without deleting anything: it writes `<name>/v0002` beside `<name>/v0001` and
+    then points `<name>/_CURRENT` at it. Readers thus see one whole version, even if the rerun fails.
     Without a folder, every run gets a new one in the session's shared folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, job: str):
+    def __init__(self, spark: SparkSession, folder: str | None, job: str = "job"):
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
@@ -30,8 +34,16 @@ class Output:
         self, df: DataFrame, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write a table and return it as stored, so that using it further computes nothing twice."""
-        write_table(df, self.path(name), file_format, partition_by, mode="overwrite")
-        return read_table(self.spark, self.path(name), file_format, df.schema)
+        earlier = (int(path.rpartition("/v")[2]) for path in matching_paths(self.spark, self.path(f"{name}/v[0-9]*")))
+        version = f"v{max(earlier, default=0) + 1:04d}"
+        write_table(df, self.path(f"{name}/{version}"), file_format, partition_by)
+        write_text(self.spark, self.path(f"{name}/{CURRENT}"), version)
+        return read_table(self.spark, self.path(f"{name}/{version}"), file_format, df.schema)
+
+    def read(self, name: str, file_format: str = "parquet", schema: StructType | None = None) -> DataFrame:
+        """The table that was last written in full under this name."""
+        version = read_text(self.spark, self.path(f"{name}/{CURRENT}"))
+        return read_table(self.spark, self.path(f"{name}/{version}"), file_format, schema)
 
     def tables(self, file_format: str = "parquet", /, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write several tables at the same time, each under its keyword."""

@@ -43,12 +43,8 @@ def read_table(
 
 
 def write_table(
-    df: DataFrame,
-    path: str,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-    mode: str = "errorifexists",
+    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), append: bool = False
 ) -> None:
-    """Write a folder, with one subfolder per value of the `partition_by` columns."""
+    """Write a new folder or `append` to one, with one subfolder per value of the `partition_by` columns."""
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).mode(mode).save(path)
+    writer.partitionBy(*partition_by).mode("append" if append else "errorifexists").save(path)

@@ -12,15 +12,16 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        # The tests' many tiny jobs finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
+    if not request.config.getoption("--tables"):
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        settings["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = local_session(os.cpu_count(), "6g", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -184,5 +184,5 @@ def test_result_files_become_one_trial_table(arrow_result, tables, written):
                 expected.append((path, iteration, *tags, *trial_row(dict(zip(header, record)))))
     assert_rows(arrow_result, expected)
     assert sorted(pd.read_parquet(written / "skipped_files").file_path) == skipped
-    stored = pd.read_parquet(written / "trials" / "method=bayes")
+    stored = pd.read_parquet(written / "trials" / "v0001" / "method=bayes")
     assert all(any(name.startswith("param") for name, _ in fields) for fields in stored.fields)

@@ -84,7 +84,7 @@ def test_untuned_models_are_scored_wherever_folds_are_possible(result, tables, w
     assert set(result.dropna().dataset) == set(tables.labelled_tasks(3))
     for _, own in result.dropna().groupby("model"):
         assert_keeps_up(own.set_index("dataset").mean_auc, tables, 0.05)
-    assert len(list((written / "results").glob("dataset=*/model=*"))) == len(read_csv_folder(written / "summary"))
+    assert len(list((written / "results").glob("v0001/dataset=*/model=*"))) == len(read_csv_folder(written / "summary"))
 
 
 @job(selection.selection_settings_search)

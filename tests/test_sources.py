@@ -34,10 +34,19 @@ def test_every_value_survives_a_round_trip_and_a_rerun(spark, tmp_path, file_for
     ]
     schema = "first string, id long, term int, x double, at timestamp_ntz, flag boolean, last string"
     table, output = small_table(spark, records, schema), Output(spark, str(tmp_path), "export")
-    (tmp_path / "not_ours.txt").write_text("stays")
     output.table(table.withColumn("term", F.lit(99)), "table", file_format, ["term"])
     assert_same_rows(output.table(table, "table", file_format, ["term"]).toArrow(), table.toArrow())
-    assert (tmp_path / "not_ours.txt").exists()
+    assert_same_rows(output.read("table", file_format, table.schema).toArrow(), table.toArrow())
+
+
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    output.table(spark.range(2), "ids")
+    with pytest.raises(Exception, match="out of luck"):
+        output.table(spark.range(3).where("assert_true(id < 2, 'out of luck') IS NULL"), "ids")
+    assert output.read("ids").count() == 2
+    output.table(spark.range(4), "ids")
+    assert output.read("ids").count() == 4
 
 
 def test_outputs_default_to_a_new_folder_under_the_shared_one(spark):
@@ -55,20 +64,20 @@ def folder(tmp_path):
 
 def test_csv_files_in_a_folder_give_typed_values(spark, tmp_path, folder):
     ingestion.read_csv_files(spark, "", str(tmp_path / "out"), folder)
-    values = spark.read.parquet(str(tmp_path / "out" / "values")).where("record_no = 1 AND position IN (0, 1, 3, 6)")
+    values = Output(spark, str(tmp_path / "out")).read("values").where("record_no = 1 AND position IN (0, 1, 3, 6)")
     assert [row[3:] for row in rows(values)] == [
         ("col_0", 1, None, None, None),
         ("a_3", None, 2.5, None, None),
         ("load, peak", None, None, None, "two\nlines"),
         ("flag", None, None, True, None),
     ]
-    bad = spark.read.parquet(str(tmp_path / "out" / "bad_records"))
+    bad = Output(spark, str(tmp_path / "out")).read("bad_records")
     assert rows(bad.select("record_no", "problem")) == [(4, "field_count"), (5, "unclosed_quote")]
 
 
 def test_a_quoted_question_mark_in_arff_is_a_value(spark, tmp_path, folder):
     ingestion.read_arff_files(spark, "", str(tmp_path / "out"), folder)
-    values = spark.read.parquet(str(tmp_path / "out" / "values")).where("position = 1")
+    values = Output(spark, str(tmp_path / "out")).read("values").where("position = 1")
     assert [row[-1] for row in rows(values)] == ["wet, cold", "?", None, "rail/road", "<5"]
 
 

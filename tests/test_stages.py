@@ -12,7 +12,7 @@ from pytest import approx
 from foldwise.operators.tables import cleaning, encoding, sampling, scaling
 from foldwise.operators.tables.imputation import fit_imputer
 from foldwise.operators.tables.labels import LabelMapping, fit_label_mapping, match_labels
-from foldwise.operators.tables.roles import choose_treatments
+from foldwise.operators.tables.roles import choose_treatments, detect_date_formats
 from foldwise.operators.tables.stages import ColumnFunction, RowRule, fit_stage
 from foldwise.operators.tables.views import fit_model_views
 from foldwise.runtime import small_table
@@ -53,6 +53,7 @@ def test_power_is_one_without_two_distinct_values(train, new):
     scaler = scaling.fit_power_scaler(train, NUMBERS)
     assert scaler.powers["flat"] == scaler.powers["empty"] == 1 and scaler.powers["x.1"] < 0
     assert rows(scaler.transform(new))[0][2:4] == (approx(1.0), None)
+    assert rows(scaler.transform(new).select(scaler.restored("x.1", F.col("`x.1`")))) == [(approx(19.0),), (None,)]
 
 
 def test_bins_of_values_outside_the_training_range(train, new):
@@ -139,6 +140,18 @@ def test_text_columns_that_hold_numbers_become_numbers(spark):
     assert cleaning.parse_numeric_columns(table).dtypes == [("number", "double"), ("word", "string")]
 
 
+def test_a_text_column_is_a_date_if_one_format_reads_all_of_it(spark):
+    texts = [
+        ("2024-02-29", "01/02/2024", "20240229", "2024-02-29", None),
+        ("NA", "12/31/2024", "20240301", "2023-02-29", None),
+    ]
+    table = small_table(spark, texts, "iso string, month_first string, digits string, broken string, empty string")
+    assert rows(detect_date_formats(table).select("column_name", "date_format").dropna()) == [
+        ("iso", "yyyy-MM-dd"),
+        ("month_first", "MM/dd/yyyy"),
+    ]
+
+
 def test_a_value_on_a_fence_is_kept(spark, train):
     fences = cleaning.fit_fences(train, "x.1")
     asked = small_table(spark, [(9.25,), (9.26,), (-2.75,), (None,)], "`x.1` double")
