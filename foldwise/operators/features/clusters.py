@@ -51,7 +51,7 @@ class Clusters:
 def fit_clusters(df: DataFrame, columns: Sequence[str], k: int | None = None, seed: int = DEFAULT_SEED) -> Clusters:
     """Find `k` centres; if there are no more distinct points than that, they are the centres."""
     layout = FeatureLayout(list(columns))
-    data = FoldedExamples(Examples.of_table(df.withColumn("label", F.lit(0)), layout), fill="median")
+    data = FoldedExamples(Examples.of_table(df, layout, label=F.lit(0)), fill="median")
     k = k or automatic_cluster_count(data.training_sets[WHOLE_TABLE].n_rows)
     points = data.training_rows(WHOLE_TABLE).select("features")
     centres = sorted(point for (point,) in points.distinct().limit(k + 1).collect())

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import double_array, named, quoted
+from foldwise.functions.columns import ColumnOrName, column, double_array, named, quoted
 from foldwise.functions.matrices import to_matrix
 from foldwise.functions.missing import present_text
 from foldwise.operators.relational.ordering import random_order
@@ -79,12 +79,17 @@ class Examples:
 
     @classmethod
     def of_table(
-        cls, df: DataFrame, layout: FeatureLayout, seed: int | None = None, strata: Sequence[str] = ("label",)
+        cls,
+        df: DataFrame,
+        layout: FeatureLayout,
+        seed: int | None = None,
+        stratify: bool = True,
+        label: ColumnOrName = "label",
     ) -> "Examples":
         """A table with `row_id` and `label` as a single task. With a seed, rows get a random `position`."""
-        rows = df.select("row_id", "label", *named(task=F.lit(SINGLE_TASK), features=layout.features()))
+        rows = df.select("row_id", *named(label=column(label), task=F.lit(SINGLE_TASK), features=layout.features()))
         if seed is not None:
-            rows = random_order(rows, "row_id", seed, strata=strata).drop("group_rows")
+            rows = random_order(rows, "row_id", seed, strata=["label"] if stratify else []).drop("group_rows")
         return cls(rows, layout.n_indicators)
 
     def of_task(self, task: str) -> DataFrame:

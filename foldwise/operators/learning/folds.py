@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,26 @@ _PARTIAL_SUMS = "request int, total array<double>"
 _MAX_COLLECTED_PARTIALS = 16
 
 
+@dataclass(frozen=True)
+class SharedPass:
+    """What Spark's tasks need to serve many splits in one scan: each split's preparation and its requests."""
+
+    widths: dict[str, int]
+    preparations: dict[Split, Preparation]
+    requests: dict[Split, list]
+
+    def blocks(
+        self, batches: Iterable[pa.RecordBatch], held_out: bool = False
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
+        """Per batch and split: its training or `held_out` rows, their prepared features, and its requests."""
+        for task, block, features in task_blocks(batches, self.widths):
+            rows, folds = block.drop_columns("features"), block["fold"].to_numpy()
+            for split, requests in self.requests.items():
+                if split.task == task:
+                    chosen = folds == split.fold if held_out else (folds != split.fold) & (folds != HOLDOUT)
+                    yield rows.filter(chosen), self.preparations[split].apply(features[chosen]), requests
+
+
 class FoldedExamples:
     """Examples with a `fold` per row, and a preparation for every way of leaving one fold out.
 
@@ -81,20 +102,22 @@ class FoldedExamples:
         """The rows of the fold that a split leaves out, prepared like its training rows."""
         return self._prepared(split, F.col("fold") == split.fold)
 
+    def shared_pass(self, requests: Iterable[tuple[Split, object]]) -> SharedPass:
+        """Requests grouped by their split, ready to be sent to the tasks."""
+        by_split = defaultdict(list)
+        for split, request in requests:
+            by_split[split].append(request)
+        widths = {split.task: self.examples.widths[split.task] for split in by_split}
+        return SharedPass(widths, {split: self.preparation(split) for split in by_split}, dict(by_split))
+
     def totals(self, requests: Mapping[Hashable, tuple[Split, Statistic]]) -> dict[Hashable, np.ndarray]:
         """Sum each statistic over the training rows of its split, all in one pass. Results are flat arrays."""
         if not requests:
             return {}
-        by_split = defaultdict(list)
-        for number, (split, statistic) in enumerate(requests.values()):
-            by_split[split].append((number, statistic))
-        work = defaultdict(list)
-        for split, statistics in by_split.items():
-            work[split.task].append((split.fold, self.preparation(split), statistics))
-        widths = {task: self.examples.widths[task] for task in work}
-
+        numbered = enumerate(requests.values())
+        work = self.shared_pass((split, (number, statistic)) for number, (split, statistic) in numbered)
         inputs = self.rows.select("task", "fold", "label", "features")
-        partials = inputs.mapInArrow(partial(_sum_statistics, dict(work), widths), _PARTIAL_SUMS)
+        partials = inputs.mapInArrow(partial(_sum_statistics, work), _PARTIAL_SUMS)
         if self.examples.n_partitions > _MAX_COLLECTED_PARTIALS:
             shard = F.spark_partition_id() % _MAX_COLLECTED_PARTIALS
             shuffled = partials.withColumn("shard", shard).repartition("request", "shard")
@@ -107,15 +130,11 @@ class FoldedExamples:
         return self.preparation(split).transform(rows.where(condition))
 
 
-def _sum_statistics(work: dict, widths: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_statistics(work: SharedPass, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(float)
-    for task, block, features in task_blocks(batches, widths):
-        folds, labels = block["fold"].to_numpy(), block["label"].to_numpy()
-        for left_out, preparation, statistics in work[task]:
-            trains = (folds != left_out) & (folds != HOLDOUT)
-            prepared, targets = preparation.apply(features[trains]), labels[trains]
-            for number, statistic in statistics:
-                sums[number] += statistic(prepared, targets).ravel()
+    for rows, features, statistics in work.blocks(batches):
+        for number, statistic in statistics:
+            sums[number] += statistic(features, rows["label"].to_numpy()).ravel()
     return _as_batches(sums)
 
 

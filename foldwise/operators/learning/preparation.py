@@ -80,7 +80,7 @@ def describe_training_sets(
         raise ValueError(f"Unknown fill strategy {fill!r}.")
     moments = _fold_moments(rows, examples.widths)
     folds = sorted({HOLDOUT, *(fold for by_fold in moments.values() for fold in by_fold)})
-    fills = None if fill == "mean" else _ordered_fills(rows, folds, fill, examples.n_indicators)
+    fills = None if fill == "mean" else _ordered_fills(examples, rows, folds, fill)
 
     training_sets = {}
     for task, by_fold in moments.items():
@@ -107,10 +107,10 @@ def _fold_moments(rows: DataFrame, widths: dict[str, int]) -> dict[str, dict[int
 
 
 def _ordered_fills(
-    rows: DataFrame, folds: Sequence[int], fill: str, n_indicators: int
+    examples: Examples, rows: DataFrame, folds: Sequence[int], fill: str
 ) -> dict[Split, dict[int, float]]:
     """The median or commonest training value per split and numeric position."""
-    numbers = F.slice("features", 1, F.size("features") - n_indicators)
+    numbers = F.slice("features", 1, F.size("features") - examples.n_indicators)
     cells = (
         rows.where(F.col("fold") != HOLDOUT)
         .withColumn("left_out", F.explode(F.array_remove(integers(folds), F.col("fold"))))
@@ -119,7 +119,8 @@ def _ordered_fills(
     )
     key = ["task", "left_out", "pos"]
     if fill == "median":
-        chosen = quantiles(cells, key, "value", [0.5]).select(*key, *quantile_columns("value"))
+        medians = quantiles(cells, key, "value", [0.5], largest_group=max(examples.sizes.values(), default=0))
+        chosen = medians.select(*key, *quantile_columns("value"))
     else:
         chosen = commonest(cells, key)
     fills = defaultdict(dict)

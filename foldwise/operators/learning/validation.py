@@ -5,23 +5,25 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import named
+from foldwise.functions.columns import integers
 from foldwise.operators.evaluation.ranking import roc_auc
 from foldwise.operators.learning.configs import Config, Fit, Split
-from foldwise.operators.learning.examples import task_blocks
 from foldwise.operators.learning.families import Outcome, fit_all
-from foldwise.operators.learning.fitting import by_name, with_scores
-from foldwise.operators.learning.folds import FoldedExamples
+from foldwise.operators.learning.fitting import with_scores
+from foldwise.operators.learning.folds import FoldedExamples, SharedPass
 from foldwise.operators.learning.models import ArrayModel, Model
 from foldwise.operators.relational.reshape import union_all
-from foldwise.runtime import materialize, small_table, together
+from foldwise.runtime import materialize, small_table, task_count, together
 
 FIT_KEY = ["task", "fold", "name"]
-_SCORED_ROW = ["task", "fold", "row_id", "label"]
+# Predictions are stored under their fit's number, which is far cheaper to shuffle and sort than its names.
+_STORED = "row_id bigint, label double, fit int, score double"
+_PREDICTIONS_PER_TASK = 5_000_000
 
 
 def fits_of(splits: Iterable[Split], configs: Sequence[Config]) -> list[Fit]:
@@ -38,77 +40,79 @@ class Validator:
     def __init__(self, data: FoldedExamples):
         self.data = data
         self.outcomes: dict[Fit, Outcome] = {}
+        self._numbers: dict[Fit, int] = {}
         self._stored: list[tuple[set[Fit], DataFrame]] = []
-        blank = named(name=F.lit(None).cast("string"), score=F.lit(None).cast("double"))
-        self._no_predictions = data.rows.select(*_SCORED_ROW, *blank).limit(0)
 
     def cross_validate(self, configs: Sequence[Config]) -> DataFrame:
         """The predictions of the configurations for every fold of every task."""
         return self.predict(fits_of(self.data.validation_splits(), configs))
 
     def predict(self, fits: Sequence[Fit]) -> DataFrame:
-        """One row per fit and held-out example: `task`, `fold`, `row_id`, `label`, `name` and `score`.
+        """One row per fit and held-out example: `task`, `fold`, `name`, `row_id`, `label` and `score`.
 
         A fit that fails gives no rows; `outcomes` says why.
         """
-        self._run([fit for fit in fits if fit not in self.outcomes])
-        wanted = set(fits)
-        parts = [(held, frame) for held, frame in self._stored if held & wanted]
-        predictions = union_all([frame for _, frame in parts] or [self._no_predictions])
-        if all(held <= wanted for held, _ in parts):
-            return predictions
-        return predictions.join(F.broadcast(self.report(fits)), FIT_KEY, "left_semi")
+        predictions = self._predictions(fits)
+        names = [(self._numbers[fit], *fit.split, fit.config.name) for fit in dict.fromkeys(fits)]
+        key = small_table(self.data.spark, names, "fit int, task string, fold int, name string")
+        return predictions.join(F.broadcast(key), "fit").select(*FIT_KEY, "row_id", "label", "score")
 
     def fold_scores(self, fits: Sequence[Fit], metric: Column | None = None) -> dict[Fit, float]:
         """An aggregate `metric` of each fit's predictions, by default the AUC. Undefined ones are left out."""
-        predictions = self.predict(fits)
+        predictions = self._predictions(fits)
         if metric is None:
-            measured = roc_auc(predictions, FIT_KEY).select(*FIT_KEY, "auc")
+            measured = roc_auc(predictions, ["fit"]).select("fit", "auc")
         else:
-            measured = predictions.groupBy(FIT_KEY).agg(metric)
-        values = {(task, fold, name): value for task, fold, name, value in measured.collect()}
-        found = {fit: values.get((*fit.split, fit.config.name)) for fit in fits}
-        return {fit: value for fit, value in found.items() if value is not None}
+            measured = predictions.groupBy("fit").agg(metric)
+        values = {number: value for number, value in measured.collect() if value is not None}
+        return {fit: values[self._numbers[fit]] for fit in fits if self._numbers[fit] in values}
 
     def model(self, fit: Fit) -> Model:
         """The model of a fit that has been run."""
         return self.outcomes[fit].or_fail(fit.config.name)
 
-    def report(self, fits: Iterable[Fit] | None = None) -> DataFrame:
-        """One row per fit, by default all so far, with its `fit_seconds` or its `error`."""
-        outcomes = {fit: self.outcomes[fit] for fit in (self.outcomes if fits is None else fits)}
-        rows = [(*fit.split, fit.config.name, each.seconds, each.error) for fit, each in outcomes.items()]
+    def report(self) -> DataFrame:
+        """One row per fit so far, with its `fit_seconds` or its `error`."""
+        rows = [(*fit.split, fit.config.name, each.seconds, each.error) for fit, each in self.outcomes.items()]
         schema = "task string, fold int, name string, fit_seconds double, error string"
         return small_table(self.data.spark, rows, schema)
 
-    def _run(self, fits: Sequence[Fit]) -> None:
-        outcomes = fit_all(self.data, fits)
+    def run(self, fits: Sequence[Fit]) -> None:
+        """Do those of the fits that have not been done, and store their predictions."""
+        outcomes = fit_all(self.data, [fit for fit in fits if fit not in self.outcomes])
+        self._numbers |= {fit: number for number, fit in enumerate(outcomes, start=len(self.outcomes))}
         self.outcomes |= outcomes
         in_one_pass, by_split = [], defaultdict(list)
         for fit, outcome in outcomes.items():
-            if outcome.model is not None:
-                (in_one_pass if isinstance(outcome.model, ArrayModel) else by_split[fit.split]).append(fit)
-        actions = [partial(self._score_split, group) for group in by_split.values()]
-        if in_one_pass:
-            actions.insert(0, partial(self._score_in_one_pass, in_one_pass))
+            if isinstance(outcome.model, ArrayModel):
+                in_one_pass.append(fit)
+            elif outcome.model is not None:
+                by_split[fit.split].append(fit)
+        actions = [partial(self._score_in_one_pass, in_one_pass)] if in_one_pass else []
+        actions += [partial(self._score_split, group) for group in by_split.values()]
         self._stored += together(self.data.spark, *actions)
 
+    def _predictions(self, fits: Sequence[Fit]) -> DataFrame:
+        self.run(fits)
+        spark, wanted = self.data.spark, set(fits)
+        parts = [
+            frame if held <= wanted else frame.where(F.col("fit").isin([self._numbers[fit] for fit in held & wanted]))
+            for held, frame in self._stored
+            if held & wanted
+        ]
+        n_rows = sum(self.data.examples.sizes.get(fit.split.task, 0) for fit in wanted)
+        stacked = union_all(parts or [small_table(spark, [], _STORED)])
+        return stacked.coalesce(max(task_count(spark), n_rows // _PREDICTIONS_PER_TASK))
+
     def _score_split(self, fits: Sequence[Fit]) -> tuple[set[Fit], DataFrame]:
         scored = with_scores(self.data.held_out_rows(fits[0].split), [self.outcomes[fit].model for fit in fits])
-        names = [fit.config.name for fit in fits]
-        return set(fits), materialize(scored.select(*_SCORED_ROW, by_name(names, "scores", "name", "score")))
+        numbered = F.arrays_zip(integers(self._numbers[fit] for fit in fits), "scores")
+        return set(fits), materialize(scored.select("row_id", "label", F.inline(numbered).alias("fit", "score")))
 
     def _score_in_one_pass(self, fits: Sequence[Fit]) -> tuple[set[Fit], DataFrame]:
-        models = defaultdict(dict)
-        for fit in fits:
-            models[fit.split][fit.config.name] = self.outcomes[fit].model
-        work = defaultdict(list)
-        for split, own in models.items():
-            work[split.task].append((split.fold, self.data.preparation(split), own))
-        widths = {task: self.data.examples.widths[task] for task in work}
-        inputs = self.data.rows.select(*_SCORED_ROW, "features")
-        scored = inputs.mapInArrow(partial(_score_held_out, dict(work), widths), self._no_predictions.schema)
-        return set(fits), materialize(scored)
+        work = self.data.shared_pass((fit.split, (self._numbers[fit], self.outcomes[fit].model)) for fit in fits)
+        inputs = self.data.rows.select("task", "fold", F.col("row_id").cast("bigint"), "label", "features")
+        return set(fits), materialize(inputs.mapInArrow(partial(_score_held_out, work), _STORED))
 
 
 def scores_by_config(fold_scores: dict[Fit, float]) -> dict[str, dict[Config, list[float]]]:
@@ -127,12 +131,8 @@ def mean_scores(fold_scores: dict[Fit, float]) -> dict[Config, float]:
     return {config: fmean(scores) for config, scores in grouped.items()}
 
 
-def _score_held_out(work: dict, widths: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for task, block, features in task_blocks(batches, widths):
-        folds = block["fold"].to_numpy()
-        for left_out, preparation, models in work[task]:
-            held_out = block.select(_SCORED_ROW).filter(folds == left_out)
-            prepared = preparation.apply(features[folds == left_out])
-            for name, model in models.items():
-                labelled = held_out.append_column("name", pa.repeat(name, len(held_out)))
-                yield labelled.append_column("score", pa.array(model.scores(prepared)))
+def _score_held_out(work: SharedPass, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, features, models in work.blocks(batches, held_out=True):
+        for number, model in models:
+            scored = {"fit": np.full(len(rows), number, dtype=np.int32), "score": model.scores(features)}
+            yield pa.record_batch({"row_id": rows["row_id"], "label": rows["label"], **scored})

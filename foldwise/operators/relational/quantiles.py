@@ -17,16 +17,23 @@ SKETCH_ACCURACY = 2_000
 
 
 def quantiles(
-    df: DataFrame, by: Sequence[str], value: str, levels: Sequence[float], weight: str | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    levels: Sequence[float],
+    weight: str | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """One row per group with non-null values: `quantiles`, an array in the order of `levels`.
 
-    `weight` names a column that counts how many times its row occurs.
+    `weight` names a column that counts how many times its row occurs. A caller that knows an upper bound on
+    the rows of the `largest_group` saves the pass that counts them.
     """
     times = F.lit(1).cast("bigint") if weight is None else column(weight)
     values = df.select(*by, *named(_value=column(value).cast("double"), _times=times)).dropna(subset="_value")
-    largest = values.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= MAX_DIRECT_ROWS:
+    if largest_group is None:
+        largest_group = values.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
+    if largest_group <= MAX_DIRECT_ROWS:
         direct = F.percentile("_value", doubles(levels), F.col("_times"))
         return values.groupBy(*by).agg(direct.alias("quantiles"))
 

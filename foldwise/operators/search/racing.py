@@ -40,16 +40,24 @@ def median_rule(_folds_run: int, losses: Mapping[Config, float]) -> list[Config]
     return [config for config, loss in losses.items() if loss <= median(losses.values())]
 
 
-def race(validator: Validator, configs: Sequence[Config], rules: Mapping[str, StoppingRule]) -> list[RaceStep]:
+def race(
+    validator: Validator,
+    configs: Sequence[Config],
+    rules: Mapping[str, StoppingRule],
+    is_final: Callable[[Sequence[Config]], bool] | None = None,
+) -> list[RaceStep]:
     """Race configurations by class-balanced log loss over one table's folds, under several rules at once.
 
-    The rules share their fits, and nothing is fitted for a configuration that all of them have stopped.
+    The rules share their fits, and nothing is fitted for a configuration that all of them have stopped. Once
+    the field `is_final`, so that no rule will thin it further, its remaining folds are fitted at the same time.
     """
     splits = validator.data.validation_splits()
     running = {rule: list(configs) for rule in rules}
     losses, steps = defaultdict(list), []
     for folds_run, split in enumerate(splits, start=1):
         wanted = [config for config in configs if any(config in field for field in running.values())]
+        if is_final and is_final(wanted):
+            validator.run(fits_of(splits, wanted))
         for fit, loss in validator.fold_scores(fits_of([split], wanted), metrics.log_loss(balanced=True)).items():
             losses[fit.config].append(loss)
         for rule, keep in rules.items():

@@ -1,8 +1,10 @@
 """Two ways to go from a raw table and a portfolio to a fitted ensemble."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from statistics import median
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,12 @@ from foldwise.operators.search.racing import lowest_loss_first, race
 from foldwise.operators.tables.cleaning import SchemaAlignment
 from foldwise.operators.tables.labels import fit_label_mapping
 from foldwise.operators.tables.sampling import DEFAULT_SEED, fold_of_position
+from foldwise.operators.tables.stages import Chain
 from foldwise.runtime import small_table, together
 from foldwise.sources.portfolio_files import MAX_PORTFOLIO_ENTRIES
 
 
-class PortfolioSelector(Predictor):
+class PortfolioSelector(Predictor, ABC):
     """The steps that all selectors share. After `fit`, `leaderboard` has one row per portfolio entry."""
 
     def __init__(self, portfolio: Portfolio, seed: int = DEFAULT_SEED):
@@ -37,23 +40,34 @@ class PortfolioSelector(Predictor):
         self.seed = seed
         self.leaderboard: DataFrame | None = None
 
-    def fit(self, df: DataFrame, target: str, numeric: Sequence[str], categories: Sequence[str] = ()):
-        """Choose members for a table with a unique `row_id` and a two-class target, and refit them on all rows."""
+    def fit(
+        self,
+        df: DataFrame,
+        target: str,
+        numeric: Sequence[str],
+        categories: Sequence[str] = (),
+        stages: Chain = Chain(()),
+    ) -> Self:
+        """Choose members for a table with a unique `row_id` and a two-class target, and refit them on all rows.
+
+        The features may be outputs of fitted `stages`, such as a feature recipe, which then become part of
+        the ensemble.
+        """
         labels = fit_label_mapping(df, target).require_binary()
-        rows = labels.transform(df)
+        rows = stages.transform(df).where(labels.is_known())
         layout = fit_layout(rows, numeric, categories)
-        validator, members = self._choose(Examples.of_table(rows, layout, self.seed))
+        validator, members = self._choose(Examples.of_table(rows, layout, self.seed, label=labels.encoded()))
         if not members:
             raise ValueError("No entry of the portfolio could be validated on this table.")
         fitted, threshold = together(
             df.sparkSession, lambda: refit(validator.data, layout, members), lambda: self._threshold(validator, members)
         )
-        self._ensemble = Ensemble(SchemaAlignment.of(df, [*numeric, *categories]), fitted, labels, threshold)
+        self._ensemble = Ensemble(SchemaAlignment.of(df, df.columns), fitted, labels, threshold, stages=stages)
         return self
 
+    @abstractmethod
     def _choose(self, examples: Examples) -> tuple[Validator, list[Config]]:
         """Set the leaderboard; return the members and the validator that holds their predictions."""
-        raise NotImplementedError
 
     def _threshold(self, validator: Validator, members: Sequence[Config]) -> float:
         return metrics.DEFAULT_THRESHOLD
@@ -128,7 +142,8 @@ class StagedSelector(PortfolioSelector):
 
     def _choose(self, examples: Examples) -> tuple[Validator, list[Config]]:
         validator, configs = self._validator(examples, self.n_folds), self.portfolio.runnable
-        reached = {step.name: step.running_loss for step in race(validator, configs, {"halving": self._halve})}
+        steps = race(validator, configs, {"halving": self._halve}, self._all_have_places)
+        reached = {step.name: step.running_loss for step in steps}
         losses = {config: reached[config.name] for config in configs if config.name in reached}
         screened = first_of_each_group(lowest_loss_first(losses), _pool_of, self.screened_places.get)
 
@@ -146,6 +161,9 @@ class StagedSelector(PortfolioSelector):
         self.leaderboard = self._tabulate([validator], columns).fillna(0, ["stage"])
         return validator, members
 
+    def _all_have_places(self, field: Sequence[Config]) -> bool:
+        return len(first_of_each_group(field, _pool_of, self.screened_places.get)) == len(field)
+
     def _halve(self, _folds_run: int, losses: Mapping[Config, float]) -> list[Config]:
         """Halve each pool after every fold until only its places are left."""
         pools = [_pool_of(config) for config in losses]

@@ -38,9 +38,13 @@ class LabelMapping:
         """The second of two classes where the score reaches the threshold, else the first."""
         return self.decoded(predicted_class(score, threshold))
 
+    def is_known(self) -> Column:
+        """Whether a row's target is one of the classes."""
+        return column(self.target).isin(*self.classes)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """The rows of a known class, with the numeric `label`."""
-        return df.where(column(self.target).isin(*self.classes)).withColumn("label", self.encoded())
+        return df.where(self.is_known()).withColumn("label", self.encoded())
 
 
 def fit_label_mapping(df: DataFrame, target: str) -> LabelMapping:

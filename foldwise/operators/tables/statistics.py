@@ -42,7 +42,8 @@ def column_quantiles(
     """Exact quantiles of each column's finite values; all None for a column without any."""
     if not columns:
         return {}
-    found = dict(quantiles(melt(df, [], columns, finite), ["column_name"], "value", levels).collect())
+    cells = melt(df, [], columns, finite)
+    found = dict(quantiles(cells, ["column_name"], "value", levels, largest_group=df.count()).collect())
     return {name: found.get(name, [None] * len(levels)) for name in columns}
 
 

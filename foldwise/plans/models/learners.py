@@ -49,7 +49,8 @@ def fit_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_tree_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree, a random forest, extra trees and bagged trees."""
-    ensembles = [Config(name, name, {"min_samples_leaf": 20}) for name in ("forest", "extra_trees", "bagging")]
+    settings = {"n_estimators": 20, "min_samples_leaf": 20}
+    ensembles = [Config(name, name, settings) for name in ("forest", "extra_trees", "bagging")]
     fitted, rows = _fit(spark, data_dir, [Config("tree", "tree", {"min_samples_leaf": 50}), *ensembles])
     return _with_prediction(fitted.scores(rows, "model", "probability"))
 
@@ -133,7 +134,7 @@ def fit_ridge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_ensemble(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each loan's profit predicted out of fold by a forest, by boosted trees and by their mean."""
-    examples = Examples.of_table(inputs.loans_with_profit(spark, data_dir), NUMERIC_LAYOUT, seed, strata=[])
+    examples = Examples.of_table(inputs.loans_with_profit(spark, data_dir), NUMERIC_LAYOUT, seed, stratify=False)
     configs = [
         Config("forest_value", "forest_regressor", {"n_estimators": 20, "min_samples_leaf": 5}),
         Config(

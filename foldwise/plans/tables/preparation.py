@@ -182,7 +182,8 @@ def _per_feature(
 ) -> DataFrame:
     """One row per input row and column, with every measure of that column."""
 
-    def read(name: str) -> Column:
-        return F.struct(*(measure(name).alias(heading) for heading, measure in measures.items()))
+    def measured(name: str) -> Column:
+        values = (measure(name).alias(heading) for heading, measure in measures.items())
+        return F.struct(F.lit(name).alias("column_name"), *values)
 
-    return melt(rows, ids, columns, read, value="_measures").select(*ids, "column_name", "_measures.*")
+    return rows.select(*ids, F.inline(F.array(*map(measured, columns))))
