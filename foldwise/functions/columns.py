@@ -1,4 +1,4 @@
-"""Column references that tolerate any name, and compact literals for fitted numbers."""
+"""Columns addressed safely whatever their name, and compact literals for fitted numbers."""
 
 import json
 import math

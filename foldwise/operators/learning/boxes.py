@@ -1,9 +1,18 @@
 """Space cut into boxes by repeated median splits: the partitioner behind the neighbour join."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from foldwise.functions.numeric import COMPARED_DECIMALS
+
+POINTS_PER_LEAF = 96
+QUERIES_PER_STEP = 4_096
+# Distances this close may compare as equal, so a search must reach that much further.
+TIE_WIDTH = 2 * 10.0**-COMPARED_DECIMALS
+
 
 def norms(gaps: np.ndarray, p: float) -> np.ndarray:
     """Minkowski lengths along the last axis."""
@@ -57,15 +66,19 @@ class Boxes:
             nodes[moving] = self.child[at] + (points[moving, self.axis[at]] >= self.cut[at])
         return nodes
 
-    def within(self, points: np.ndarray, radii: np.ndarray, p: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point's index and a leaf whose box lies within that point's radius."""
+    def others_in_reach(
+        self, points: np.ndarray, radii: np.ndarray, p: float, slack: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's index and a leaf, other than its home, within its radius divided by `1 + slack`."""
+        homes, reach = self.home(points), radii / (1 + slack) + TIE_WIDTH
         owners, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         found = [(owners[:0], nodes[:0])]
         while owners.size:
             at = points[owners]
-            is_near = norms(at - np.clip(at, self.low[nodes], self.high[nodes]), p) <= radii[owners]
+            is_near = norms(at - np.clip(at, self.low[nodes], self.high[nodes]), p) <= reach[owners]
             is_leaf = self.child[nodes] == 0
-            found.append((owners[is_near & is_leaf], nodes[is_near & is_leaf]))
+            is_found = is_near & is_leaf & (nodes != homes[owners])
+            found.append((owners[is_found], nodes[is_found]))
             owners, children = owners[is_near & ~is_leaf], self.child[nodes[is_near & ~is_leaf]]
             owners, nodes = np.tile(owners, 2), np.concatenate([children, children + 1])
         return tuple(map(np.concatenate, zip(*found)))
@@ -81,3 +94,42 @@ def _median_split(members: np.ndarray, at_least: int) -> tuple[int, float] | Non
         if starts.size:
             return int(axis), float(values[starts[np.abs(starts - len(values) / 2).argmin()]])
     return None
+
+
+def nearest_pairs(
+    queries: np.ndarray, radii: np.ndarray, points: np.ndarray, k: int, p: float, slack: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Inside a task: each query's `k` nearest points within its radius, as query index, point index and distance.
+
+    The points are boxed once more, so a query is only compared with the few leaves around it. Ties go to
+    the point that comes first.
+    """
+    leaves = Boxes.around(points, max(POINTS_PER_LEAF, 4 * k), k, tight=True)
+    members = dict(_grouped(leaves.home(points), np.arange(len(points))))
+    homes, radii = leaves.home(queries), radii.copy()
+
+    def visit(leaf: int, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = norms(queries[owners, None, :] - points[members[leaf]], p)
+        if len(members[leaf]) >= k:
+            radii[owners] = np.minimum(radii[owners], np.partition(lengths, k - 1)[:, k - 1])
+        row, place = np.nonzero(lengths <= radii[owners, None] + TIE_WIDTH)
+        return owners[row], members[leaf][place], lengths[row, place]
+
+    for step in np.array_split(np.argsort(homes), math.ceil(len(queries) / QUERIES_PER_STEP)):
+        pairs = [visit(*group) for group in _grouped(homes[step], step)]
+        owners, others = leaves.others_in_reach(queries[step], radii[step], p, slack)
+        pairs += [visit(*group) for group in _grouped(others, step[owners])]
+        yield _closest(*map(np.concatenate, zip(*pairs)), k)
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
+
+
+def _closest(owners: np.ndarray, neighbours: np.ndarray, lengths: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The first `k` candidate pairs of each owner."""
+    order = np.lexsort((neighbours, np.rint(lengths * 10.0**COMPARED_DECIMALS), owners))
+    kept = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < k]
+    return owners[kept], neighbours[kept], lengths[kept]

@@ -18,6 +18,10 @@ def _is_count(value: object) -> bool:
     return _is_positive(value) and value == int(value)
 
 
+def _is_share(value: object) -> bool:
+    return _is_positive(value) and value <= 1
+
+
 def _is_class_weight(value: object) -> bool:
     if isinstance(value, dict):
         return set(value) <= {"0", "1"} and all(map(_is_positive, value.values()))
@@ -31,14 +35,18 @@ SETTING_CHECKS: dict[str, Callable[[object], bool]] = {
     "alpha": _is_positive,
     "class_weight": _is_class_weight,
     "max_depth": lambda value: value is None or _is_count(value),
-    "min_samples_leaf": lambda value: _is_count(value) or (_is_positive(value) and value < 1),
+    "min_samples_leaf": lambda value: _is_count(value) or _is_share(value),
+    "max_features": lambda value: value in (None, "sqrt", "log2") or _is_count(value) or _is_share(value),
+    "max_bins": lambda value: _is_count(value) and value >= 2,
     "n_estimators": _is_count,
     "learning_rate": _is_positive,
-    "subsample": lambda value: _is_positive(value) and value <= 1,
+    "subsample": _is_share,
     "bootstrap": lambda value: isinstance(value, bool),
     "validation_percent": lambda value: _is_count(value) and value < 100,
-    "kernel": lambda value: value in ("linear", "rbf"),
-    "gamma": _is_positive,
+    "kernel": lambda value: value in ("linear", "rbf", "poly"),
+    "gamma": lambda value: value in ("scale", "auto") or _is_positive(value),
+    "degree": _is_count,
+    "coef0": lambda value: _is_number(value) and value >= 0,
     "hidden_layers": lambda value: isinstance(value, list) and all(map(_is_count, value)),
     "max_iter": _is_count,
     "n_neighbors": _is_count,

@@ -19,12 +19,12 @@ from foldwise.functions.columns import double_sql
 from foldwise.functions.matrices import map_matrix
 from foldwise.operators.learning.configs import Fit
 from foldwise.operators.learning.folds import FoldedExamples
+from foldwise.operators.learning.kernels import KernelMachine, random_features
 from foldwise.operators.learning.linear import LinearModel
 from foldwise.operators.learning.models import ArrayModel
 from foldwise.operators.relational.ordering import random_unit
 
 DEEPEST_TREE = 30
-FOURIER_FREQUENCIES = 100
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "label"}
 
@@ -45,20 +45,9 @@ class MllibModel:
         return self.model.featureImportances.toArray()
 
 
-@dataclass(frozen=True)
-class KernelMachine(ArrayModel):
-    """A linear model on random Fourier features, which approximate a radial kernel (Rahimi and Recht, 2007)."""
-
-    frequencies: np.ndarray
-    linear: LinearModel
-
-    def margins(self, features: np.ndarray) -> np.ndarray:
-        return self.linear.margins(_fourier_features(self.frequencies, features))
-
-
 def fit_tree(data: FoldedExamples, fit: Fit) -> MllibModel:
     """One decision tree."""
-    return _fitted(DecisionTreeRegressor(**_tree_settings(data, fit, 6)), _training_frame(data, fit))
+    return _fitted(DecisionTreeRegressor(**_tree_settings(data, fit, default_depth=6)), _training_frame(data, fit))
 
 
 def fit_forest(data: FoldedExamples, fit: Fit, bootstrap: bool = True, features: str = "sqrt") -> MllibModel:
@@ -67,8 +56,8 @@ def fit_forest(data: FoldedExamples, fit: Fit, bootstrap: bool = True, features:
     estimator = RandomForestRegressor(
         numTrees=int(params.get("n_estimators", 40)),
         bootstrap=params.get("bootstrap", bootstrap),
-        featureSubsetStrategy=features,
-        **_tree_settings(data, fit, 7),
+        featureSubsetStrategy=_feature_subsets(params.get("max_features", features)),
+        **_tree_settings(data, fit, default_depth=7),
     )
     return _fitted(estimator, _training_frame(data, fit))
 
@@ -80,7 +69,8 @@ def fit_boosting(data: FoldedExamples, fit: Fit, regression: bool = False) -> Ml
         maxIter=int(params.get("n_estimators", 25)),
         stepSize=min(params.get("learning_rate", 0.2), 1.0),
         subsamplingRate=params.get("subsample", 1.0),
-        **_tree_settings(data, fit, 3),
+        featureSubsetStrategy=_feature_subsets(params.get("max_features")),
+        **_tree_settings(data, fit, default_depth=3),
     )
     if "validation_percent" in params:
         is_set_aside = random_unit("row_id", data.seed) < params["validation_percent"] / 100
@@ -100,16 +90,15 @@ def fit_network(data: FoldedExamples, fit: Fit) -> MllibModel:
 
 
 def fit_svm(data: FoldedExamples, fit: Fit) -> ArrayModel:
-    """A support-vector classifier with a linear or an approximated radial `kernel`."""
+    """A support-vector classifier with a linear or an approximated radial or polynomial `kernel`."""
     params, training = fit.config.params, data.training_sets[fit.split]
     estimator = LinearSVC(maxIter=int(params.get("max_iter", 50)), **_penalty_settings(data, fit))
     if params.get("kernel", "linear") == "linear":
         return _coefficients(estimator.fit(_training_frame(data, fit)))
-    spread = math.sqrt(2 * params.get("gamma", 1 / training.width))
-    frequencies = np.random.default_rng(data.seed).normal(0, spread, (FOURIER_FREQUENCIES, training.width))
-    lifted = map_matrix(lambda features: _fourier_features(frequencies, features), "features", "array<double>")
+    lift = random_features(params, training.width, data.seed)
+    lifted = map_matrix(lift.apply, "features", "array<double>")
     vectors = data.training_rows(fit.split).select("label", array_to_vector(lifted).alias("_vector"))
-    return KernelMachine(frequencies, _coefficients(estimator.fit(_weighted(vectors, data, fit))))
+    return KernelMachine(lift, _coefficients(estimator.fit(_weighted(vectors, data, fit))))
 
 
 def fit_wide_logistic(data: FoldedExamples, fit: Fit) -> LinearModel:
@@ -136,6 +125,7 @@ def _tree_settings(data: FoldedExamples, fit: Fit, default_depth: int) -> dict:
         "weightCol": "_weight",
         "maxDepth": int(min(params.get("max_depth", default_depth) or DEEPEST_TREE, DEEPEST_TREE)),
         "minInstancesPerNode": math.ceil(leaf * data.training_sets[fit.split].n_rows if leaf < 1 else leaf),
+        "maxBins": int(params.get("max_bins", 32)),
         "seed": data.seed,
     }
 
@@ -158,6 +148,6 @@ def _coefficients(model: Transformer) -> LinearModel:
     return LinearModel(model.intercept, model.coefficients.toArray())
 
 
-def _fourier_features(frequencies: np.ndarray, features: np.ndarray) -> np.ndarray:
-    angles = np.einsum("ij,kj->ik", features, frequencies)
-    return np.hstack([np.sin(angles), np.cos(angles)]) / math.sqrt(len(frequencies))
+def _feature_subsets(setting: str | float | None) -> str:
+    """MLlib's spelling of `max_features`: a rule's name, a count as an integer or a share as a decimal."""
+    return "all" if setting is None else str(setting)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import mapped, named
 from foldwise.functions.matrices import to_matrix
 from foldwise.functions.numeric import COMPARED_DECIMALS
-from foldwise.operators.learning.boxes import Boxes, norms
+from foldwise.operators.learning.boxes import Boxes, nearest_pairs
 from foldwise.operators.learning.configs import Fit
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.relational.joins import Lookup
@@ -29,10 +29,7 @@ MAX_SPACES = 10_000
 MAX_CELLS = 65_536
 SAMPLE_PER_CELL = 24
 QUERIES_PER_SHARD = 50_000
-POINTS_PER_LEAF = 96
-QUERIES_PER_STEP = 4_096
 
-_TIE_WIDTH = 2 * 10.0**-COMPARED_DECIMALS
 _QUERY = ["space", "row_id"]
 _SHARD = ["space", "cell", "shard"]
 _FOUND = "space bigint, row_id bigint, neighbour_id bigint, label double, distance double"
@@ -159,10 +156,7 @@ def _home_cells(boxes: Boxes, block: pa.RecordBatch) -> tuple[np.ndarray, np.nda
 
 
 def _other_cells_in_reach(p: float, slack: float, boxes: Boxes, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    coordinates = to_matrix(block["features"])
-    owners, cells = boxes.within(coordinates, block["radius"].to_numpy() / (1 + slack) + _TIE_WIDTH, p)
-    is_other = cells != boxes.home(coordinates)[owners]
-    return owners[is_other], cells[is_other]
+    return boxes.others_in_reach(to_matrix(block["features"]), block["radius"].to_numpy(), p, slack)
 
 
 def _assign_cells(rows: DataFrame, cells: dict[int, Boxes], choose=_home_cells) -> DataFrame:
@@ -180,45 +174,9 @@ def _assign_cells(rows: DataFrame, cells: dict[int, Boxes], choose=_home_cells)
 
 
 def _search_cell(queries: pa.Table, points: pa.Table, k: int, p: float, slack: float) -> pa.Table:
-    """Inside a task: the nearest `k` of a cell's points for each query, among those within its radius."""
     points = points.sort_by("row_id")
-    stored, asked = to_matrix(points["features"]), to_matrix(queries["features"])
-    leaves = Boxes.around(stored, max(POINTS_PER_LEAF, 4 * k), k, tight=True)
-    members = dict(_grouped(leaves.home(stored), np.arange(len(stored))))
-    homes, radii = leaves.home(asked), queries["radius"].to_numpy().copy()
-
-    def distances(owners: np.ndarray, leaf: int) -> np.ndarray:
-        return norms(asked[owners, None, :] - stored[members[leaf]], p)
-
-    found = [(homes[:0], homes[:0], radii[:0])]
-    for step in np.array_split(np.argsort(homes), math.ceil(len(asked) / QUERIES_PER_STEP)):
-        for leaf, owners in _grouped(homes[step], step):
-            if len(members[leaf]) >= k:
-                radii[owners] = np.minimum(radii[owners], np.partition(distances(owners, leaf), k - 1)[:, k - 1])
-        near, reached = leaves.within(asked[step], radii[step] / (1 + slack) + _TIE_WIDTH, p)
-        is_other = reached != homes[step[near]]
-        pairs = found[:1]
-        for leaf, owners in _grouped(np.append(homes[step], reached[is_other]), np.append(step, step[near[is_other]])):
-            lengths = distances(owners, leaf)
-            row, place = np.nonzero(lengths <= radii[owners, None] + _TIE_WIDTH)
-            pairs.append((owners[row], members[leaf][place], lengths[row, place]))
-        found.append(_closest(*map(np.concatenate, zip(*pairs)), k))
-
-    owners, neighbours, lengths = map(np.concatenate, zip(*found))
-    columns = [
-        *queries.select(_QUERY).take(owners).columns, *points.select(["row_id", "label"]).take(neighbours).columns
-    ]
-    return pa.table([*columns, lengths], names=[*_QUERY, "neighbour_id", "label", "distance"])
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
-
-
-def _closest(owners: np.ndarray, neighbours: np.ndarray, lengths: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The first `k` candidate pairs of each owner, in the order of `nearest_first`."""
-    order = np.lexsort((neighbours, np.rint(lengths * 10.0**COMPARED_DECIMALS), owners))
-    kept = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < k]
-    return owners[kept], neighbours[kept], lengths[kept]
+    asked, stored = to_matrix(queries["features"]), to_matrix(points["features"])
+    pairs = nearest_pairs(asked, queries["radius"].to_numpy(), stored, k, p, slack)
+    owners, neighbours, distances = map(np.concatenate, zip(*pairs))
+    found = {"neighbour_id": points["row_id"].take(neighbours), "label": points["label"].take(neighbours)}
+    return pa.table({name: queries[name].take(owners) for name in _QUERY} | found | {"distance": distances})

@@ -157,8 +157,7 @@ def _entries(chosen: DataFrame, measures: Sequence[str] = ()) -> list[dict]:
     translated = named(family=translation.translated_family(), params=translation.settings_json())
     rows = collect_bounded(chosen.select("position", "name", *translated, *measures), "portfolio entries")
     return [
-        {
-            "name": row.name, "class": row.family, "params": json.loads(row.params)
-        } | {name: row[name] for name in measures}
+        {"name": row.name, "class": row.family, "params": json.loads(row.params)}
+        | {name: row[name] for name in measures}
         for row in sorted(rows)
     ]

@@ -1,24 +1,20 @@
 """Fixed configurations cross-validated."""
 
-from statistics import fmean
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import metrics
-from foldwise.functions.columns import integers, mapped, named
+from foldwise.functions.columns import mapped, named
 from foldwise.operators.evaluation.reports import measure
 from foldwise.operators.experiments.portfolios import volatility_score
 from foldwise.operators.learning.configs import Config
-from foldwise.operators.learning.examples import Examples
 from foldwise.operators.learning.folds import FoldedExamples
-from foldwise.operators.learning.validation import FIT_KEY, Validator, fits_of, scores_by_config
-from foldwise.operators.relational.ordering import random_order
+from foldwise.operators.learning.validation import FIT_KEY, Validator
 from foldwise.operators.relational.reshape import pivot_values
+from foldwise.operators.search.curves import auc_by_sample_size
 from foldwise.operators.search.portfolio import as_documents, best_first, leaders_first
-from foldwise.operators.tables.sampling import DEFAULT_SEED, fold_of_position, is_in_sample
+from foldwise.operators.tables.sampling import fold_of_position
 from foldwise.plans import inputs
-from foldwise.plans.tables.sampling import SAMPLE_PERCENTS
 from foldwise.runtime import materialize, small_table, together
 from foldwise.sources.outputs import Output
 
@@ -103,28 +99,8 @@ def portfolio_screening(spark: SparkSession, data_dir: str, output_dir: str | No
     return aucs.join(overall, "name").withColumn("position", position.cast("int")).withColumnRenamed("task", "dataset")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The cross-validated AUC of logistic regression on nested samples of every dataset, and its ratio to the full one.
-
-    Every sample is a task of its own, so all the fits share their passes over the data.
-    """
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated AUC of logistic regression on growing samples of every dataset."""
     labelled = inputs.task_rows(spark, data_dir).where(F.col("label").isin(0, 1))
-    samples = (
-        random_order(labelled, "row_id", seed, by=["task", "label"])
-        .withColumn("percent", F.explode(integers(SAMPLE_PERCENTS)))
-        .where(is_in_sample(F.col("percent")))
-        .withColumn("task", F.concat_ws("%", "percent", "task"))
-    )
-    data = FoldedExamples(Examples(samples.drop("percent", "group_rows")), fold_of_position(n_folds))
-    config = Config("logistic", "logistic")
-    scores = scores_by_config(Validator(data).fold_scores(fits_of(data.validation_splits(), [config])))
-    aucs = {task: fmean(folds[config]) for task, folds in scores.items() if len(folds[config]) == n_folds}
-
-    def point(dataset: str, percent: int) -> tuple:
-        auc, full = aucs.get(f"{percent}%{dataset}"), aucs.get(f"100%{dataset}")
-        ratio = auc / full if auc is not None and full else None
-        return dataset, percent, data.examples.sizes.get(f"{percent}%{dataset}", 0), auc, ratio
-
-    datasets = sorted({task.partition("%")[2] for task in data.examples.sizes})
-    rows = [point(dataset, percent) for dataset in datasets for percent in SAMPLE_PERCENTS]
-    return small_table(spark, rows, "dataset string, fraction int, n_rows bigint, auc double, ratio double")
+    curve = auc_by_sample_size(labelled, Config("logistic", "logistic"))
+    return curve.withColumnsRenamed({"task": "dataset", "percent": "fraction"})

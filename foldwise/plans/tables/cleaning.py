@@ -47,7 +47,7 @@ def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def filter_iqr_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every income against the interquartile fences; write the kept loans and the count per verdict."""
+    """Check every income against the interquartile fences; write the kept loans and the count per verdict."""
     loans = inputs.all_loans(spark, data_dir)
     fences = cleaning.fit_fences(loans, "income")
     verdicts = loans.select(

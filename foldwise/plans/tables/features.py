@@ -77,12 +77,11 @@ def auto_feature_engineering(spark: SparkSession, data_dir: str, output_dir: str
     Writes both tables in wide form, the recipe, and what became of every column and derived feature.
     """
     train = inputs.labelled_loans(spark, data_dir).drop("defaulted", "profit")
-    recipe = fit_feature_recipe(train)
+    new = inputs.new_loans(spark, data_dir)
+    recipe = fit_feature_recipe(train, absent_later=set(train.columns) - set(new.columns))
     output = Output(spark, output_dir, "auto_feature_engineering")
     save_model(spark, recipe, output.path("recipe"))
     output.document({"roles": recipe.roles, "features": recipe.verdicts}, "report.json")
-    stored = output.tables(
-        train=recipe.transform(train), new=recipe.transform(inputs.new_loans(spark, data_dir)).drop("label")
-    )
+    stored = output.tables(train=recipe.transform(train), new=recipe.transform(new).drop("label"))
     values = FeatureLayout(recipe.features).features()
     return stored["new"].select("row_id", by_name(recipe.features, values, "feature", "value"))

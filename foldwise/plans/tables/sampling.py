@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.tables import sampling
-from foldwise.operators.tables.sampling import DEFAULT_SEED
+from foldwise.operators.tables.sampling import DEFAULT_SEED, SAMPLE_PERCENTS
 from foldwise.plans import inputs
 from foldwise.sources.tables import load_table
 
-SAMPLE_PERCENTS = (10, 25, 50, 75, 100)
-
 
 def assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A plain and a stratified cross-validation fold for every labelled loan; more rows get more folds."""

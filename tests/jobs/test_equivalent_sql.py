@@ -5,8 +5,10 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from foldwise.operators.search.portfolio import Portfolio
 from foldwise.plans.catalog import all_jobs, equivalent_sql
-from tests.support.frames import assert_same_rows, job
+from foldwise.plans.experiments import benchmarks, tunability
+from tests.support.frames import assert_same_rows, job, read_csv_folder, read_json
 from tests.support.tables import Tables
 
 RESTATED = [pytest.param(each, marks=job(each), id=name) for name, each in all_jobs().items() if equivalent_sql(each)]
@@ -28,3 +30,27 @@ def duck(tables):
 @pytest.mark.parametrize("restated", RESTATED)
 def test_job_returns_what_its_sql_states(restated, arrow_result, duck):
     assert_same_rows(arrow_result, duck.sql(equivalent_sql(restated)).to_arrow_table())
+
+
+@job(benchmarks.portfolio_from_benchmark)
+def test_a_written_portfolio_can_be_loaded_and_run(result, written, spark):
+    assert [
+        entry["name"] for entry in read_json(written / "portfolio.json")
+    ] == list(result.sort_values("position").name)
+    assert all("composite" in entry for entry in read_json(written / "portfolio_with_scores.json"))
+    assert len(Portfolio.of_file(spark, str(written / "portfolio.json")).runnable) == len(result)
+    assert set(read_csv_folder(written / "skipped").reason) <= {"absent", "duplicate"}
+
+
+@job(tunability.tunability_report)
+def test_the_report_is_written_per_fraction_with_its_defaults(result, written):
+    folders = {path.name for path in (written / "report" / "v0001").glob("fraction=*")}
+    assert folders == {f"fraction={fraction}" for fraction in result.fraction}
+    defaults = read_csv_folder(written / "defaults").set_index(["model", "fraction"])
+    assert dict(defaults.config_id) == dict(result.groupby(["model", "fraction"]).default_config_id.first())
+    assert defaults.params.str.startswith("{'").all()
+
+
+@job(benchmarks.translate_bench_params)
+def test_settings_without_a_translation_are_reported(written):
+    assert "split_rule" in set(read_csv_folder(written / "untranslated").setting)

@@ -146,8 +146,7 @@ def test_approximate_neighbours_are_mostly_the_true_ones(result, tables):
     assert neighbours.shape == (len(queries), 5) and (neighbours.nunique(axis=1) == 5).all()
     found = result.pivot(index="row_id", columns="position", values="distance").to_numpy()
     places = tables.loans.index.get_indexer(neighbours.to_numpy().ravel()).reshape(-1, 5)
-    assert np.allclose(
-        found, np.linalg.norm(points[places] - queries[:, None], axis=2)
-    ) and (np.diff(found) > -1e-9).all()
+    assert np.allclose(found, np.linalg.norm(points[places] - queries[:, None], axis=2))
+    assert (np.diff(found) > -1e-9).all()
     fifth = np.array([np.partition(np.linalg.norm(points - query, axis=1), 4)[4] for query in queries])
     assert np.mean(found <= fifth[:, None] + 1e-9) >= 0.9

@@ -128,12 +128,10 @@ def test_each_stage_passes_on_only_its_best(result, tables, written, spark):
 def test_every_runnable_entry_scores_every_row_out_of_fold(result, tables, written):
     assert set(result.name) == runnable(tables) and len(result) == len(runnable(tables)) * len(tables.labels)
     assigned = result[["row_id", "label", "fold"]].drop_duplicates()
-    assert assigned.row_id.is_unique and (
-        np.ptp(pd.crosstab(assigned.label, assigned.fold).to_numpy(), axis=1) <= 1
-    ).all()
-    assert max(
-        brute_force.auc(own.label, own.score) for _, own in result.groupby("name")
-    ) >= tables.logistic_cv_auc - 0.02
+    fold_sizes = pd.crosstab(assigned.label, assigned.fold).to_numpy()
+    assert assigned.row_id.is_unique and (np.ptp(fold_sizes, axis=1) <= 1).all()
+    best = max(brute_force.auc(own.label, own.score) for _, own in result.groupby("name"))
+    assert best >= tables.logistic_cv_auc - 0.02
     reported = pd.read_parquet(written / "fold_scores").set_index(["name", "fold"]).auc
     assert dict(reported) == approx(
         {key: brute_force.auc(own.label, own.score) for key, own in result.groupby(["name", "fold"])}

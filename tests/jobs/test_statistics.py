@@ -110,9 +110,8 @@ def test_histograms_and_densities(result, tables):
             assert list(curve.n_scores) == list(np.bincount(bins, minlength=20))
             assert np.allclose(curve.x, np.linspace(scores.min(), scores.max(), 21)[:-1])
         else:
-            grid, width = np.linspace(
-                scores.min() - 0.05, scores.max() + 0.05, 500
-            ), scores.std(ddof=1) / len(scores) ** 0.2
+            grid = np.linspace(scores.min() - 0.05, scores.max() + 0.05, 500)
+            width = scores.std(ddof=1) / len(scores) ** 0.2
             density = (
                 np.exp(-(((grid[:, None] - scores) / width) ** 2) / 2)
                 .mean(axis=1) / (width * math.sqrt(math.tau))

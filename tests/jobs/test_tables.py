@@ -30,7 +30,8 @@ def test_engineered_features_predict_as_well_as_the_raw_ones(result, tables, wri
 
     report = read_json(written / "report.json")
     assert report["roles"]["legacy_code"] == "drop_constant" and "profit" not in report["roles"]
-    assert {"opened_on_month_sin", "employer_frequency", "cluster_0_distance"} <= set(report["features"])
+    assert {"applied_at_month_sin", "employer_frequency", "cluster_0_distance"} <= set(report["features"])
+    assert report["roles"]["opened_on"] == "date" and "opened_on_year" not in report["features"]
     recipe = load_model(spark, str(written / "recipe"))
     again = recipe.transform(inputs.new_loans(spark, str(tables.folder))).toPandas().set_index("row_id").sort_index()
     assert matrix(again, new.columns) == approx(new.to_numpy())

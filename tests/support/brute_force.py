@@ -83,9 +83,8 @@ def logistic_cv_auc(features, labels, fill=np.nanmedian) -> float:
 def gaussian_log_odds(train, labels, other) -> np.ndarray:
     def log_joint(members):
         variance = members.var(axis=0) + 1e-9
-        return np.log(len(members)) - (
-            np.log(variance) + (other - members.mean(axis=0)) ** 2 / variance
-        ).sum(axis=1) / 2
+        squared = (other - members.mean(axis=0)) ** 2 / variance
+        return np.log(len(members)) - (np.log(variance) + squared).sum(axis=1) / 2
 
     return log_joint(train[labels == 1]) - log_joint(train[labels == 0])
 

@@ -62,13 +62,9 @@ def test_only_ordinary_numbers_are_finite_and_clipping_keeps_null(apply):
     assert apply(lambda name: numeric.clip(name, -1, 1), [1.5, -9.0, 0.5, None], "double") == [1, -1, 0.5, None]
 
 
-def test_power_transform_is_continuous_at_its_special_powers(apply):
-    assert apply(
-        lambda name: numeric.yeo_johnson(name, F.lit(0.0)), [3.0, -3.0], "double"
-    ) == approx([math.log(4), -7.5])
-    assert apply(
-        lambda name: numeric.yeo_johnson(name, F.lit(2.0)), [3.0, -3.0], "double"
-    ) == approx([7.5, -math.log(4)])
+@pytest.mark.parametrize(("power", "expected"), [(0.0, [math.log(4), -7.5]), (2.0, [7.5, -math.log(4)])])
+def test_power_transform_is_continuous_at_its_special_powers(apply, power, expected):
+    assert apply(lambda name: numeric.yeo_johnson(name, F.lit(power)), [3.0, -3.0], "double") == approx(expected)
 
 
 def test_calendar_cycles_follow_leap_years(apply):

@@ -95,12 +95,8 @@ def test_adaboost_matches_explicit_reweighting(table):
     sides = [FEATURES[:, feature] > cut for feature in range(3) for cut in [*cuts[:, feature], np.inf]]
     weights, support, total_say = np.ones(300), np.zeros(300), 0.0
     for _ in range(8):
-        stumps = [
-            np.array(
-                [weights[side == value] @ (2 * LABELS[side == value] - 1) > 0 for value in (0, 1)]
-            )[side.astype(int)]
-            for side in sides
-        ]
+        signed = weights * (2 * LABELS - 1)
+        stumps = [np.where(side, signed[side].sum() > 0, signed[~side].sum() > 0) for side in sides]
         votes = min(stumps, key=lambda stump: round(weights @ (stump != LABELS) / weights.sum(), 12))
         odds = weights @ (votes == LABELS) / (weights @ (votes != LABELS))
         weights, support = weights * np.where(votes != LABELS, odds, 1), support + np.log(odds) * votes
@@ -108,6 +104,13 @@ def test_adaboost_matches_explicit_reweighting(table):
     assert scores_of(table, Config("stumps", "adaboost", {"n_estimators": 8})) == approx(support / total_say)
 
 
+def test_kernels_find_a_boundary_that_no_line_does(table):
+    ring = table.withColumn("label", (F.hypot("a", "b") > 1.2).cast("int"))
+    kernels = [Config(kernel, "svm", {"kernel": kernel, "degree": 2}) for kernel in ("rbf", "poly")]
+    scored = fit_models(ring, LAYOUT, kernels, "mean").scores(ring).join(ring, "row_id").toPandas()
+    assert [brute_force.auc(own.label, own.score) > 0.95 for _, own in scored.groupby("name")] == [True, True]
+
+
 def test_shapley_values_explain_a_tree_against_several_background_rows(table):
     fitted = fit_models(table, LAYOUT, [Config("stump", "tree", {"max_depth": 1})], "mean")
     explained = shapley_contributions(fitted.models["stump"], fitted.prepare(table), [[-3, 0, 0], [3, 1, 1]])

@@ -8,7 +8,7 @@ from foldwise.operators.learning.configs import Config
 from foldwise.operators.search.predictor import SingleModel
 from foldwise.operators.tables.labels import LabelMapping
 from foldwise.runtime import small_table
-from foldwise.streaming.feeds import backfill, read_feed
+from foldwise.streaming.feeds import backfill, for_each_batch, read_feed, start
 from foldwise.streaming.result_records import VERSION_SCHEMA, ResultRecords
 from foldwise.streaming.scoring import StreamScorer
 from foldwise.streaming.study_leaderboard import TRIAL_SCHEMA, StudyLeaderboard
@@ -75,10 +75,7 @@ def test_a_backfill_comes_in_several_batches_and_is_copied_once(spark, tmp_path)
     sizes = []
     for _ in range(2):
         stream = backfill(spark.range(10, numPartitions=1), str(tmp_path / "feed"), "id long")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.option(
-        "checkpointLocation", str(tmp_path / "progress")
-    ).trigger(availableNow=True).start().awaitTermination()
+    start(for_each_batch(stream, lambda batch, _: sizes.append(batch.count())), str(tmp_path), False).awaitTermination()
     assert sorted(sizes) == [2, 4, 4]
 
 
@@ -90,6 +87,5 @@ def test_upserts_ignore_replays_and_fold_into_snapshots(spark, tmp_path):
     for batch_id, batch in batches:
         table.replace(small_table(spark, batch, schema), batch_id)
     assert rows(table.read()) == [("a", 3), ("b", 4), ("c", 1)]
-    assert {
-        path.split("/")[-2][:19] for path in table.read().inputFiles()
-    } == {"0000000002-snapshot", "0000000003-changes-"}
+    folders_read = {path.split("/")[-2].rpartition("-")[0] for path in table.read().inputFiles()}
+    assert folders_read == {"0000000002-snapshot", "0000000003-changes"}
