@@ -86,7 +86,8 @@ def _beat_all_copies(rows: DataFrame, positions: Sequence[int], n_trees: int, se
         real = features[:, positions]
         return np.hstack([real, np.random.default_rng(seed).permuted(real, axis=0)])
 
-    training = rows.withColumn("features", array_to_vector(map_matrix(with_copies, "features", "array<double>")))
+    doubled = array_to_vector(map_matrix(with_copies, "features", "array<double>"))
+    training = materialize(rows.select("label", doubled.alias("features")))
     forest = RandomForestRegressor(numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=seed)
     real, copies = np.split(forest.fit(training).featureImportances.toArray(), 2)
     return real > copies.max()

@@ -14,6 +14,9 @@ from foldwise.operators.relational.ordering import random_order
 from foldwise.operators.tables.sampling import DEFAULT_SEED
 from foldwise.runtime import materialize, task_count
 
+# Beyond this, a mean depends on the order in which its terms were summed.
+_STABLE_DECIMALS = 14
+
 
 def shuffle_losses(
     model: Model, rows: DataFrame, width: int, metric: Column, repeats: int = 5, seed: int = DEFAULT_SEED
@@ -42,8 +45,8 @@ def shuffle_losses(
         *named(
             n_rows=F.lit(n_rows).cast("bigint"),
             base=F.lit(base),
-            importance=F.avg("loss"),
-            importance_std=population_deviation("loss"),
+            importance=F.round(F.avg("loss"), _STABLE_DECIMALS),
+            importance_std=F.round(population_deviation("loss"), _STABLE_DECIMALS),
         )
     )
 
@@ -78,7 +81,7 @@ def shapley_contributions(
     )
     *contributions, base_value, score = (F.expr(f"sum(score * weights[{index}])") for index in range(width + 2))
     # Rounding clears the residue that cancelling terms leave where a feature changes nothing.
-    cleaned = F.array(*(F.rint(each * 1e14) / 1e14 + 0.0 for each in contributions))
+    cleaned = F.array(*(F.rint(each * 10.0**_STABLE_DECIMALS) / 10.0**_STABLE_DECIMALS + 0.0 for each in contributions))
     return evaluated.groupBy(F.col("explained").alias("row_id")).agg(
         *named(score=score, base_value=base_value, contributions=cleaned)
     )
