@@ -39,7 +39,10 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, so that later reads are cheap and survive lost executors."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the stored columns identities of their own. Without that, Spark 4.1 can fail to plan
+    # a union of checkpoints that stem from the same table.
+    names = df.columns
+    return df.toDF(*(f"_stored_{index}" for index in range(len(names)))).checkpoint().toDF(*names)
 
 
 def task_count(spark: SparkSession) -> int:

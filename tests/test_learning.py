@@ -15,7 +15,7 @@ from foldwise.operators.learning.examples import Examples, FeatureLayout, fit_la
 from foldwise.operators.learning.fitting import fit_models
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.validation import Validator, fits_of
-from foldwise.operators.tables.sampling import fold_of_key
+from foldwise.operators.tables.sampling import fold_of_key, fold_of_position
 from foldwise.runtime import together
 from tests.support import brute_force
 from tests.support.frames import rows
@@ -59,6 +59,13 @@ def test_held_out_rows_and_storage_order_do_not_affect_a_folds_models(spark, tab
     assert len(before) == len(configs) and before == after
 
 
+def test_predictions_of_a_table_without_nullable_columns_can_be_stacked(spark):
+    table = spark.range(60).selectExpr("id AS row_id", "int(id > 30) AS label", "id AS x")
+    validator = Validator(FoldedExamples(Examples.of_table(table, FeatureLayout(["x"]), seed=1), fold_of_position(3)))
+    predictions = validator.cross_validate([Config("bayes", "naive_bayes"), Config("tree", "tree")])
+    assert len(predictions.groupBy("row_id", "label").avg("score").collect()) == 60
+
+
 def test_a_failing_fit_stops_no_other(table):
     fold = F.when(F.col("label") == 1, 0).otherwise(fold_of_key("row_id", 2))
     validator = Validator(FoldedExamples(Examples.of_table(table, LAYOUT), fold))
