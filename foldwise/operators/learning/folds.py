@@ -1,5 +1,6 @@
 """Examples divided into folds: the training and held-out rows of every split, prepared without leakage."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -119,9 +120,9 @@ class FoldedExamples:
         inputs = self.rows.select("task", "fold", "label", "features")
         partials = inputs.mapInArrow(partial(_sum_statistics, work), _PARTIAL_SUMS)
         if self.examples.n_partitions > _MAX_COLLECTED_PARTIALS:
-            shard = F.spark_partition_id() % _MAX_COLLECTED_PARTIALS
-            shuffled = partials.withColumn("shard", shard).repartition("request", "shard")
-            partials = shuffled.mapInArrow(lambda batches: _as_batches(_add_up(batches)), _PARTIAL_SUMS)
+            # Two levels keep any one task from adding up the partial sums of all partitions.
+            shard = F.spark_partition_id() % math.isqrt(self.examples.n_partitions)
+            partials = _merged(_merged(partials.withColumn("shard", shard), "request", "shard"), "request")
         sums = _add_up(partials.toArrow().to_batches())
         return {key: sums[number] for number, key in enumerate(requests)}
 
@@ -138,6 +139,10 @@ def _sum_statistics(work: SharedPass, batches: Iterable[pa.RecordBatch]) -> Iter
     return _as_batches(sums)
 
 
+def _merged(partials: DataFrame, *keys: str) -> DataFrame:
+    return partials.repartition(*keys).mapInArrow(lambda batches: _as_batches(_add_up(batches)), _PARTIAL_SUMS)
+
+
 def _add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     sums = defaultdict(float)
     for batch in batches:

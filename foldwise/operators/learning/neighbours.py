@@ -97,7 +97,7 @@ class NeighbourIndex:
 
         def grouped(side: DataFrame, shard: Column):
             shared_out = shards.attach(side, ["space", "cell"], "inner").withColumn("shard", shard)
-            return shared_out.repartition(n_tasks, *_SHARD).groupBy(_SHARD)
+            return shared_out.drop("shards").repartition(n_tasks, *_SHARD).groupBy(_SHARD)
 
         queries = grouped(visits, F.pmod(F.xxhash64("row_id"), "shards"))
         points = grouped(self.points, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))

@@ -36,11 +36,12 @@ classes AS (
            (count(*) FILTER (z > 0) + 1) / (count(*) + 2) AS p_on
     FROM known GROUP BY column_name, label
 ),
-evidence AS (
+terms AS (
     SELECT row_id, sum(-side * (ln(variance) + (z - mean) ^ 2 / variance) / 2) AS gaussian,
            sum(side * ln(if(z > 0, p_on, 1 - p_on))) AS bernoulli
-    FROM asked JOIN classes USING (column_name) GROUP BY row_id
+    FROM asked JOIN classes USING (column_name) GROUP BY row_id, column_name
 ),
+evidence AS (SELECT row_id, sum(gaussian) AS gaussian, sum(bernoulli) AS bernoulli FROM terms GROUP BY row_id),
 odds AS (
     SELECT row_id, kind, weight + (SELECT ln(sum(label) / sum(1 - label)) FROM labelled) AS log_odds
     FROM (UNPIVOT evidence ON gaussian, bernoulli INTO NAME kind VALUE weight)

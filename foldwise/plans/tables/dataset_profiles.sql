@@ -22,6 +22,7 @@ classes AS (
            max(share) / min(share) AS imbalance_ratio, -sum(share * ln(share)) AS class_entropy
     FROM shares GROUP BY dataset
 )
-SELECT sizes.*, shapes.* EXCLUDE (dataset), log10(nullif(n_features, 0) / n_samples) AS log_ratio,
+SELECT sizes.*, missing_mean, missing_max, coalesce(n_skew_pos, 0) AS n_skew_pos,
+       coalesce(n_skew_neg, 0) AS n_skew_neg, log10(nullif(n_features, 0) / n_samples) AS log_ratio,
        coalesce(n_classes, 0) AS n_classes, minority_share, imbalance_ratio, class_entropy
 FROM sizes LEFT JOIN shapes USING (dataset) LEFT JOIN classes USING (dataset)

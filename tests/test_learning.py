@@ -17,6 +17,7 @@ from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.validation import Validator, fits_of
 from foldwise.operators.tables.sampling import fold_of_key, fold_of_position
 from foldwise.runtime import together
+from foldwise.sources.model_store import load_model, save_model
 from tests.support import brute_force
 from tests.support.frames import rows
 
@@ -111,6 +112,16 @@ def test_adaboost_matches_explicit_reweighting(table):
     assert scores_of(table, Config("stumps", "adaboost", {"n_estimators": 8})) == approx(support / total_say)
 
 
+def test_every_classifier_scores_the_same_after_being_saved_and_loaded(spark, table, tmp_path):
+    names = [name for name in families.FAMILIES if name not in families.REGRESSION_FAMILIES]
+    fitted = fit_models(table, LAYOUT, [Config(name, name, {"n_estimators": 3, "max_iter": 8}) for name in names])
+    save_model(spark, fitted, str(tmp_path))
+    before, after = (rows(each.scores(table)) for each in (fitted, load_model(spark, str(tmp_path))))
+    assert before == after
+    for name in names:
+        assert brute_force.auc(LABELS, [score for _, model, score in after if model == name]) > 0.75, name
+
+
 def test_kernels_find_a_boundary_that_no_line_does(table):
     ring = table.withColumn("label", (F.hypot("a", "b") > 1.2).cast("int"))
     kernels = [Config(kernel, "svm", {"kernel": kernel, "degree": 2}) for kernel in ("rbf", "poly")]
