@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import doubles, mapped, named
 from foldwise.functions.missing import finite
 from foldwise.functions.numeric import edges_reached, population_deviation, yeo_johnson, yeo_johnson_inverse
+from foldwise.operators.relational.joins import lookup
 from foldwise.operators.relational.quantiles import QUARTILES, equal_levels
 from foldwise.operators.relational.reshape import melt
 from foldwise.operators.tables.statistics import column_quantiles, summarize_numbers
@@ -56,6 +57,14 @@ def fit_robust_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     return Scaler({name: (median, _span(q1, q3)) for name, (q1, median, q3) in quartiles})
 
 
+def rescale_within_groups(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Map a column onto [0, 1] within each group, which makes scores on different datasets comparable."""
+    value, keyed = finite(name), df.withColumn("_group", F.struct(*by))
+    ranges = keyed.groupBy("_group").agg(*named(_low=F.min(value), _span=F.max(value) - F.min(value)))
+    scaled = (value - F.col("_low")) / F.when(F.col("_span") > 0, F.col("_span")).otherwise(1.0)
+    return lookup(keyed, ranges, ["_group"]).withColumn(name, scaled).drop("_group", "_low", "_span")
+
+
 @dataclass(frozen=True)
 class PowerScaler:
     """A Yeo-Johnson transform per column, followed by standardization."""

@@ -49,6 +49,11 @@ def test_scalers_count_a_zero_spread_as_one(train, new, fit, expected):
     assert scaled == [(approx(expected), approx(1.0), None), (None, None, None)]
 
 
+def test_rescaling_within_groups(train):
+    rescaled = scaling.rescale_within_groups(train, "x.1", ["kind"])
+    assert [value for _, value, *_ in rows(rescaled)] == [0, 0, 1, 0, None]
+
+
 def test_power_is_one_without_two_distinct_values(train, new):
     scaler = scaling.fit_power_scaler(train, NUMBERS)
     assert scaler.powers["flat"] == scaler.powers["empty"] == 1 and scaler.powers["x.1"] < 0
