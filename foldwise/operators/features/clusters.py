@@ -54,8 +54,16 @@ def fit_clusters(df: DataFrame, columns: Sequence[str], k: int | None = None, se
     data = FoldedExamples(Examples.of_table(df, layout, label=F.lit(0)), fill="median")
     k = k or automatic_cluster_count(data.training_sets[WHOLE_TABLE].n_rows)
     points = data.training_rows(WHOLE_TABLE).select("features")
-    centres = sorted(point for (point,) in points.distinct().limit(k + 1).collect())
-    if len(centres) > k:
+    centres = _distinct_if_few(points, k)
+    if centres is None:
         vectors = points.select(array_to_vector("features").alias("features"))
         centres = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed).fit(vectors).clusterCenters()
     return Clusters(layout, data.preparation(WHOLE_TABLE), np.array(centres))
+
+
+def _distinct_if_few(points: DataFrame, k: int) -> list[list[float]] | None:
+    """The distinct points if there are at most `k`. A sketch rules that out without a shuffle for most tables."""
+    if points.agg(F.approx_count_distinct(F.xxhash64("features"))).collect()[0][0] > 4 * k:
+        return None
+    found = sorted(point for (point,) in points.distinct().limit(k + 1).collect())
+    return found if len(found) <= k else None

@@ -36,7 +36,7 @@ class Output:
         """Write a table and return it as stored, so that using it further computes nothing twice."""
         earlier = (int(path.rpartition("/v")[2]) for path in matching_paths(self.spark, self.path(f"{name}/v[0-9]*")))
         version = f"v{max(earlier, default=0) + 1:04d}"
-        write_table(df, self.path(f"{name}/{version}"), file_format, partition_by)
+        write_table(df.coalesce(1) if df.isLocal() else df, self.path(f"{name}/{version}"), file_format, partition_by)
         write_text(self.spark, self.path(f"{name}/{CURRENT}"), version)
         return read_table(self.spark, self.path(f"{name}/{version}"), file_format, df.schema)
 

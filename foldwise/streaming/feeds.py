@@ -1,8 +1,10 @@
 """Streams read from a folder into which Parquet files keep arriving."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,6 +32,20 @@ def backfill(table: DataFrame, folder: str, schema: StructType | str, n_batches:
     return read_feed(spark, folder, schema, math.ceil(n_files / n_batches))
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """A stream without the later copies of each integer key.
+
+    There is no watermark, because a copy may come at any time; the state holds one entry per key. Spark
+    shuffles all rows to that state, so copies are first thinned out where they are read.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, folder: str, follow: bool) -> StreamingQuery:
     """Start a stream that keeps its progress in `folder`. Unless it should `follow`, it ends when caught up."""
     writer = writer.option("checkpointLocation", f"{folder}/progress")

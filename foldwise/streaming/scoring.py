@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.operators.search.predictor import Predictor
 from foldwise.sources.model_store import has_model
-from foldwise.streaming.feeds import start
+from foldwise.streaming.feeds import first_arrivals, start
 
 
 class StreamScorer:
@@ -23,12 +23,8 @@ class StreamScorer:
         self.predictor = Predictor.load(spark, f"{folder}/model")
 
     def consume(self, rows: DataFrame, keep: Sequence[str] = (), follow: bool = False) -> StreamingQuery:
-        """Start scoring a stream.
-
-        A `row_id` is scored once however late its copy comes, at the price of one id per row in the state.
-        The file sink's own log keeps a batch from being added twice.
-        """
-        predictions = self.predictor.predict(rows.dropDuplicates(["row_id"]), keep)
+        """Start scoring a stream. The file sink's own log keeps a replayed batch from being added twice."""
+        predictions = self.predictor.predict(first_arrivals(rows, "row_id"), keep)
         writer = predictions.writeStream.format("parquet").option("path", f"{self._folder}/predictions")
         return start(writer, self._folder, follow)
 

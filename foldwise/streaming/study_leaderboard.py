@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foldwise.functions.columns import named
 from foldwise.operators.experiments.trials import RUN_ORDER, STUDY, is_scored
 from foldwise.runtime import materialize
-from foldwise.streaming.feeds import for_each_batch, start
+from foldwise.streaming.feeds import first_arrivals, for_each_batch, start
 from foldwise.streaming.upserts import UpsertTable
 
 _STUDY_SCHEMA = "dataset string, model string, method string, fraction int"
@@ -19,13 +19,10 @@ STANDING_SCHEMA = (
 
 
 def study_standings(trials: DataFrame) -> DataFrame:
-    """One row per study of a table or stream of trials. A repeated `trial_id` counts once.
-
-    There is no watermark, because a trial counts however late it is; the state holds one id per trial.
-    """
+    """One row per study of a table or stream of trials. A repeated `trial_id` counts once."""
     best = F.min(F.when(is_scored(), F.struct((-F.col("score")).alias("loss"), *RUN_ORDER)))
     return (
-        trials.dropDuplicates(["trial_id"])
+        first_arrivals(trials, "trial_id")
         .groupBy(*STUDY)
         .agg(
             *named(
