@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import named
@@ -106,5 +106,5 @@ def good_ranges(trials: DataFrame, by: Sequence[str], top_percent: int = 20, at_
     )
 
 
-def _extremes(low: str, high: str) -> list:
+def _extremes(low: str, high: str) -> list[Column]:
     return named(low=F.min(low), high=F.max(high))

@@ -1,7 +1,7 @@
 """Naive Bayes and discriminant analysis. One pass of per-class sums fits them for every split."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +11,8 @@ from foldwise.operators.learning.configs import Fit
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.models import ArrayModel
 
+Summary = Callable[[np.ndarray], np.ndarray]
+
 VARIANCE_FLOOR = 1e-9
 COVARIANCE_RIDGE = 1e-6
 
@@ -96,14 +98,14 @@ def train_discriminant(data: FoldedExamples, fits: Sequence[Fit], pooled: bool =
     return models
 
 
-def _class_sums(data: FoldedExamples, fits: Sequence[Fit], summarize) -> list[tuple[np.ndarray, np.ndarray]]:
+def _class_sums(data: FoldedExamples, fits: Sequence[Fit], summarize: Summary) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per fit: the rows of each class, and one row per class of what `summarize` sums over them."""
     totals = data.totals({fit.split: (fit.split, partial(_per_class, summarize)) for fit in fits})
     tables = (totals[fit.split].reshape(2, -1) for fit in fits)
     return [(table[:, 0], table[:, 1:]) for table in tables]
 
 
-def _per_class(summarize, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _per_class(summarize: Summary, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     members = (features[labels == label] for label in (0, 1))
     return np.array([np.append(float(len(rows)), summarize(rows)) for rows in members])
 

@@ -6,7 +6,7 @@ that bound. Work grows about linearly with both tables as long as there are few
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -159,7 +159,7 @@ def _other_cells_in_reach(p: float, slack: float, boxes: Boxes, block: pa.Record
     return boxes.others_in_reach(to_matrix(block["features"]), block["radius"].to_numpy(), p, slack)
 
 
-def _assign_cells(rows: DataFrame, cells: dict[int, Boxes], choose=_home_cells) -> DataFrame:
+def _assign_cells(rows: DataFrame, cells: dict[int, Boxes], choose: Callable = _home_cells) -> DataFrame:
     """Each row once for every `cell` that `choose` gives it."""
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,7 +83,7 @@ def random_draw(key: str, seed: Column | int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), column(key))
 
 
-def random_unit(key: str, seed: int) -> Column:
+def random_unit(key: str, seed: Column | int) -> Column:
     """The `random_draw` as a number between 0 and 1."""
     return random_draw(key, seed) / 2.0**64 + 0.5
 

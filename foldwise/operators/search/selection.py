@@ -109,7 +109,14 @@ class ScreeningSelector(PortfolioSelector):
             lambda: self._validator(examples, 1, self.holdout_percent),
             lambda: self._validator(examples, n_folds),
         )
-        screened = mean_scores(screen.fold_scores(fits_of(screen.data.final_splits(), self.portfolio.runnable)))
+        # A portfolio that the screen cannot shorten need not wait for it.
+        configs = self.portfolio.runnable
+        certain = configs if len(configs) <= self.n_validated else []
+        screened, _ = together(
+            examples.spark,
+            lambda: mean_scores(screen.fold_scores(fits_of(screen.data.final_splits(), configs))),
+            lambda: validator.run(fits_of(validator.data.validation_splits(), certain)),
+        )
         shortlist = best_first(screened)[: self.n_validated]
         validated = mean_scores(validator.fold_scores(fits_of(validator.data.validation_splits(), shortlist)))
         varied = first_of_each_group(best_first(validated), lambda each: each.family, lambda _: self.max_per_family)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.functions import metrics
 from foldwise.functions.columns import named
 from foldwise.functions.numeric import sigmoid
+from foldwise.operators.learning.bagging import fit_bagged
 from foldwise.operators.learning.configs import Config
 from foldwise.operators.learning.examples import Examples, FeatureLayout
 from foldwise.operators.learning.fitting import FittedModels, fit_models
@@ -55,6 +56,13 @@ def fit_tree_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(fitted.scores(rows, "model", "probability"))
 
 
+def fit_bagging(spark: SparkSession, data_dir: str, n_bags: int = 10) -> DataFrame:
+    """Logistic regression on mean-filled features, averaged over bootstrap samples."""
+    bagged = fit_bagged(inputs.labelled_loans(spark, data_dir), NUMERIC_LAYOUT, Config("logistic", "logistic"), n_bags)
+    scored = bagged.transform(inputs.new_loans(spark, data_dir, NUMERIC_FEATURES))
+    return _with_prediction(scored.withColumnRenamed("score", "probability"))
+
+
 def fit_boosting(spark: SparkSession, data_dir: str, max_rounds: int = 30) -> DataFrame:
     """Gradient-boosted trees that stop once the loss on a random fifth of the rows no longer falls."""
     params = {"n_estimators": max_rounds, "min_samples_leaf": 20, "validation_percent": 20}
@@ -178,5 +186,7 @@ def _fit(
     return fitted, inputs.new_loans(spark, data_dir, layout.numeric)
 
 
-def _with_prediction(scored: DataFrame, score: str = "probability", threshold: float = 0.5) -> DataFrame:
+def _with_prediction(
+    scored: DataFrame, score: str = "probability", threshold: float = metrics.DEFAULT_THRESHOLD
+) -> DataFrame:
     return scored.withColumn("prediction", DEFAULTED.predicted(score, threshold))

@@ -47,6 +47,11 @@ def test_trees_and_their_ensembles(result, tables):
     assert_predicts_from(result)
 
 
+@job(learners.fit_bagging)
+def test_bagged_regression_stays_close_to_the_single_one(result, tables):
+    assert abs(tables.auc_shortfall(result)) <= 0.01
+
+
 @job(learners.fit_boosting)
 def test_boosting(result, tables):
     ((n_rounds, max_rounds),) = set(zip(result.n_rounds, result.max_rounds))

@@ -168,6 +168,18 @@ def test_nested_samples_have_exact_class_sizes(result, tables):
             assert (own.smallest_percent <= percent).sum() == len(own) * percent // 100
 
 
+@job(profiling.refine_roles)
+def test_treatments_rest_on_the_true_gini_scores(result, tables):
+    result = result.set_index("column_name")
+    assert sorted(result.index) == sorted(inputs.FEATURES)
+    for name, values in zip(NUMERIC, matrix(tables.labelled).T):
+        known = ~np.isnan(values)
+        gini = abs(2 * brute_force.auc(tables.labels[known], values[known]) - 1)
+        assert (result.raw_gini[name], result.n_distinct[name]) == approx((gini, len(set(values[known]))), abs=1e-9)
+    assert result.treatment["debt_ratio"] == "numeric"
+    assert set(result.treatment[list(inputs.CATEGORY_FEATURES)]) <= {"integer", "frequency"}
+
+
 @job(cleaning.drop_useless_columns)
 def test_useless_columns_go_and_all_rows_stay(result, tables):
     assert len(result) == len(tables.loans)

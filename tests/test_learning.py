@@ -10,6 +10,7 @@ from foldwise.operators.features.clusters import fit_clusters
 from foldwise.operators.features.elimination import eliminate_backward, fit_hybrid_selection
 from foldwise.operators.features.explanation import shapley_contributions
 from foldwise.operators.learning import examples, families
+from foldwise.operators.learning.bagging import bootstrap_samples
 from foldwise.operators.learning.configs import Config
 from foldwise.operators.learning.examples import Examples, FeatureLayout, fit_layout
 from foldwise.operators.learning.fitting import fit_models
@@ -122,6 +123,13 @@ def test_every_classifier_scores_the_same_after_being_saved_and_loaded(spark, ta
         assert brute_force.auc(LABELS, [score for _, model, score in after if model == name]) > 0.75, name
 
 
+def test_bootstrap_samples_are_full_size_and_miss_a_third_of_the_rows(spark):
+    bags = bootstrap_samples(spark.range(20_000).toDF("row_id"), n_bags=2)
+    sizes = rows(bags.groupBy("bag").agg(F.count("*"), F.count_distinct("row_id")))
+    assert [size[1:] for size in sizes] == [approx((20_000, 20_000 * (1 - 1 / np.e)), rel=0.02)] * 2
+    assert sizes[0][1:] != sizes[1][1:]
+
+
 def test_kernels_find_a_boundary_that_no_line_does(table):
     ring = table.withColumn("label", (F.hypot("a", "b") > 1.2).cast("int"))
     kernels = [Config(kernel, "svm", {"kernel": kernel, "degree": 2}) for kernel in ("rbf", "poly")]
