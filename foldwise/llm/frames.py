@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from foldwise.functions.columns import column
 from foldwise.runtime import shared_folder
 
+Data = TypeVar("Data")
+Tool = TypeVar("Tool")
+
 BATCH_BYTES = 8 * 2**20
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -19,8 +23,8 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str) -> Column:
-    """The column as text, with null read as empty."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """The column as text, with null read as empty and ill-formed bytes as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -40,6 +44,21 @@ def computed(function: Callable[[pa.Array], pa.Array], result_type: str, source:
     return F.arrow_udf(compute, result_type).asNondeterministic()(source)
 
 
+def per_worker(data: Data, build: Callable[[Data], Tool]) -> Callable[[], Tool]:
+    """Broadcast plain `data` of bounded size. The result gives tasks the tool built from it, once per process.
+
+    What the tool remembers thus outlasts a task; it must only ever save work.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({"data": data})
+
+    def tool() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(shared.value["data"])
+        return shared.value["tool"]
+
+    return tool
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names."""
     holder = f"_{uuid.uuid4().hex}"
