@@ -3,12 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.bpe import BytePairCodec
 from foldwise.llm.frames import WHITE_SPACE, text_of
+from foldwise.llm.html_extraction import MainTextExtractor
 from foldwise.llm.jaccard_join import near_duplicate_classes
+from foldwise.llm.labelled_pages import labelled_pages
+from foldwise.llm.language import LanguageLearner
+from foldwise.llm.licenses import scan_licenses
+from foldwise.llm.packing import pack_pieces, token_pieces
+from foldwise.llm.quality import COUNTS, QualityRules
 from foldwise.llm.suffix_dedup import remove_repeated_bytes
 from foldwise.llm.window_dedup import remove_repeated_windows
+from foldwise.llm.word_cache import tokenizer_file
+from foldwise.runtime import widened
 from foldwise.sources.tables import load_table
 
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without what surrounds it."""
+    pages = widened(load_table(spark, data_dir, "pages"), "page_id")
+    extracted = MainTextExtractor.train(labelled_pages(spark)).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document into tokens and decode them again, and digest both results."""
+    codec = BytePairCodec.of_file(tokenizer_file(RANKS_FILE, tokenizer_dir))
+    return codec.decode(codec.encode(_spread_documents(spark, data_dir))).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that every document states, with the place and wording of each statement."""
+    names = F.sort_array(F.array_distinct("findings.license")).alias("licenses")
+    return scan_licenses(_spread_documents(spark, data_dir)).select("doc_id", names, "findings")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and reject the poor ones at a risk to good ones that is bounded for each language."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    verdicts = QualityRules().judge(docs, load_table(spark, data_dir, "labels"))
+    return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "severity", "cutoff", "worst_rule")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and give each piece's place and checksum."""
+    pieces = token_pieces(_spread_documents(spark, data_dir), tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest id that it reaches through near duplicates."""
@@ -22,6 +71,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict them for all."""
+    docs = _spread_documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = LanguageLearner().fit(docs.where(~F.col("held_out")))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 400 bytes that occurs twice in the corpus, and digest the bytes left."""
     shortened = remove_repeated_bytes(load_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -32,3 +88,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return widened(load_table(spark, data_dir, "documents"), "doc_id")
