@@ -21,10 +21,13 @@ from foldwise.llm.frames import computed, per_worker, text_of
 from foldwise.llm.license_templates import CUES, NEGATIONS, TEMPLATES
 
 N_LEADERS = 6
-# A short template that saves this much is a leader too, however many long ones rank above it.
+# A template that saves this much is a leader too, since the relatives of another statement may rank above it.
 MIN_BYTES_SAVED_PER_WORD = 1
+MIN_RUN_WORDS = 4
 MAX_CHANGED_SHARE = 0.15
 
+# Zstandard looks for no match in the last bytes of a dictionary or of its input.
+_PADDING = "~" * 16
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _FINDING = {
     "license": pa.string(),
@@ -114,13 +117,15 @@ class LicenseScanner:
         ]
 
     def ranking(self, block: Phrase) -> list[tuple[int, str, Phrase]]:
-        """The bytes that each template saves on a block, with its name and words, most first."""
-        # Words that no template has can save nothing, and would only add the noise of their own coding.
-        runs = groupby(block, self._vocabulary.__contains__)
-        data = " ".join(" ".join(words) if known else "~" for known, words in runs).encode()
+        """The bytes that each template saves on a block, with its name and words, by falling saving per word."""
+        # Foreign words and stray small ones quote nothing, and the noise of coding them would drown short templates.
+        runs = (" ".join(words) for known, words in groupby(block, self._vocabulary.__contains__) if known)
+        quotable = (run for run in runs if run.count(" ") >= MIN_RUN_WORDS - 1 or self.cue.search(run))
+        data = f" {' ~ '.join(quotable)} {_PADDING}".encode()
         unaided = len(self._unaided.compress(data))
         savings = (unaided - len(compressor.compress(data)) for compressor in self._compressors)
-        return sorted(((saved, *template) for saved, template in zip(savings, self._templates)), key=lambda t: -t[0])
+        scored = ((saved, *template) for saved, template in zip(savings, self._templates))
+        return sorted(scored, key=lambda entry: -entry[0] / len(entry[2]))
 
     def _blocks(self, words: Phrase) -> Iterator[tuple[int, int]]:
         """Ranges of bounded length, such that any statement around any cue lies wholly in one of them."""
@@ -149,8 +154,7 @@ class LicenseScanner:
 
 
 def _compressor(words: Phrase) -> zstandard.ZstdCompressor:
-    # The padding gives even an empty dictionary the least size that is accepted.
-    content = f"{' ' * 8}{' '.join(words)} ".encode()
+    content = f" {' '.join(words)} {_PADDING}".encode()
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False, write_dict_id=False)
 

@@ -28,6 +28,13 @@ def test_every_template_is_told_from_its_relatives_amid_other_text(scanner):
         assert names(scanner, f"{before}\n{commented}\n{after}") == [name]
 
 
+def test_short_statements_are_found_amid_small_words_that_long_templates_share(scanner):
+    rng = random.Random(1)
+    for _ in range(100):
+        chatter = " ".join(rng.choices("the of to and that is with as xx yy zz".split(), k=150))
+        assert names(scanner, f"{chatter}.\nReleased under the MIT License.") == ["MIT"]
+
+
 def test_the_quoted_template_saves_the_most_bytes(scanner):
     saved, name, _ = scanner.ranking(tuple(MIT_GRANT.lower().replace(",", "").split()))[0]
     assert name == "MIT" and saved > 100
