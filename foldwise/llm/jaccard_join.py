@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions.columns import column
+from foldwise.functions.columns import column, named
 from foldwise.llm.components import component_roots
 from foldwise.llm.frames import Carried, store, text_of
 from foldwise.llm.slabs import Census, Slab, Slabs
@@ -160,26 +160,27 @@ class _PrefixJoin:
         prefixed = sets.withColumns({"prefix": similarity.prefix(), "n_shared": F.size("shared")})
         prefixed = prefixed.withColumn("key", F.unhex(F.md5(F.to_json(F.struct("size", "prefix")))))
         alike = prefixed.groupBy("key", "size", "n_shared")
-        groups = store(alike.agg(F.min("node").alias("group"), F.first("prefix").alias("prefix")))
+        groups = store(alike.agg(*named(group=F.min("node"), n_sets=F.count("*"), prefix=F.first("prefix"))))
         members = store(prefixed.drop("prefix", "n_shared").join(groups.select("key", "group"), "key").drop("key"))
 
-        exploded = groups.select("group", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
+        exploded = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
         reach = similarity.reach(F.col("n_shared") - F.col("position"), F.col("size"))
-        postings = exploded.select("shingle", "group", "size", reach.alias("reach"))
+        postings = exploded.select("shingle", "group", "size", "n_sets", reach.alias("reach"))
         centrality = (F.col("reach") / F.col("size")).alias("centrality")
         lists = postings.groupBy("shingle").agg(
-            F.count("*").alias("n_groups"),
+            F.sum("n_sets").alias("n_sets"),
             F.bit_xor(F.xxhash64("group")).alias("groups_hash"),
             F.min("group").alias("first_group"),
             F.max(F.struct(centrality, "group", "size", "reach")).alias("centre"),
         )
         # Of shingles that list the same groups, the earliest lets through every pair that the others do.
         earliest = (
-            lists.where("n_groups > 1")
-            .groupBy("n_groups", "groups_hash", "first_group")
+            lists.where("n_sets > 1")
+            .groupBy("n_sets", "groups_hash", "first_group")
             .agg(F.max(F.struct("centre", "shingle")).alias("chosen"))
         )
-        return cls(similarity, members, store(postings.join(store(earliest.select("chosen.*")), "shingle")))
+        chosen = store(earliest.select("chosen.*"))
+        return cls(similarity, members, store(postings.drop("n_sets").join(chosen, "shingle")))
 
     def components(self) -> DataFrame:
         """The `digest`, `label` and `component` of every set."""

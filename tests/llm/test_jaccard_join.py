@@ -33,6 +33,15 @@ def test_loses_no_link_among_many_overlapping_sets_in_salted_lists(spark, monkey
     assert classes(spark, rows, threshold=0.7, n_words=1) == expected
 
 
+def test_members_of_one_group_link_even_if_neither_resembles_its_first(spark):
+    texts = []
+    for family in "klmnopqr":
+        rare, odd_one, twins = (f"{family}1 {family}2 {family}3", "a b c d e", ["v w x y z", "v w x y a"])
+        texts += [f"{rare} {common}" for common in (odd_one, *twins)]
+    rows = list(enumerate(texts))
+    assert classes(spark, rows, n_words=1) == {key: (8, key - (key % 3 == 2)) for key, _ in rows}
+
+
 def test_one_row_of_each_class_stays_despite_repeats_null_ids_and_clashing_columns(spark):
     rng = random.Random(1)
     first, second = prose(rng, 80), prose(rng, 80)
