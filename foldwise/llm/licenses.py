@@ -28,6 +28,7 @@ MAX_CHANGED_SHARE = 0.15
 
 # Zstandard looks for no match in the last bytes of a dictionary or of its input.
 _PADDING = "~" * 16
+_DICTIONARY_SIZE = 4096
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _FINDING = {
     "license": pa.string(),
@@ -154,9 +155,11 @@ class LicenseScanner:
 
 
 def _compressor(words: Phrase) -> zstandard.ZstdCompressor:
-    content = f" {' '.join(words)} {_PADDING}".encode()
+    """Zstandard sizes its match tables by the dictionary, so all get one least size, to be compared fairly."""
+    content = f" {' '.join(words)} {_PADDING}".rjust(_DICTIONARY_SIZE, "~").encode()
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+    settings = zstandard.ZstdCompressionParameters.from_level(3, source_size=_DICTIONARY_SIZE, min_match=7)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _confirm(name: str, saved: int, template: Phrase, block: Phrase) -> Finding | None:
