@@ -17,7 +17,8 @@ def test_lengths_double_up_to_the_window():
 @pytest.mark.parametrize(("window", "first_length"), [(50, 13), (7, 1)])
 def test_equals_brute_force(spark, window, first_length):
     rows = repetitive_corpus(window)
-    result = {row.doc_id: row for row in remove_repeated_windows(documents(spark, rows), window, first_length).collect()}
+    shortened = remove_repeated_windows(documents(spark, rows), window, first_length)
+    result = {row.doc_id: row for row in shortened.collect()}
     assert {doc_id: words_of(row.text) for doc_id, row in result.items()} == kept_words(rows, window)
     for doc_id, text in rows:
         row, data = result[doc_id], bytearray((text or "").encode())
