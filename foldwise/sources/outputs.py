@@ -3,22 +3,23 @@
 import json
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwise.runtime import concurrently, shared_folder
-from foldwise.sources.storage import matching_paths, read_text, write_text
+from foldwise.sources.storage import exists, move, write_text
 from foldwise.sources.tables import read_table, write_table
 
-CURRENT = "_CURRENT"
+INCOMING, EARLIER = "_incoming", "_earlier"
 
 
 class Output:
     """Named results of one job, each under its own name in `folder`.
 
-    A rerun replaces a table without deleting anything: it writes `<name>/v0002` beside `<name>/v0001` and
-    then points `<name>/_CURRENT` at it. Readers thus see one whole version, even if the rerun fails.
+    A table is a plain folder that any reader can open. A rerun replaces it without deleting anything: it writes
+    the new table aside, and only then swaps it in and files the old one, intact, under `_earlier`.
     Without a folder, every run gets a new one in the session's shared folder.
     """
 
@@ -34,16 +35,18 @@ class Output:
         self, df: DataFrame, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write a table and return it as stored, so that using it further computes nothing twice."""
-        earlier = (int(path.rpartition("/v")[2]) for path in matching_paths(self.spark, self.path(f"{name}/v[0-9]*")))
-        version = f"v{max(earlier, default=0) + 1:04d}"
-        write_table(df.coalesce(1) if df.isLocal() else df, self.path(f"{name}/{version}"), file_format, partition_by)
-        write_text(self.spark, self.path(f"{name}/{CURRENT}"), version)
-        return read_table(self.spark, self.path(f"{name}/{version}"), file_format, df.schema)
+        target, run = self.path(name), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        is_rerun = exists(self.spark, target)
+        written = self.path(f"{INCOMING}/{name}/{run}") if is_rerun else target
+        write_table(df.coalesce(1) if df.isLocal() else df, written, file_format, partition_by)
+        if is_rerun:
+            move(self.spark, target, self.path(f"{EARLIER}/{name}/{run}"))
+            move(self.spark, written, target)
+        return self.read(name, file_format, df.schema)
 
     def read(self, name: str, file_format: str = "parquet", schema: StructType | None = None) -> DataFrame:
         """The table that was last written in full under this name."""
-        version = read_text(self.spark, self.path(f"{name}/{CURRENT}"))
-        return read_table(self.spark, self.path(f"{name}/{version}"), file_format, schema)
+        return read_table(self.spark, self.path(name), file_format, schema)
 
     def tables(self, file_format: str = "parquet", /, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write several tables at the same time, each under its keyword."""

@@ -5,7 +5,9 @@ to entries.
 """
 
 import json
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def portfolio_entries(files: DataFrame) -> DataFrame:
     `n_params` and a `status`: not_object, no_name, no_class, repeated_name, over_limit or ok.
     An unreadable file gives one row with position 0 and status bad_file.
     """
-    split = F.udf(_written_entries, "array<struct<key: string, entry: string>>", useArrow=True)
+    split = F.arrow_udf(_split_files, "array<struct<key: string, entry: string>>")
     written = (
         files.where(F.col("file_path").endswith(".json"))
         .select("file_path", split("body").alias("entries"))
@@ -78,6 +80,16 @@ def _refuse_constant(word: str) -> None:
     raise ValueError(f"{word} is not JSON.")
 
 
+def _as_json(entry: object) -> str:
+    """An entry as text. Python spells a number beyond the range of a double `Infinity`, which is not JSON."""
+    return re.sub(r'("(?:[^"\\]|\\.)*")|Infinity', lambda match: match[1] or "1e999", json.dumps(entry))
+
+
+def _split_files(bodies: pa.Array) -> pa.Array:
+    entries = pa.list_(pa.struct({"key": pa.string(), "entry": pa.string()}))
+    return pa.array([_written_entries(body.as_py()) for body in bodies], entries)
+
+
 def _written_entries(body: str) -> list[dict] | None:
     """A file's entries in written order, or None for a bad file.
 
@@ -91,7 +103,7 @@ def _written_entries(body: str) -> list[dict] | None:
     if isinstance(document, dict) and isinstance(document.get("models"), list):
         document = document["models"]
     if isinstance(document, list):
-        return [{"key": None, "entry": json.dumps(entry)} for entry in document]
+        return [{"key": None, "entry": _as_json(entry)} for entry in document]
     if isinstance(document, dict):
-        return [{"key": key, "entry": json.dumps(entry)} for key, entry in document.members]
+        return [{"key": key, "entry": _as_json(entry)} for key, entry in document.members]
     return None

@@ -33,10 +33,20 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    schema: StructType | None = None,
+    line_breaks_in_fields: bool = True,
 ) -> DataFrame:
-    """Read a file or folder. Without a schema, the types of CSV and JSON columns are inferred."""
+    """Read a file or folder. Without a schema, the types of CSV and JSON columns are inferred.
+
+    A CSV file is split among tasks only if it is known to have no `line_breaks_in_fields`. For very large files
+    that may have some, there is `read_numbered_csv`.
+    """
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
+    if not line_breaks_in_fields:
+        reader = reader.option("multiLine", False)
     if schema is None:
         return reader.option("inferSchema", True).load(path)
     return reader.schema(schema).load(path).select(*map(quoted, schema.names))

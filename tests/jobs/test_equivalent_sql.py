@@ -44,7 +44,7 @@ def test_a_written_portfolio_can_be_loaded_and_run(result, written, spark):
 
 @job(tunability.tunability_report)
 def test_the_report_is_written_per_fraction_with_its_defaults(result, written):
-    folders = {path.name for path in (written / "report" / "v0001").glob("fraction=*")}
+    folders = {path.name for path in (written / "report").glob("fraction=*")}
     assert folders == {f"fraction={fraction}" for fraction in result.fraction}
     defaults = read_csv_folder(written / "defaults").set_index(["model", "fraction"])
     assert dict(defaults.config_id) == dict(result.groupby(["model", "fraction"]).default_config_id.first())

@@ -1,5 +1,6 @@
 """Tables, files and models written and read back. All texts are made up for the tests."""
 
+import csv
 import json
 import math
 import shutil
@@ -8,6 +9,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.operators.learning.linear import LinearModel
 from foldwise.operators.tables.encoding import fit_ordinal_encoder
@@ -15,7 +17,9 @@ from foldwise.operators.tables.stages import Chain, ColumnFunction
 from foldwise.plans.files import ingestion
 from foldwise.runtime import small_table
 from foldwise.sources.model_store import load_model, save_model
+from foldwise.sources.numbered_csv import pair_by_position
 from foldwise.sources.outputs import Output
+from foldwise.sources.portfolio_files import portfolio_entries
 from foldwise.sources.tables import FILE_FORMATS
 from tests.support.frames import assert_same_rows, rows
 from tests.support.made_up_files import ARFF_FILES, CSV_FILES
@@ -46,7 +50,34 @@ def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path):
         output.table(spark.range(3).where("assert_true(id < 2, 'out of luck') IS NULL"), "ids")
     assert output.read("ids").count() == 2
     output.table(spark.range(4), "ids")
-    assert output.read("ids").count() == 4
+    assert output.read("ids").count() == spark.read.parquet(output.path("ids")).count() == 4
+    assert spark.read.parquet(output.path("_earlier/ids/*")).count() == 2
+
+
+def test_csv_records_keep_their_places_across_files_and_splits(spark, tmp_path):
+    notes = [*(text for text in AWKWARD_TEXTS if text and "\0" not in text and text != "null"), None] * 3
+    for name, part in {"b.csv": notes[20:], "a.csv": notes[:20]}.items():
+        (tmp_path / "features").mkdir(exist_ok=True)
+        with (tmp_path / "features" / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows([("note", "x"), *((note, "NaN") for note in part)])
+    (tmp_path / "labels.csv").write_text("y\n" + "".join(f"{n % 3 or ''}\n" for n in range(len(notes))))
+    (tmp_path / "short.csv").write_text("y\n1\n")
+    features, labels, short = (str(tmp_path / name) for name in ("features", "labels.csv", "short.csv"))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        paired = pair_by_position(spark, features, labels, StructType.fromDDL("x double, y int"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows(paired) == [(n + 1, note, None, n % 3 or None) for n, note in enumerate(notes)]
+    with pytest.raises(ValueError, match="but 1 label records"):
+        pair_by_position(spark, labels, short)
+
+
+def test_a_number_beyond_doubles_does_not_spoil_a_portfolio_entry(spark):
+    body = '[{"name": "Infinity", "class": "logistic", "params": {"C": 1e999, "tol": -1e999}}]'
+    entries = portfolio_entries(small_table(spark, [("p.json", body)], "file_path string, body string"))
+    assert rows(entries.select("name", "model_class", "n_params", "status")) == [("Infinity", "logistic", 2, "ok")]
 
 
 def test_outputs_default_to_a_new_folder_under_the_shared_one(spark):
