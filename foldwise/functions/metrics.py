@@ -49,10 +49,14 @@ def weighted_f1(score: ColumnOrName = "score") -> Column:
     return f1(score, 1) * F.avg("label") + f1(score, 0) * (1 - F.avg("label"))
 
 
+def surprise(probability: Column) -> Column:
+    """Per row: the negative logarithm of a probability, kept finite."""
+    return -F.log(F.greatest(probability, F.lit(SMALLEST_PROBABILITY)))
+
+
 def log_loss(score: ColumnOrName = "score", balanced: bool = False) -> Column:
     """The mean negative log-likelihood; if `balanced`, each class counts equally."""
-    given_to_truth = F.when(F.col("label") == 1, column(score)).otherwise(1 - column(score))
-    loss = -F.log(F.greatest(given_to_truth, F.lit(SMALLEST_PROBABILITY)))
+    loss = surprise(F.when(F.col("label") == 1, column(score)).otherwise(1 - column(score)))
     return class_balanced_mean(loss) if balanced else F.avg(loss)
 
 

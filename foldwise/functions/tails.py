@@ -1,28 +1,42 @@
-"""Tail probabilities for statistical tests. They run on rows that are already one per test."""
+"""Tail probabilities for statistical tests."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NEGLIGIBLE_PROBABILITY = 1e-9
+# Below this size a normal tail is summed as a series and above it as a continued fraction, to full precision.
+_SERIES_BELOW, _N_TERMS = 2.5, 80
 
 
-def normal_tail(z: float) -> float:
+def normal_tail(z: Column) -> Column:
     """P(Z >= z) for a standard normal Z."""
-    return 0.5 * math.erfc(z / math.sqrt(2))
+    size, steps = F.abs(z), F.sequence(F.lit(_N_TERMS), F.lit(1))
+    density = F.exp(-size * size / 2) / math.sqrt(math.tau)
+    series = F.aggregate(steps, F.lit(1.0), lambda rest, step: 1 + rest * size * size / (2 * step + 1))
+    fraction = F.aggregate(steps, size, lambda rest, step: size + step / rest)
+    beyond = F.when(size < _SERIES_BELOW, 0.5 - density * size * series).otherwise(density / fraction)
+    return F.when(z >= 0, beyond).otherwise(1 - beyond)
 
 
-def chi_square_tail(statistic: float, dof: int) -> float:
+def chi_square_tail(statistic: Column, dof: Column) -> Column:
     """P(X >= statistic) for a chi-square X, by the finite series for whole degrees of freedom."""
-    if statistic <= 0:
-        return 1.0
-    half = statistic / 2
-    orders = (dof / 2 - step for step in range(1, dof // 2 + 1))
-    series = sum(math.exp(order * math.log(half) - half - math.lgamma(order + 1)) for order in orders)
-    return min(1.0, series + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0))
+    half, is_odd = statistic / 2, dof % 2 == 1
+    first_order = F.when(is_odd, 0.5).otherwise(0.0)
+    first_log = F.when(is_odd, F.log(half) / 2 - math.lgamma(1.5)).otherwise(0.0) - half
+
+    def add_term(sums: Column, step: Column) -> Column:
+        following = sums.log_term + F.log(half / (first_order + step))
+        return F.struct(following.alias("log_term"), (sums.total + F.exp(sums.log_term)).alias("total"))
+
+    n_terms = F.floor(dof / 2).cast("int")
+    start = F.when(is_odd, 2 * normal_tail(F.sqrt(statistic))).otherwise(0.0)
+    steps = F.slice(F.sequence(F.lit(0), n_terms), 2, n_terms)
+    total = F.aggregate(steps, F.struct(first_log.alias("log_term"), start.alias("total")), add_term).total
+    return F.when(statistic <= 0, 1.0).when(statistic > 0, F.least(total, F.lit(1.0)))
 
 
 def fair_coin_tail(heads: int, tosses: int) -> float:
@@ -30,22 +44,12 @@ def fair_coin_tail(heads: int, tosses: int) -> float:
     return sum(math.comb(tosses, count) for count in range(heads, tosses + 1)) / 2**tosses
 
 
-def signed_rank_tail(rank_sum: float, n_pairs: int) -> float:
-    """The exact probability that a random subset of the ranks 1 to `n_pairs` sums to at least `rank_sum`."""
-    shares = np.zeros(n_pairs * (n_pairs + 1) // 2 + 1)
-    shares[0] = 0.5**n_pairs
-    for rank in range(1, n_pairs + 1):
-        shares[rank:] = shares[rank:] + shares[:-rank]
-    return float(shares[math.ceil(rank_sum) :].sum())
-
-
-def tail_column(tail: Callable[..., float], *arguments: Column) -> Column:
-    """One of the tails above applied to columns; null where an argument is null."""
-
-    def probability(*values):
-        return None if None in values else tail(*values)
-
-    return F.udf(probability, "double", useArrow=True)(*arguments)
+def signed_rank_tails(max_pairs: int) -> Iterator[tuple[int, list[float]]]:
+    """For each n up to `max_pairs` and every sum: the chance that a random subset of the ranks 1 to n reaches it."""
+    shares = np.ones(1)
+    for n_pairs in range(1, max_pairs + 1):
+        shares = (np.pad(shares, (0, n_pairs)) + np.pad(shares, (n_pairs, 0))) / 2
+        yield n_pairs, shares[::-1].cumsum()[::-1].tolist()
 
 
 def reported(probability: Column) -> Column:

@@ -14,25 +14,26 @@ SKETCH_POINTS = 1_000
 SKETCH_ACCURACY = 5_000
 
 
-def roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_auc(predictions: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
     """Per group: `n_positive`, `n_negative` and the exact `auc`, which is null if a class is absent.
 
     The area is the share of positive-negative pairs in which the positive scores higher; ties count half.
+    Expressions of a `score` and its numbers of `positives` and `negatives` can be added up on the way, as `sums`.
     """
     positives = F.col("label").cast("bigint")
-    return auc_of_counts(predictions.withColumns({"positives": positives, "negatives": 1 - positives}), by)
+    return auc_of_counts(predictions.withColumns({"positives": positives, "negatives": 1 - positives}), by, **sums)
 
 
-def auc_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def auc_of_counts(counts: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
     """`roc_auc` for rows that count the `positives` and `negatives` with a `score` of any ordered type.
 
     Pairs are counted within each score, then within each block of neighbouring scores, then across a
     group's blocks, so no task sorts a whole group.
     """
-    per_score = _pairs_within_scores(counts, by)
-    per_block = _pairs_across(range_blocks(per_score, by, ["score"]), [*by, BLOCK], "score")
-    return _pairs_across(per_block, by, BLOCK).select(
-        *by, *named(n_positive=F.col("positives"), n_negative=F.col("negatives"), auc=_share_won())
+    per_score = _pairs_within_scores(counts, by).withColumns(sums)
+    per_block = _pairs_across(range_blocks(per_score, by, ["score"]), [*by, BLOCK], "score", *sums)
+    return _pairs_across(per_block, by, BLOCK, *sums).select(
+        *by, *sums, *named(n_positive=F.col("positives"), n_negative=F.col("negatives"), auc=_share_won())
     )
 
 
@@ -68,12 +69,12 @@ def _pairs_within_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return tied.withColumn("pairs_won", F.col("positives") / 2 * F.col("negatives"))
 
 
-def _pairs_across(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def _pairs_across(parts: DataFrame, by: Sequence[str], order: str, *sums: str) -> DataFrame:
     """Merge ordered parts: a part's positives also win against the negatives of all lower parts."""
     so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     negatives_below = (F.sum("negatives").over(so_far) - F.col("negatives")).cast("double")
     merged = parts.withColumn("pairs_won", F.col("pairs_won") + F.col("positives") * negatives_below)
-    return merged.groupBy(*by).agg(*_class_sums(), F.sum("pairs_won").alias("pairs_won"))
+    return merged.groupBy(*by).agg(*_class_sums(), *(F.sum(name).alias(name) for name in ("pairs_won", *sums)))
 
 
 def _share_won() -> Column:

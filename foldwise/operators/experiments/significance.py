@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import named
 from foldwise.functions.numeric import settled
-from foldwise.functions.tails import chi_square_tail, normal_tail, reported, signed_rank_tail, tail_column
+from foldwise.functions.tails import chi_square_tail, normal_tail, reported, signed_rank_tails
 from foldwise.operators.experiments.trials import RUN_ORDER
 from foldwise.operators.relational.ordering import ordered_scan
+from foldwise.runtime import small_table
 
 MAX_EXACT_PAIRS = 50
 
@@ -53,9 +54,10 @@ def signed_rank_test(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
     def tail(rank_sum: Column, other_sum: Column) -> Column:
         z = F.try_divide((rank_sum - other_sum) / 2, F.sqrt("variance"))
-        exact = tail_column(signed_rank_tail, F.when(F.col("is_exact"), rank_sum), F.col("n_pairs"))
-        return F.coalesce(exact, tail_column(normal_tail, z))
+        return F.when(F.col("is_exact"), F.get("exact", rank_sum.cast("int"))).otherwise(normal_tail(z))
 
+    exact = small_table(pairs.sparkSession, signed_rank_tails(MAX_EXACT_PAIRS), "n_pairs long, exact array<double>")
+    sums = sums.join(F.broadcast(exact), "n_pairs", "left")
     w_plus, w_minus = F.col("w_plus"), F.col("w_minus")
     tails = sums.withColumns({"p_greater": tail(w_plus, w_minus), "p_less": tail(w_minus, w_plus)})
     two_sided = F.when(F.col("n_pairs") > 0, 2 * F.least("p_greater", "p_less", F.lit(0.5)))
@@ -94,6 +96,6 @@ def friedman_test(ranked: DataFrame, by: Sequence[str], treatment: str) -> DataF
     return (
         treatments.withColumn("dof", F.count("*").over(group) - 1)
         .withColumn("chi2", F.try_divide(dof * F.col("n_blocks") * between, total))
-        .withColumn("p_value", reported(tail_column(chi_square_tail, F.col("chi2"), dof)))
+        .withColumn("p_value", reported(chi_square_tail(F.col("chi2"), dof)))
         .drop("mean_square", "dof")
     )

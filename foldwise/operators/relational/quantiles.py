@@ -9,6 +9,7 @@ from foldwise.functions.columns import column, double_sql, doubles, named
 from foldwise.operators.relational.joins import lookup
 from foldwise.operators.relational.ordering import ordered_scan
 from foldwise.operators.relational.reshape import join_groups
+from foldwise.runtime import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 # Spark's own `percentile` holds a group's values in one task, so it serves groups up to this size only.
@@ -71,8 +72,9 @@ def box_statistics(df: DataFrame, by: Sequence[str], value: str, *aggregates: Co
         ),
         *aggregates,
     )
-    quartiles = quantiles(df, by, value, QUARTILES).select(*by, *quantile_columns("q1", "median", "q3"))
-    return join_groups(moments, quartiles, by)
+    moments = materialize(moments)
+    quartiles = quantiles(df, by, value, QUARTILES, largest_group=moments.agg(F.max("n_values")).first()[0] or 0)
+    return join_groups(moments, quartiles.select(*by, *quantile_columns("q1", "median", "q3")), by)
 
 
 def _collapse_far_values(values: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import column, doubles, named
 from foldwise.functions.missing import finite, present_text
 from foldwise.functions.numeric import ratio_or_zero, sample_skewness
-from foldwise.functions.tails import chi_square_tail, reported, tail_column
+from foldwise.functions.tails import chi_square_tail, reported
 from foldwise.operators.relational.joins import lookup
 from foldwise.operators.relational.ordering import top_k
 from foldwise.operators.relational.quantiles import QUARTILES, box_statistics, quantile_columns
@@ -166,5 +166,5 @@ def label_association(df: DataFrame, columns: Sequence[str], max_categories: int
         (F.col("positives") / F.col("n_rows")).alias("positive_share"),
         "chi2",
         "dof",
-        reported(tail_column(chi_square_tail, F.col("chi2"), F.col("dof"))).alias("p_value"),
+        reported(chi_square_tail(F.col("chi2"), F.col("dof"))).alias("p_value"),
     )

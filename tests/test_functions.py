@@ -124,9 +124,14 @@ def test_aggregates_of_a_constant_are_null_and_not_an_error(spark):
     assert tuple(measured.first()) == (approx(1.763633), None, 0.0, None)
 
 
-def test_tails_at_tabulated_points():
-    for dof, critical in {1: 3.841459, 2: 5.991465, 5: 11.070498, 8: 15.507313}.items():
-        assert tails.chi_square_tail(critical, dof) == approx(0.05, rel=1e-5)
-    assert tails.normal_tail(1.959964) == approx(0.025, rel=1e-5)
-    assert tails.signed_rank_tail(10, 4) == 1 / 16 and tails.signed_rank_tail(0, 50) == approx(1)
+def test_tails_at_tabulated_points(spark):
+    critical = small_table(spark, [(1, 3.841459), (2, 5.991465), (5, 11.070498), (8, 15.507313)], "dof int, x double")
+    found = critical.select(tails.chi_square_tail(F.col("x"), F.col("dof"))).collect()
+    assert [tail for (tail,) in found] == approx([0.05] * 4, rel=1e-5)
+    points = [-9.0, -2.5, -0.3, 0.0, 1.959964, 2.4999, 2.5, 6.0, 40.0]
+    found = small_table(spark, [(z,) for z in [*points, None]], "z double").select(tails.normal_tail(F.col("z")))
+    expected = [approx(math.erfc(z / math.sqrt(2)) / 2, rel=1e-11) for z in points]
+    assert [tail for (tail,) in found.collect()] == [*expected, None]
+    exact = dict(tails.signed_rank_tails(50))
+    assert exact[4][10] == 1 / 16 and exact[50][0] == approx(1)
     assert tails.fair_coin_tail(9, 10) == 11 / 1024

@@ -23,6 +23,11 @@ def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(plan_of, name):
     assert not re.search("Exchange|Python|InArrow", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["wilcoxon_methods", "friedman_methods", "target_association"])
+def test_p_values_are_computed_in_the_jvm(plan_of, name):
+    assert not re.search("Python|InArrow", plan_of(name))
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("fold_sensitivity")
     assert "EqualTo(state,COMPLETE)" in plan and not re.search("params|error_text", plan)
