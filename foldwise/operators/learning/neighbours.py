@@ -29,9 +29,10 @@ MAX_SPACES = 10_000
 MAX_CELLS = 65_536
 SAMPLE_PER_CELL = 24
 QUERIES_PER_SHARD = 50_000
+POINTS_PER_PART = 200_000
 
 _QUERY = ["space", "row_id"]
-_SHARD = ["space", "cell", "shard"]
+_PIECE = ["space", "cell", "shard", "part"]
 _FOUND = "space bigint, row_id bigint, neighbour_id bigint, label double, distance double"
 _ORDER_OF_METRIC = {"manhattan": 1, "euclidean": 2}
 
@@ -84,23 +85,34 @@ class NeighbourIndex:
         """
         queries = _located(queries, radius=F.lit(math.inf))
         at_home = materialize(_assign_cells(queries, self.cells))
-        nearby = materialize(self._search_cells(at_home, p, slack))
+        nearby = materialize(self._nearest(self._search_cells(at_home, p, slack)).drop("position"))
         radii = nearby.groupBy(_QUERY).agg(F.max("distance").alias("radius"))
         bounded = at_home.drop("radius", "cell").join(radii, _QUERY)
         visits = materialize(_assign_cells(bounded, self.cells, partial(_other_cells_in_reach, p, slack)))
-        return top_k(nearby.union(self._search_cells(visits, p, slack)), _QUERY, nearest_first(), self.k)
+        return self._nearest(nearby.union(self._search_cells(visits, p, slack)))
+
+    def _nearest(self, found: DataFrame) -> DataFrame:
+        return top_k(found, _QUERY, nearest_first(), self.k)
 
     def _search_cells(self, visits: DataFrame, p: float, slack: float) -> DataFrame:
-        """Search every visited cell. A cell with many visitors is repeated, and they are shared out."""
-        demand = visits.groupBy("space", "cell").agg(F.ceil(F.count("*") / QUERIES_PER_SHARD).alias("shards"))
-        shards, n_tasks = Lookup.of(demand), task_count(visits.sparkSession)
+        """Search every visited cell, in pieces of bounded size.
+
+        A cell's visitors are cut into shards and its points into parts, and each shard meets each part.
+        """
+
+        def pieces(side: DataFrame, size: int, name: str) -> DataFrame:
+            return side.groupBy("space", "cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+        shards, parts = pieces(visits, QUERIES_PER_SHARD, "shard"), pieces(self.points, POINTS_PER_PART, "part")
+        counts, n_tasks = Lookup.of(shards.join(parts, ["space", "cell"])), task_count(visits.sparkSession)
 
-        def grouped(side: DataFrame, shard: Column):
-            shared_out = shards.attach(side, ["space", "cell"], "inner").withColumn("shard", shard)
-            return shared_out.drop("shards").repartition(n_tasks, *_SHARD).groupBy(_SHARD)
+        def grouped(side: DataFrame, own: str, other: str):
+            counted = counts.attach(side, ["space", "cell"], "inner")
+            dealt = counted.withColumn(own, F.pmod(F.xxhash64("row_id"), own))
+            repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            return repeated.repartition(n_tasks, *_PIECE).groupBy(_PIECE)
 
-        queries = grouped(visits, F.pmod(F.xxhash64("row_id"), "shards"))
-        points = grouped(self.points, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        queries, points = grouped(visits, "shard", "part"), grouped(self.points, "part", "shard")
         k = self.k
         return queries.cogroup(points).applyInArrow(
             lambda asked, stored: _search_cell(asked, stored, k, p, slack), _FOUND

@@ -1,16 +1,17 @@
 """Streams read from a folder into which Parquet files keep arriving."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldwise.sources.storage import matching_paths
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The files in a folder as a stream with a declared schema."""
@@ -35,19 +36,19 @@ def backfill(table: DataFrame, folder: str, schema: StructType | str, n_batches:
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """A stream without the later copies of each integer key.
 
-    There is no watermark, because a copy may come at any time; the state holds one entry per key. Spark
-    shuffles all rows to that state, so copies are first thinned out where they are read.
+    There is no watermark, because a copy may come at any time; the state holds one entry per key.
     """
-
-    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
+    return rows.dropDuplicates([key])
 
 
 def start(writer: DataStreamWriter, folder: str, follow: bool) -> StreamingQuery:
-    """Start a stream that keeps its progress in `folder`. Unless it should `follow`, it ends when caught up."""
+    """Start a stream that keeps its progress in `folder`. Unless it should `follow`, it ends when caught up.
+
+    State grows with the keys seen, so it is kept on disk in RocksDB, unless the session names another store.
+    """
+    settings = writer._spark.conf
+    if settings.get(STATE_STORE_SETTING, None) is None:
+        settings.set(STATE_STORE_SETTING, ROCKSDB)
     writer = writer.option("checkpointLocation", f"{folder}/progress")
     return (writer if follow else writer.trigger(availableNow=True)).start()
 

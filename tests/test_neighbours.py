@@ -36,7 +36,14 @@ def test_copies_of_a_point_are_not_stored_beyond_k(index):
 
 @pytest.mark.parametrize("p", [1, 2, 3])
 def test_neighbours_are_exact_when_a_crowded_cell_is_shared_out(spark, index, monkeypatch, p):
+    def bounded_search(queries, points, *settings, search=neighbours._search_cell):
+        if len(points) > 1_700:
+            raise MemoryError("A task got more than its part of a cell.")
+        return search(queries, points, *settings)
+
     monkeypatch.setattr(neighbours, "QUERIES_PER_SHARD", 50)
+    monkeypatch.setattr(neighbours, "POINTS_PER_PART", 1_500)
+    monkeypatch.setattr(neighbours, "_search_cell", bounded_search)
     queries = awkward_points(1, 600)
     found = index.search(located(spark, queries), p).toPandas().pivot(index="row_id", columns="position")
     exact = brute_force.distances(queries, awkward_points(0, 20_000), p)
