@@ -1,15 +1,16 @@
 """All-relevant feature selection against shuffled copies (Kursa and Rudnicki, 2010)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from foldwise.functions.matrices import map_matrix
+from foldwise.functions.matrices import to_lists, to_matrix
 from foldwise.functions.tails import fair_coin_tail
 from foldwise.operators.learning.examples import Examples, FeatureLayout
 from foldwise.operators.learning.fitting import WHOLE_TABLE
@@ -81,13 +82,17 @@ def boruta(
 def _beat_all_copies(rows: DataFrame, positions: Sequence[int], n_trees: int, seed: int) -> np.ndarray:
     """Fit one forest and tell which features are more important in it than every shuffled copy."""
 
-    def with_copies(features: np.ndarray) -> np.ndarray:
-        # Examples are stored in hash order, so a batch is a random sample and shuffling within it suffices.
-        real = features[:, positions]
-        return np.hstack([real, np.random.default_rng(seed).permuted(real, axis=0)])
-
-    doubled = array_to_vector(map_matrix(with_copies, "features", "array<double>"))
-    training = materialize(rows.select("label", doubled.alias("features")))
+    def with_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Examples are stored in hashed partitions of bounded size, so shuffling within each one suffices.
+        if parts := list(batches):
+            partition = pa.Table.from_batches(parts)
+            real = to_matrix(partition["features"])[:, positions]
+            copies = np.random.default_rng([seed, abs(partition["row_id"][0].as_py())]).permuted(real, axis=0)
+            doubled = to_lists(np.hstack([real, copies]))
+            yield from pa.table({"label": partition["label"], "features": doubled}).to_batches()
+
+    doubled = rows.select("row_id", "label", "features").mapInArrow(with_copies, "label double, features array<double>")
+    training = materialize(doubled.withColumn("features", array_to_vector("features")))
     forest = RandomForestRegressor(numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=seed)
     real, copies = np.split(forest.fit(training).featureImportances.toArray(), 2)
     return real > copies.max()

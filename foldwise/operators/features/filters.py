@@ -6,10 +6,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import named
+from foldwise.functions.columns import doubles, named
 from foldwise.functions.missing import finite
 from foldwise.functions.numeric import edges_reached, settled, varies
 from foldwise.operators.learning.examples import SINGLE_TASK, FeatureLayout, task_blocks
@@ -17,6 +17,7 @@ from foldwise.operators.relational.joins import lookup
 from foldwise.operators.relational.ordering import first_per_group
 from foldwise.operators.relational.quantiles import equal_levels, quantiles
 from foldwise.operators.tables.scaling import EDGE_DECIMALS
+from foldwise.operators.tables.statistics import column_quantiles
 from foldwise.runtime import collect_bounded, materialize
 
 MAX_CORRELATION = 0.95
@@ -65,7 +66,7 @@ def uncorrelated_columns(df: DataFrame, columns: Sequence[str], max_correlation:
 def mutual_information(cells: DataFrame, by: Sequence[str], n_bins: int = 5) -> DataFrame:
     """Per group, the `score` in nats between a class `label` and the quantile bin of `value`.
 
-    For a numeric target, pass its bin as the label.
+    For a numeric target, pass its `quantile_bin` as the label.
     """
     counts = materialize(cells.groupBy(*by, "value", "label").count())
     edges = quantiles(counts, by, "value", equal_levels(n_bins), weight="count").select(
@@ -81,6 +82,13 @@ def mutual_information(cells: DataFrame, by: Sequence[str], n_bins: int = 5) ->
     return table.withColumn("term", term).groupBy(*by).agg(F.greatest(F.sum("term"), F.lit(0.0)).alias("score"))
 
 
+def quantile_bin(df: DataFrame, name: str, n_bins: int = 5) -> Column:
+    """The bin of a numeric column, as `mutual_information` would cut it."""
+    (edges,) = column_quantiles(df, [name], equal_levels(n_bins)).values()
+    rounded = F.transform(doubles(edges), lambda edge: F.round(edge, EDGE_DECIMALS))
+    return edges_reached(F.round(finite(name), EDGE_DECIMALS), rounded, n_bins - 1)
+
+
 def chi_square_of_sums(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, a `score` for how unevenly the sum of `value` falls on the classes, given their sizes.
 

@@ -16,10 +16,8 @@ from foldwise.functions.numeric import clip, sum_sql
 from foldwise.operators.learning.examples import FeatureLayout, laid_out
 from foldwise.operators.tables.imputation import Imputer, fit_imputer
 from foldwise.operators.tables.statistics import NumberSummary, summarize_numbers
-from foldwise.runtime import concurrently, materialize, together
+from foldwise.runtime import collect_bounded, concurrently, materialize, together
 
-# A model never predicts a very rare category, so it chooses among this many of the commonest.
-MAX_PREDICTED_CATEGORIES = 64
 PENALTY = 1e-3
 
 
@@ -137,7 +135,7 @@ def _fit_number(rows: DataFrame, inputs: dict[str, NumberSummary], name: str) ->
 
 def _fit_category(rows: DataFrame, inputs: Sequence[str], name: str) -> CategoryGuess:
     counts = rows.where(~_was_missing(name)).groupBy(column(name)).count().orderBy(F.desc("count"), column(name))
-    codes = {category: code for code, (category, _) in enumerate(counts.limit(MAX_PREDICTED_CATEGORIES).collect())}
+    codes = {category: code for code, (category, _) in enumerate(collect_bounded(counts, f"values of {name}"))}
     estimator = LogisticRegression(family="multinomial", regParam=PENALTY, tol=1e-4)
     model = estimator.fit(_training_rows(rows, name, inputs, mapped(name, codes)))
     margins = zip(codes, model.interceptVector.toArray(), model.coefficientMatrix.toArray())

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import doubles, integers, named
-from foldwise.functions.numeric import edges_reached
+from foldwise.functions.columns import doubles, integers
 from foldwise.operators.learning.configs import Config, Fit
 from foldwise.operators.learning.examples import Examples, FeatureLayout
 from foldwise.operators.learning.families import fit_or_fail
@@ -55,24 +54,29 @@ class BaggedModel:
         return scored.select("row_id", F.col("scores")[0].alias("score"))
 
 
+def bags_of_row(n_bags: int, seed: int = DEFAULT_SEED) -> Column:
+    """The bootstrap samples that hold a row, each as often as it does. Every row draws its own counts."""
+    steps = doubles(_POISSON_STEPS)
+
+    def repeated(bag: Column) -> Column:
+        return F.array_repeat(bag, F.size(F.filter(steps, lambda step: step <= random_unit("row_id", bag + seed))))
+
+    return F.flatten(F.transform(integers(range(n_bags)), repeated))
+
+
 def bootstrap_samples(df: DataFrame, n_bags: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rows drawn with replacement, numbered by `bag`. Each row draws its own count, so nothing is shuffled."""
-    times = edges_reached("_draw", doubles(_POISSON_STEPS), len(_POISSON_STEPS))
-    return (
-        df.withColumn("bag", F.explode(integers(range(n_bags))))
-        .withColumn("_draw", random_unit("row_id", F.col("bag") + seed))
-        .withColumn("bag", F.explode(F.array_repeat("bag", times)))
-        .drop("_draw")
-    )
+    """Rows drawn with replacement, numbered by `bag`. Nothing is shuffled."""
+    return df.withColumn("bag", F.explode(bags_of_row(n_bags, seed)))
 
 
 def fit_bagged(
     df: DataFrame, layout: FeatureLayout, config: Config, n_bags: int = 10, seed: int = DEFAULT_SEED
 ) -> BaggedModel:
     """Fit a configuration, preparation included, on each bootstrap sample of a table with `row_id` and `label`."""
-    described = named(task=F.col("bag").cast("string"), features=layout.features())
-    bags = Examples(bootstrap_samples(df, n_bags, seed).select("row_id", "label", *described))
-    data = FoldedExamples(bags, seed=seed)
+    if layout.categories:
+        raise ValueError("Bagging takes numeric features; encode the categories first.")
+    bags = F.transform(bags_of_row(n_bags, seed), lambda bag: F.struct(bag.cast("string").alias("task")))
+    data = FoldedExamples(Examples.of_table(df, layout, variants=bags), seed=seed)
     models = fit_or_fail(data, [Fit(split, config) for split in data.final_splits()])
     fits = [(data.preparation(split), [model]) for split, model in zip(data.final_splits(), models)]
     return BaggedModel(layout, Committee(fits))

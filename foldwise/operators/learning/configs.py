@@ -5,6 +5,38 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+DEEPEST_TREE = 30
+OWN_FAMILY = "own"
+
+_TREE = {"max_depth": 6, "min_samples_leaf": 1, "min_weight_fraction_leaf": 0.0, "max_bins": 32}
+_FOREST = _TREE | {"max_depth": 7, "n_estimators": 40, "max_features": "sqrt", "bootstrap": True, "subsample": 1.0}
+_BOOSTING = _TREE | {"max_depth": 3, "n_estimators": 25, "max_features": None, "learning_rate": 0.2, "subsample": 1.0}
+_EARLY_STOPPING = {"validation_percent": None, "validation_tolerance": 0.0}
+_CLASSES = {"class_weight": None}
+# The settings that each family reads, with their defaults. Families that are not listed have none.
+DEFAULT_SETTINGS = {
+    "logistic": {"C": 1.0, "l1_ratio": 0.0} | _CLASSES,
+    "ridge": {"alpha": 1.0, "l1_ratio": 0.0},
+    "ridge_classifier": {"alpha": 1.0},
+    "adaboost": {"n_estimators": 50},
+    "boosting": _BOOSTING | _EARLY_STOPPING | _CLASSES,
+    "boosting_regressor": _BOOSTING | _EARLY_STOPPING,
+    "bagging": _FOREST | _CLASSES | {"max_features": None},
+    "extra_trees": _FOREST | _CLASSES | {"bootstrap": False},
+    "forest": _FOREST | _CLASSES,
+    "forest_regressor": _FOREST | {"max_features": 0.5},
+    "tree": _TREE | _CLASSES,
+    "tree_regressor": _TREE,
+    "knn": {"n_neighbors": 5, "metric": "minkowski", "p": 2, "weights": "uniform", "slack": 0.0},
+    "svm": {"C": 1.0, "kernel": "linear", "gamma": "scale", "degree": 3, "coef0": 0.0, "max_iter": 50} | _CLASSES,
+    "network": {"hidden_layers": [10], "max_iter": 30},
+}
+# Trees split an ordered number better than many indicators, and rare indicators break a normal distribution.
+COMPACT_VIEW_FAMILIES = frozenset(
+    [*(family for family, settings in DEFAULT_SETTINGS.items() if "max_depth" in settings), "adaboost"]
+    + ["naive_bayes", "discriminant", "quadratic_discriminant"]
+)
+
 
 def _is_number(value: object) -> bool:
     return isinstance(value, (int, float)) and not isinstance(value, bool) and math.isfinite(value)
@@ -15,7 +47,7 @@ def _is_positive(value: object) -> bool:
 
 
 def _is_count(value: object) -> bool:
-    return _is_positive(value) and value == int(value)
+    return _is_positive(value) and value == int(value) and value < 2**31
 
 
 def _is_share(value: object) -> bool:
@@ -36,6 +68,7 @@ SETTING_CHECKS: dict[str, Callable[[object], bool]] = {
     "class_weight": _is_class_weight,
     "max_depth": lambda value: value is None or _is_count(value),
     "min_samples_leaf": lambda value: _is_count(value) or _is_share(value),
+    "min_weight_fraction_leaf": lambda value: _is_number(value) and 0 <= value < 0.5,
     "max_features": lambda value: value in (None, "sqrt", "log2") or _is_count(value) or _is_share(value),
     "max_bins": lambda value: _is_count(value) and value >= 2,
     "n_estimators": _is_count,
@@ -43,6 +76,7 @@ SETTING_CHECKS: dict[str, Callable[[object], bool]] = {
     "subsample": _is_share,
     "bootstrap": lambda value: isinstance(value, bool),
     "validation_percent": lambda value: _is_count(value) and value < 100,
+    "validation_tolerance": lambda value: _is_number(value) and value >= 0,
     "kernel": lambda value: value in ("linear", "rbf", "poly"),
     "gamma": lambda value: value in ("scale", "auto") or _is_positive(value),
     "degree": _is_count,
@@ -59,11 +93,26 @@ SETTING_CHECKS: dict[str, Callable[[object], bool]] = {
 
 @dataclass(frozen=True)
 class Config:
-    """A named model family with those settings that differ from its defaults."""
+    """A named model family with those settings that differ from its defaults, or a caller's own `learner`."""
 
     name: str
     family: str
     params: dict = field(default_factory=dict, hash=False)
+    learner: object = field(default=None, compare=False)
+
+    def effective(self) -> dict:
+        """Every setting that the family reads, as the model will have it: MLlib bounds depth and learning rate."""
+        settings = {name: self.params.get(name, value) for name, value in DEFAULT_SETTINGS.get(self.family, {}).items()}
+        if "max_depth" in settings:
+            settings["max_depth"] = min(settings["max_depth"] or DEEPEST_TREE, DEEPEST_TREE)
+        if "learning_rate" in settings:
+            settings["learning_rate"] = min(settings["learning_rate"], 1.0)
+        return settings
+
+    def not_honoured(self) -> list[str]:
+        """The stated settings that the family does not read, or holds to a bound."""
+        effective = self.effective()
+        return [name for name, value in self.params.items() if name not in effective or effective[name] != value]
 
     def impossible_setting(self) -> str | None:
         """A description of the first setting that no model can have. Unknown names are ignored."""

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import ColumnOrName, column, double_array, named, quoted
 from foldwise.functions.matrices import to_matrix
 from foldwise.functions.missing import present_text
-from foldwise.operators.relational.ordering import random_order
+from foldwise.operators.relational.ordering import random_order, top_k
 from foldwise.operators.tables.encoding import category_cells
-from foldwise.runtime import OncePerKey, collect_bounded, materialize
+from foldwise.runtime import collect_bounded, materialize
 
 SINGLE_TASK = "table"
 MAX_TASKS = 10_000
-# A category gets an indicator if this share and number of the training rows have it.
-MIN_CATEGORY_SHARE, MIN_CATEGORY_ROWS = 0.01, 20
+MAX_INDICATORS = 32
 
 _CELLS_IN_ONE_PARTITION = 100_000
 _MAX_CELLS_PER_PARTITION = 8_000_000
@@ -28,54 +27,66 @@ _MAX_CELLS_PER_PARTITION = 8_000_000
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """How a table's columns become one `features` array: the numbers, then indicators of categories."""
+    """How a table's columns become one `features` array: the numbers, then indicators of categories.
+
+    `categories` lists the values that have an indicator. Every category column is also encoded by its label
+    means, which are learned within each fold, so one with very many values needs no indicator at all.
+    """
 
     numeric: Sequence[str]
-    categories: Mapping[str, Sequence[str]] | None = None
+    categories: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
-    def n_indicators(self) -> int:
-        return sum(map(len, (self.categories or {}).values()))
+    def columns(self) -> list[str]:
+        return [*self.numeric, *self.categories]
 
     def features(self) -> Column:
         numbers = double_array(f"try_cast({quoted(name)} AS double)" for name in self.numeric)
-        indicators = (_indicators(name, values) for name, values in (self.categories or {}).items())
-        return F.concat(numbers, *indicators)
+        return F.concat(numbers, *(_indicators(name, values) for name, values in self.categories.items() if values))
+
+    def arrays(self) -> dict[str, Column]:
+        """The `features` and, if there are any, the hashes of the `categories`. Missing is a category too."""
+        hashes = [F.xxhash64(present_text(name)) for name in self.categories]
+        return {"features": self.features()} | ({"categories": F.array(*hashes)} if hashes else {})
 
 
-def fit_layout(df: DataFrame, numeric: Sequence[str], categories: Sequence[str] = ()) -> FeatureLayout:
-    """Reserve a position for every category that could be frequent in some training set.
+def fit_layout(
+    df: DataFrame, numeric: Sequence[str], categories: Sequence[str] = (), max_indicators: int = MAX_INDICATORS
+) -> FeatureLayout:
+    """Reserve an indicator for every value, however rare, of the columns that have at most `max_indicators`.
 
-    A training set is at least a third of the table, which bounds the positions per column. Which of them
-    a model sees is decided later from its own training rows alone, so the layout leaks nothing.
+    A model sees only the indicators of values among its own training rows.
     """
     if not categories:
         return FeatureLayout(list(numeric))
-    needed = max(MIN_CATEGORY_ROWS, df.count() * MIN_CATEGORY_SHARE / 3)
-    counts = category_cells(df, [], categories).dropna().groupBy("column_name", "category").count()
-    frequent: dict[str, list[str]] = {}
-    for name, category, _ in sorted(collect_bounded(counts.where(F.col("count") >= needed), "categories")):
-        frequent.setdefault(name, []).append(category)
-    return FeatureLayout(list(numeric), frequent)
+    distinct = category_cells(df, [], categories).dropna().distinct()
+    found = sorted(top_k(distinct, ["column_name"], ["category"], max_indicators + 1).collect())
+    values = {name: [row.category for row in found if row.column_name == name] for name in categories}
+    return FeatureLayout(list(numeric), {name: own * (len(own) <= max_indicators) for name, own in values.items()})
 
 
 class Examples:
     """Rows of `task`, `row_id`, a numeric `label` and `features`, plus any columns that folds derive from.
 
-    Tasks are separate learning problems and may differ in width.
+    Tasks are separate learning problems and may differ in width. Problems that share their features, such as
+    resamplings of one table, are `variants`: an array of structs for each row, whose fields stand in for its
+    columns. The rows are stored once, and multiplied only as they are read.
+
+    `indicators` counts the indicators of each of the rows' `categories`.
     """
 
-    def __init__(self, rows: DataFrame, n_indicators: int = 0):
-        shapes = rows.groupBy("task").agg(F.count("*"), F.max(F.size("features")))
-        shapes = sorted(collect_bounded(shapes, "tasks", MAX_TASKS))
+    def __init__(self, rows: DataFrame, indicators: Sequence[int] = (), variants: Column | None = None):
         self.spark = rows.sparkSession
-        self.n_indicators = n_indicators
+        self.indicators = list(indicators)
+        self._variants = variants
+        shapes = self.expanded(rows).groupBy("task").agg(F.count("*"), F.max(F.size("features")))
+        shapes = sorted(collect_bounded(shapes, "tasks", MAX_TASKS))
         self.sizes: dict[str, int] = {task: size for task, size, _ in shapes}
         self.widths: dict[str, int] = {task: width for task, _, width in shapes}
-        n_cells = sum(size * width for _, size, width in shapes)
-        self.n_partitions = _partitions_for(n_cells)
-        self.rows = laid_out(rows.withColumn("label", F.col("label").cast("double")), n_cells, ["task"])
-        self._by_task = OncePerKey()
+        self.n_cells = sum(size * width for _, size, width in shapes)
+        self.n_partitions = _partitions_for(self.n_cells)
+        self.stored = laid_out(rows.withColumn("label", F.col("label").cast("double")), self.n_cells, ["task"])
+        self.rows = self.expanded(self.stored)
 
     @classmethod
     def of_table(
@@ -85,19 +96,22 @@ class Examples:
         seed: int | None = None,
         stratify: bool = True,
         label: ColumnOrName = "label",
+        keep: Sequence[str] = (),
+        variants: Column | None = None,
     ) -> "Examples":
         """A table with `row_id` and `label` as a single task. With a seed, rows get a random `position`."""
-        rows = df.select("row_id", *named(label=column(label), task=F.lit(SINGLE_TASK), features=layout.features()))
+        rows = df.select("row_id", *keep, *named(label=column(label), task=F.lit(SINGLE_TASK), **layout.arrays()))
         if seed is not None:
             rows = random_order(rows, "row_id", seed, strata=["label"] if stratify else []).drop("group_rows")
-        return cls(rows, layout.n_indicators)
-
-    def of_task(self, task: str) -> DataFrame:
-        """One task's rows, stored apart on first use so that its many fits never read the other tasks."""
-        if len(self.sizes) == 1:
-            return self.rows
-        n_cells = self.sizes[task] * self.widths[task]
-        return self._by_task.get(task, lambda: laid_out(self.rows.where(F.col("task") == task), n_cells))
+        return cls(rows, [len(values) for values in layout.categories.values()], variants)
+
+    def expanded(self, rows: DataFrame) -> DataFrame:
+        """Stored rows, once for each of their variants."""
+        if self._variants is None:
+            return rows
+        each = rows.withColumn("_variant", F.explode(self._variants))
+        fields = each.schema["_variant"].dataType.names
+        return each.withColumns({name: F.col("_variant")[name] for name in fields}).drop("_variant")
 
 
 def laid_out(rows: DataFrame, n_cells: int, together: Sequence[str] = ()) -> DataFrame:

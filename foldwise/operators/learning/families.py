@@ -5,19 +5,28 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.errors import IllegalArgumentException
+from pyspark.ml import Estimator
 
 from foldwise.operators.learning import generative, linear, mllib
 from foldwise.operators.learning.adaboost import fit_adaboost
-from foldwise.operators.learning.configs import Fit
+from foldwise.operators.learning.configs import OWN_FAMILY, Fit
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.models import Model
 from foldwise.operators.learning.neighbours import fit_neighbours
-from foldwise.runtime import concurrently
+from foldwise.runtime import MAX_CONCURRENT_JOBS, concurrently
 
 MAX_NEWTON_WIDTH = 256
 
+
+def fit_own_learner(data: FoldedExamples, fit: Fit) -> Model:
+    """A caller's MLlib estimator, or any object whose `fit` turns prepared training rows into a `Model`."""
+    learner, rows = fit.config.learner, data.training_rows(fit.split)
+    return mllib.fit_estimator(learner, rows) if isinstance(learner, Estimator) else learner.fit(rows)
+
+
 # Families whose fits all share their passes over the data.
 SHARED_PASS_FAMILIES: dict[str, Callable[[FoldedExamples, Sequence[Fit]], list]] = {
     "baseline": linear.train_baseline,
@@ -37,14 +46,15 @@ SEPARATE_FAMILIES: dict[str, Callable[[FoldedExamples, Fit], Model]] = {
     "svm": mllib.fit_svm,
     "network": mllib.fit_network,
     "knn": fit_neighbours,
-    "bagging": partial(mllib.fit_forest, features="all"),
-    "extra_trees": partial(mllib.fit_forest, bootstrap=False),
+    "bagging": mllib.fit_forest,
+    "extra_trees": mllib.fit_forest,
     "forest": mllib.fit_forest,
-    "forest_regressor": partial(mllib.fit_forest, features="0.5"),
+    "forest_regressor": mllib.fit_forest,
     "tree": mllib.fit_tree,
+    "tree_regressor": mllib.fit_tree,
 }
 FAMILIES = (*SHARED_PASS_FAMILIES, *SEPARATE_FAMILIES)
-REGRESSION_FAMILIES = ("baseline", "ridge", "boosting_regressor", "forest_regressor")
+REGRESSION_FAMILIES = ("baseline", "ridge", "boosting_regressor", "forest_regressor", "tree_regressor")
 
 
 @dataclass(frozen=True)
@@ -55,6 +65,12 @@ class Outcome:
     seconds: float = 0.0
     error: str | None = None
 
+    @classmethod
+    def of(cls, result: Model | Exception, seconds: float) -> "Outcome":
+        if isinstance(result, Exception):
+            return cls(error=f"{type(result).__name__}: {result}")
+        return cls(result, seconds)
+
     def or_fail(self, name: str) -> Model:
         if self.model is None:
             raise ValueError(f"Cannot fit {name}: {self.error}.")
@@ -69,8 +85,23 @@ def fit_all(data: FoldedExamples, fits: Iterable[Fit]) -> dict[Fit, Outcome]:
             outcomes[fit] = Outcome(error=obstacle)
         else:
             batches[fit.config.family if _shares_passes(data, fit) else fit].append(fit)
-    slowest_first = sorted(batches.values(), key=lambda batch: FAMILIES.index(batch[0].config.family))
-    for fitted in concurrently(data.spark, partial(_fit_batch, data), slowest_first):
+    waiting = defaultdict(set)
+    for fit in chain(*batches.values()):
+        waiting[fit.split].add(fit)
+
+    def run(batch: Sequence[Fit]) -> dict[Fit, Outcome]:
+        fitted = _fit_batch(data.view_for(batch[0].config), batch)
+        for fit in batch:
+            waiting[fit.split].discard(fit)
+            if not waiting[fit.split]:
+                data.release(fit.split)
+        return fitted
+
+    # Splits take turns in waves, so that only a few are cached at a time. Each wave starts with its slowest fits.
+    waves = {split: place // MAX_CONCURRENT_JOBS for place, split in enumerate(waiting)}
+    order = (OWN_FAMILY, *FAMILIES)
+    queue = sorted(batches.values(), key=lambda batch: (waves[batch[0].split], order.index(batch[0].config.family)))
+    for fitted in concurrently(data.spark, run, queue):
         outcomes |= fitted
     return outcomes
 
@@ -82,8 +113,8 @@ def fit_or_fail(data: FoldedExamples, fits: Sequence[Fit]) -> list[Model]:
 
 
 def _obstacle(data: FoldedExamples, fit: Fit) -> str | None:
-    training, family = data.training_sets.get(fit.split), fit.config.family
-    if family not in FAMILIES:
+    training, family = data.view_for(fit.config).training_sets.get(fit.split), fit.config.family
+    if family not in FAMILIES and (family != OWN_FAMILY or fit.config.learner is None):
         return f"unknown family {family!r}"
     if training is None or training.n_rows == 0:
         return "no training rows"
@@ -106,9 +137,11 @@ def _fit_batch(data: FoldedExamples, batch: Sequence[Fit]) -> dict[Fit, Outcome]
         if _shares_passes(data, batch[0]):
             models = SHARED_PASS_FAMILIES[family](data, batch)
         else:
-            fit_one = mllib.fit_wide_logistic if family == "logistic" else SEPARATE_FAMILIES[family]
+            fit_one = (SEPARATE_FAMILIES | {"logistic": mllib.fit_wide_logistic, OWN_FAMILY: fit_own_learner})[family]
             models = [fit_one(data, fit) for fit in batch]
     except (ValueError, ArithmeticError, IllegalArgumentException) as error:
-        return dict.fromkeys(batch, Outcome(error=f"{type(error).__name__}: {error}"))
+        if len(batch) > 1:
+            return _fit_batch(data, batch[: len(batch) // 2]) | _fit_batch(data, batch[len(batch) // 2 :])
+        models = [error]
     seconds = (time.perf_counter() - started) / len(batch)
-    return {fit: Outcome(model, seconds) for fit, model in zip(batch, models, strict=True)}
+    return {fit: Outcome.of(result, seconds) for fit, result in zip(batch, models, strict=True)}

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.operators.learning.category_means import CategoryMeans
 from foldwise.operators.learning.configs import Config, Fit, Split
 from foldwise.operators.learning.examples import SINGLE_TASK, Examples, FeatureLayout
 from foldwise.operators.learning.families import fit_or_fail
@@ -13,6 +14,7 @@ from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.models import Model
 from foldwise.operators.learning.preparation import Preparation
 from foldwise.operators.tables.sampling import DEFAULT_SEED, HOLDOUT
+from foldwise.runtime import together
 
 WHOLE_TABLE = Split(SINGLE_TASK, HOLDOUT)
 
@@ -32,19 +34,37 @@ def by_name(names: Sequence[str], values: Column | str, *headings: str) -> Colum
 
 @dataclass(frozen=True)
 class FittedModels:
-    """Named models that share one layout and preparation."""
+    """Named models that share one layout and preparation. Those `on_compact_view` have a preparation of their own."""
 
     layout: FeatureLayout
     preparation: Preparation
     models: dict[str, Model]
+    category_means: CategoryMeans | None = None
+    compact_preparation: Preparation | None = None
+    on_compact_view: Sequence[str] = ()
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Add the prepared `features` to raw rows."""
-        return self.preparation.transform(df.withColumn("features", self.layout.features()))
+        return self.preparation.transform(self._unprepared(df))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `scores`, in the order of the models, to raw rows."""
-        return with_scores(self.prepare(df), list(self.models.values())).drop("features")
+        return self.with_features_and_scores(df).drop("features")
+
+    def with_features_and_scores(self, df: DataFrame) -> DataFrame:
+        """What `prepare` and `transform` add, in one go."""
+        outputs = {name: f"_score_{index}" for index, name in enumerate(self.models)}
+        rows = self._unprepared(df)
+        if self.on_compact_view:
+            rows = self.compact_preparation.transform(rows.withColumn("_raw", F.col("features")))
+            for name in self.on_compact_view:
+                rows = self.models[name].with_score(rows, outputs[name])
+            rows = rows.withColumn("features", F.col("_raw")).drop("_raw")
+        rows = self.preparation.transform(rows)
+        for name, model in self.models.items():
+            if name not in self.on_compact_view:
+                rows = model.with_score(rows, outputs[name])
+        return rows.withColumn("scores", F.array(*outputs.values())).drop(*outputs.values())
 
     def scores(self, df: DataFrame, name: str = "name", value: str = "score") -> DataFrame:
         """One row per `row_id` and model, with its probability or predicted value."""
@@ -56,12 +76,22 @@ class FittedModels:
         prepared = self.prepare(df).withColumn("margins", margins)
         return prepared.select("row_id", by_name(self.models, "margins", name, value))
 
+    def _unprepared(self, df: DataFrame) -> DataFrame:
+        rows = df.withColumns(self.layout.arrays())
+        return self.category_means.transform(rows) if self.category_means else rows
 
-def refit(data: FoldedExamples, layout: FeatureLayout, configs: Sequence[Config]) -> FittedModels:
-    """Fit configurations on all folds of a single table's examples."""
-    models = fit_or_fail(data, [Fit(WHOLE_TABLE, config) for config in configs])
-    names = [config.name for config in configs]
-    return FittedModels(layout, data.preparation(WHOLE_TABLE), dict(zip(names, models)))
+
+def refit(
+    data: FoldedExamples, layout: FeatureLayout, configs: Sequence[Config], task: str = SINGLE_TASK
+) -> FittedModels:
+    """Fit configurations on all folds of one task's examples."""
+    split = Split(task, HOLDOUT)
+    models, means = together(
+        data.spark, lambda: fit_or_fail(data, [Fit(split, each) for each in configs]), lambda: data.category_means(task)
+    )
+    by_name = dict(zip((config.name for config in configs), models))
+    compact = [config.name for config in configs if data.view_for(config) is not data]
+    return FittedModels(layout, data.preparation(split), by_name, means, data.compact.preparation(split), compact)
 
 
 def fit_models(

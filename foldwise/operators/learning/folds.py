@@ -1,9 +1,10 @@
 """Examples divided into folds: the training and held-out rows of every split, prepared without leakage."""
 
+import copy
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -12,11 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.learning.configs import Split
+from foldwise.operators.learning.category_means import CategoryMeans, FoldMeans
+from foldwise.operators.learning.configs import COMPACT_VIEW_FAMILIES, Config, Split
 from foldwise.operators.learning.examples import Examples, task_blocks
 from foldwise.operators.learning.preparation import Preparation, describe_training_sets
 from foldwise.operators.tables.sampling import DEFAULT_SEED, HOLDOUT
-from foldwise.runtime import OncePerKey, materialize
+from foldwise.runtime import OncePerKey
 
 # A function of prepared features and labels whose value on all rows is the sum of its values on any parts.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -49,6 +51,10 @@ class FoldedExamples:
     """Examples with a `fold` per row, and a preparation for every way of leaving one fold out.
 
     Without a `fold` expression all rows are training rows of the split that leaves out the holdout.
+    Learners draw from `seed`, or from their task's own in `task_seeds`.
+
+    Categories have two views. This one suits linear models: indicators for the columns that have them, and
+    label means for the others. In the `compact` one every column is a single number, its label mean.
     """
 
     def __init__(
@@ -58,14 +64,47 @@ class FoldedExamples:
         fill: str = "mean",
         standardize: bool = True,
         seed: int = DEFAULT_SEED,
+        task_seeds: Mapping[str, int] | None = None,
     ):
         self.spark = examples.spark
         self.examples = examples
         self.seed = seed
-        self._fold = F.lit(0) if fold is None else fold
-        self.rows = examples.rows.withColumn("fold", self._fold)
+        self._task_seeds = task_seeds or {}
+        fold = F.lit(0) if fold is None else fold
+        self._means = FoldMeans(examples, fold) if examples.indicators else None
+        self._mean_folds = self._means.left_out if self._means else []
+        self._n_means = len(examples.indicators) * len(self._mean_folds)
+        self.rows = self._means.encoded_rows() if self._means else examples.rows.withColumn("fold", fold)
         self._vectors = OncePerKey()
-        self.training_sets = describe_training_sets(examples, self.rows, fill, standardize)
+        self.training_sets = describe_training_sets(examples, self.rows, fill, standardize, self._n_means)
+        self.compact = self
+        if self._means:
+            self.compact = self._narrowed(lambda split: self._in_view(split, with_indicators=False))
+            self.training_sets = self._narrowed(lambda split: self._in_view(split, with_indicators=True)).training_sets
+
+    def view_for(self, config: Config) -> "FoldedExamples":
+        """The view that suits a configuration's family."""
+        return self.compact if config.family in COMPACT_VIEW_FAMILIES else self
+
+    def keeping(self, columns: Collection[int]) -> "FoldedExamples":
+        """Both views with only some of the table's columns, counted through the numbers and then the categories."""
+
+        def is_kept(split: Split) -> np.ndarray:
+            n_numbers, counts = self._n_numbers(split), self.examples.indicators
+            categories = n_numbers + np.arange(len(counts))
+            owners = [np.arange(n_numbers), categories.repeat(counts or 0), categories.repeat(len(self._mean_folds))]
+            return np.isin(np.concatenate(owners), list(columns))
+
+        narrowed = self._narrowed(is_kept)
+        narrowed.compact = self.compact._narrowed(is_kept)
+        return narrowed
+
+    def category_means(self, task: str) -> CategoryMeans | None:
+        """What encodes the categories of new rows, if the examples have any."""
+        return self._means and self._means.for_new_rows(task)
+
+    def seed_of(self, split: Split) -> int:
+        return self._task_seeds.get(split.task, self.seed)
 
     def validation_splits(self) -> list[Split]:
         """One split per task and fold."""
@@ -88,16 +127,18 @@ class FoldedExamples:
         return self._prepared(split, ~F.col("fold").isin(split.fold, HOLDOUT))
 
     def training_vectors(self, split: Split) -> DataFrame:
-        """The `training_rows` as `row_id`, `label` and an MLlib `_vector`, stored once for all of the split's fits.
+        """The `training_rows` as `row_id`, `label` and an MLlib `_vector`, cached until the split is released.
 
-        MLlib plans and scans its input several times per fit, which costs far less on stored rows.
+        MLlib scans its input several times per fit. A lost part of the cache is rebuilt from the stored examples.
         """
+        vector = array_to_vector("features").alias("_vector")
+        return self._vectors.get(split, lambda: self.training_rows(split).select("row_id", "label", vector).persist())
 
-        def store() -> DataFrame:
-            vector = array_to_vector("features").alias("_vector")
-            return materialize(self.training_rows(split).select("row_id", "label", vector))
-
-        return self._vectors.get(split, store)
+    def release(self, split: Split) -> None:
+        """Free what was cached for a split's fits."""
+        for view in (self, self.compact):
+            if (vectors := view._vectors.pop(split)) is not None:
+                vectors.unpersist()
 
     def held_out_rows(self, split: Split) -> DataFrame:
         """The rows of the fold that a split leaves out, prepared like its training rows."""
@@ -108,7 +149,7 @@ class FoldedExamples:
         by_split = defaultdict(list)
         for split, request in requests:
             by_split[split].append(request)
-        widths = {split.task: self.examples.widths[split.task] for split in by_split}
+        widths = {split.task: self.examples.widths[split.task] + self._n_means for split in by_split}
         return SharedPass(widths, {split: self.preparation(split) for split in by_split}, dict(by_split))
 
     def totals(self, requests: Mapping[Hashable, tuple[Split, Statistic]]) -> dict[Hashable, np.ndarray]:
@@ -127,8 +168,24 @@ class FoldedExamples:
         return {key: sums[number] for number, key in enumerate(requests)}
 
     def _prepared(self, split: Split, condition: Column) -> DataFrame:
-        rows = self.examples.of_task(split.task).withColumn("fold", self._fold)
-        return self.preparation(split).transform(rows.where(condition))
+        return self.preparation(split).transform(self.rows.where((F.col("task") == split.task) & condition))
+
+    def _n_numbers(self, split: Split) -> int:
+        return self.examples.widths[split.task] - sum(self.examples.indicators)
+
+    def _in_view(self, split: Split, with_indicators: bool) -> np.ndarray:
+        counts = self.examples.indicators
+        means = [fold == split.fold and not (with_indicators and n) for n in counts for fold in self._mean_folds]
+        return np.array([True] * self._n_numbers(split) + [with_indicators] * sum(counts) + means)
+
+    def _narrowed(self, is_wanted: Callable[[Split], np.ndarray]) -> "FoldedExamples":
+        view = copy.copy(self)
+        view.compact, view._vectors = view, OncePerKey()
+        view.training_sets = {
+            split: replace(training, preparation=training.preparation.narrowed(is_wanted(split)))
+            for split, training in self.training_sets.items()
+        }
+        return view
 
 
 def _sum_statistics(work: SharedPass, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

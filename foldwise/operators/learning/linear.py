@@ -21,6 +21,8 @@ from foldwise.operators.learning.preparation import TrainingSet
 MAX_NEWTON_PASSES = 60
 # A search ends when its next step would lower the loss per row by less than this.
 LOSS_TOLERANCE = 1e-11
+# Keeps least squares solvable on collinear features under a pure L1 penalty.
+SMALLEST_L2_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,21 +46,29 @@ def train_baseline(data: FoldedExamples, fits: Sequence[Fit]) -> list[LinearMode
 
 
 def train_ridge(data: FoldedExamples, fits: Sequence[Fit], classify: bool = False) -> list[LinearModel]:
-    """Minimise the squared error plus `alpha` times the squared weights; to `classify`, on labels -1 and 1."""
+    """Minimise the squared error plus `alpha` times the squared weights; to `classify`, on labels -1 and 1.
+
+    An `l1_ratio` turns that share of the penalty into one on the weights' sizes.
+    """
     statistic = partial(_normal_equations, classify)
     sums = data.totals({fit.split: (fit.split, statistic) for fit in fits})
     models = []
     for split, config in fits:
         width = data.training_sets[split].width
         system = sums[split].reshape(width + 1, width + 2)
-        penalty = np.diag(_except_intercept(config.params.get("alpha", 1.0), width))
-        solution = np.linalg.solve(system[:, :-1] + penalty, system[:, -1])
+        settings = config.effective()
+        penalty, l1_ratio = _except_intercept(settings["alpha"], width), settings.get("l1_ratio") or 0.0
+        curvature = system[:, :-1] + np.diag(penalty * max(1 - l1_ratio, SMALLEST_L2_SHARE))
+        solution = _minimise_with_l1(curvature, system[:, -1], penalty * l1_ratio, np.zeros(width + 1))
         models.append(LinearModel(float(solution[0]), solution[1:], not classify))
     return models
 
 
-def train_logistic(data: FoldedExamples, fits: Sequence[Fit]) -> list[LinearModel]:
-    """Minimise `C` times the summed log loss plus an elastic-net penalty mixed by `l1_ratio`."""
+def train_logistic(data: FoldedExamples, fits: Sequence[Fit]) -> list[LinearModel | ArithmeticError]:
+    """Minimise `C` times the summed log loss plus an elastic-net penalty mixed by `l1_ratio`.
+
+    A fit that does not converge gives an error in place of its model.
+    """
     searches = {fit: _NewtonSearch(data.training_sets[fit.split], fit.config.params) for fit in fits}
     for _ in range(MAX_NEWTON_PASSES):
         unfinished = {fit: (fit.split, search.statistic()) for fit, search in searches.items() if not search.done}
@@ -66,7 +76,8 @@ def train_logistic(data: FoldedExamples, fits: Sequence[Fit]) -> list[LinearMode
             break
         for fit, sums in data.totals(unfinished).items():
             searches[fit].advance(sums)
-    return [LinearModel(float(searches[fit].best[0]), searches[fit].best[1:]) for fit in fits]
+    unconverged = ArithmeticError(f"no convergence in {MAX_NEWTON_PASSES} passes")
+    return [LinearModel(float(each.best[0]), each.best[1:]) if each.done else unconverged for each in searches.values()]
 
 
 class _NewtonSearch:

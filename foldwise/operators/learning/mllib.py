@@ -24,8 +24,6 @@ from foldwise.operators.learning.linear import LinearModel
 from foldwise.operators.learning.models import ArrayModel
 from foldwise.operators.relational.ordering import random_unit
 
-DEEPEST_TREE = 30
-
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "label"}
 
 
@@ -47,55 +45,62 @@ class MllibModel:
 
 def fit_tree(data: FoldedExamples, fit: Fit) -> MllibModel:
     """One decision tree."""
-    return _fitted(DecisionTreeRegressor(**_tree_settings(data, fit, default_depth=6)), _training_frame(data, fit))
+    return _fitted(DecisionTreeRegressor(**_tree_settings(data, fit)), _training_frame(data, fit))
 
 
-def fit_forest(data: FoldedExamples, fit: Fit, bootstrap: bool = True, features: str = "sqrt") -> MllibModel:
-    """Averaged trees, varied by `bootstrap` samples and by the subsets of `features` tried at each split."""
-    params = fit.config.params
+def fit_forest(data: FoldedExamples, fit: Fit) -> MllibModel:
+    """Averaged trees, varied by `bootstrap` samples and by the subsets of features tried at each split."""
+    settings = fit.config.effective()
     estimator = RandomForestRegressor(
-        numTrees=int(params.get("n_estimators", 40)),
-        bootstrap=params.get("bootstrap", bootstrap),
-        featureSubsetStrategy=_feature_subsets(params.get("max_features", features)),
-        **_tree_settings(data, fit, default_depth=7),
+        numTrees=int(settings["n_estimators"]),
+        bootstrap=settings["bootstrap"],
+        subsamplingRate=settings["subsample"],
+        featureSubsetStrategy=_feature_subsets(settings["max_features"]),
+        **_tree_settings(data, fit),
     )
     return _fitted(estimator, _training_frame(data, fit))
 
 
 def fit_boosting(data: FoldedExamples, fit: Fit, regression: bool = False) -> MllibModel:
     """Gradient-boosted trees. With `validation_percent`, they stop when those rows' loss stops falling."""
-    params, training = fit.config.params, _training_frame(data, fit)
+    settings, training = fit.config.effective(), _training_frame(data, fit)
     estimator = (GBTRegressor if regression else GBTClassifier)(
-        maxIter=int(params.get("n_estimators", 25)),
-        stepSize=min(params.get("learning_rate", 0.2), 1.0),
-        subsamplingRate=params.get("subsample", 1.0),
-        featureSubsetStrategy=_feature_subsets(params.get("max_features")),
-        **_tree_settings(data, fit, default_depth=3),
+        maxIter=int(settings["n_estimators"]),
+        stepSize=settings["learning_rate"],
+        subsamplingRate=settings["subsample"],
+        featureSubsetStrategy=_feature_subsets(settings["max_features"]),
+        **_tree_settings(data, fit),
     )
-    if "validation_percent" in params:
-        is_set_aside = random_unit("row_id", data.seed) < params["validation_percent"] / 100
+    if settings["validation_percent"]:
+        is_set_aside = random_unit("row_id", data.seed_of(fit.split)) < settings["validation_percent"] / 100
         training = training.withColumn("_set_aside", is_set_aside)
-        estimator.setParams(validationIndicatorCol="_set_aside", validationTol=0.0)
+        estimator.setParams(validationIndicatorCol="_set_aside", validationTol=settings["validation_tolerance"])
     return _fitted(estimator, training)
 
 
 def fit_network(data: FoldedExamples, fit: Fit) -> MllibModel:
     """A feed-forward network with sigmoid `hidden_layers`."""
-    params = fit.config.params
-    layers = [data.training_sets[fit.split].width, *map(int, params.get("hidden_layers", [10])), 2]
+    settings = fit.config.effective()
+    layers = [data.training_sets[fit.split].width, *map(int, settings["hidden_layers"]), 2]
     estimator = MultilayerPerceptronClassifier(
-        layers=layers, maxIter=int(params.get("max_iter", 30)), blockSize=1024, seed=data.seed, **_COLUMNS
+        layers=layers, maxIter=int(settings["max_iter"]), blockSize=1024, seed=data.seed_of(fit.split), **_COLUMNS
     )
     return _fitted(estimator, _training_frame(data, fit))
 
 
+def fit_estimator(estimator: Estimator, rows: DataFrame) -> MllibModel:
+    """Any MLlib classifier or regressor, on rows with `features` and a `label`."""
+    own_copy = estimator.copy().setParams(**_COLUMNS)
+    return _fitted(own_copy, rows.withColumn("_vector", array_to_vector("features")))
+
+
 def fit_svm(data: FoldedExamples, fit: Fit) -> ArrayModel:
     """A support-vector classifier with a linear or an approximated radial or polynomial `kernel`."""
-    params, training = fit.config.params, data.training_sets[fit.split]
-    estimator = LinearSVC(maxIter=int(params.get("max_iter", 50)), **_penalty_settings(data, fit))
-    if params.get("kernel", "linear") == "linear":
+    settings, training = fit.config.effective(), data.training_sets[fit.split]
+    estimator = LinearSVC(maxIter=int(settings["max_iter"]), **_penalty_settings(data, fit))
+    if settings["kernel"] == "linear":
         return _coefficients(estimator.fit(_training_frame(data, fit)))
-    lift = random_features(params, training.width, data.seed)
+    lift = random_features(settings, training.width, data.seed_of(fit.split))
     lifted = map_matrix(lift.apply, "features", "array<double>")
     vectors = data.training_rows(fit.split).select("label", array_to_vector(lifted).alias("_vector"))
     return KernelMachine(lift, _coefficients(estimator.fit(_weighted(vectors, data, fit))))
@@ -118,21 +123,23 @@ def _weighted(rows: DataFrame, data: FoldedExamples, fit: Fit) -> DataFrame:
     return rows.withColumn("_weight", F.expr(f"if(label = 1, {positive}, {negative})"))
 
 
-def _tree_settings(data: FoldedExamples, fit: Fit, default_depth: int) -> dict:
-    params = fit.config.params
-    leaf = params.get("min_samples_leaf", 1)
+def _tree_settings(data: FoldedExamples, fit: Fit) -> dict:
+    settings = fit.config.effective()
+    leaf = settings["min_samples_leaf"]
     return _COLUMNS | {
         "weightCol": "_weight",
-        "maxDepth": int(min(params.get("max_depth", default_depth) or DEEPEST_TREE, DEEPEST_TREE)),
+        "maxDepth": int(settings["max_depth"]),
         "minInstancesPerNode": math.ceil(leaf * data.training_sets[fit.split].n_rows if leaf < 1 else leaf),
-        "maxBins": int(params.get("max_bins", 32)),
-        "seed": data.seed,
+        "minWeightFractionPerNode": settings["min_weight_fraction_leaf"],
+        "maxBins": int(settings["max_bins"]),
+        "seed": data.seed_of(fit.split),
     }
 
 
 def _penalty_settings(data: FoldedExamples, fit: Fit) -> dict:
-    """MLlib penalises the mean loss, where `C` multiplies the summed one."""
-    strength = 1 / (fit.config.params.get("C", 1.0) * data.training_sets[fit.split].n_rows)
+    """MLlib penalises the weighted mean of the loss, where `C` multiplies its weighted sum."""
+    settings = fit.config.effective()
+    strength = 1 / (settings["C"] * data.training_sets[fit.split].total_weight(settings["class_weight"]))
     return _COLUMNS | {"weightCol": "_weight", "regParam": strength, "standardization": False}
 
 

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import double_array, double_sql, integers
 from foldwise.functions.missing import finite, finite_sql
 from foldwise.operators.learning.configs import Split
-from foldwise.operators.learning.examples import MIN_CATEGORY_ROWS, MIN_CATEGORY_SHARE, Examples
+from foldwise.operators.learning.examples import Examples
 from foldwise.operators.relational.quantiles import quantile_columns, quantiles
 from foldwise.operators.tables.sampling import HOLDOUT
 from foldwise.operators.tables.statistics import commonest
@@ -44,6 +44,10 @@ class Preparation:
         )
         return df.withColumn("features", double_array(values))
 
+    def narrowed(self, wanted: np.ndarray) -> "Preparation":
+        """The same for those of its positions at which `wanted` is true."""
+        return Preparation(*(values[wanted[self.positions]] for values in astuple(self)))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -67,29 +71,35 @@ class TrainingSet:
             return self.n_rows / (2 * (self.n_rows - self.label_sum)), self.n_rows / (2 * self.label_sum)
         return float((setting or {}).get("0", 1)), float((setting or {}).get("1", 1))
 
+    def total_weight(self, setting: str | dict | None) -> float:
+        """What all rows weigh together under a `class_weight` setting."""
+        negative, positive = self.class_weights(setting)
+        return negative * (self.n_rows - self.label_sum) + positive * self.label_sum
+
 
 def describe_training_sets(
-    examples: Examples, rows: DataFrame, fill: str, standardize: bool
+    examples: Examples, rows: DataFrame, fill: str, standardize: bool, n_means: int = 0
 ) -> dict[Split, TrainingSet]:
-    """The training set of every split of `rows`, which are the examples with their `fold`.
+    """The training set of every split of `rows`, which are the examples with their `fold` and `n_means` more features.
 
     Moments are taken once per fold and merged, so the cost does not grow with the number of splits.
     Indicators are not scaled, and a feature without any training value becomes 0.
     """
     if fill not in FILL_STRATEGIES:
         raise ValueError(f"Unknown fill strategy {fill!r}.")
-    moments = _fold_moments(rows, examples.widths)
+    widths, n_indicators = {task: width + n_means for task, width in examples.widths.items()}, sum(examples.indicators)
+    moments = _fold_moments(rows, widths)
     folds = sorted({HOLDOUT, *(fold for by_fold in moments.values() for fold in by_fold)})
-    fills = None if fill == "mean" else _ordered_fills(examples, rows, folds, fill)
+    fills = None if fill == "mean" else _ordered_fills(examples, rows, folds, fill, n_indicators + n_means)
 
     training_sets = {}
     for task, by_fold in moments.items():
         for left_out in sorted({HOLDOUT, *by_fold}):
             parts = [part for fold, part in sorted(by_fold.items()) if fold not in (left_out, HOLDOUT)]
-            stacked = np.reshape(parts, (len(parts), examples.widths[task] + 1, 5))
+            stacked = np.reshape(parts, (len(parts), widths[task] + 1, 5))
             split = Split(task, left_out)
             given = None if fills is None else fills[split]
-            training_sets[split] = _merge(stacked, given, standardize, examples.n_indicators)
+            training_sets[split] = _merge(stacked, given, standardize, n_indicators, n_means)
     return training_sets
 
 
@@ -107,10 +117,10 @@ def _fold_moments(rows: DataFrame, widths: dict[str, int]) -> dict[str, dict[int
 
 
 def _ordered_fills(
-    examples: Examples, rows: DataFrame, folds: Sequence[int], fill: str
+    examples: Examples, rows: DataFrame, folds: Sequence[int], fill: str, n_derived: int
 ) -> dict[Split, dict[int, float]]:
     """The median or commonest training value per split and numeric position."""
-    numbers = F.slice("features", 1, F.size("features") - examples.n_indicators)
+    numbers = F.slice("features", 1, F.size("features") - n_derived)
     cells = (
         rows.where(F.col("fold") != HOLDOUT)
         .withColumn("left_out", F.explode(F.array_remove(integers(folds), F.col("fold"))))
@@ -129,7 +139,9 @@ def _ordered_fills(
     return fills
 
 
-def _merge(parts: np.ndarray, fills: dict[int, float] | None, standardize: bool, n_indicators: int) -> TrainingSet:
+def _merge(
+    parts: np.ndarray, fills: dict[int, float] | None, standardize: bool, n_indicators: int, n_means: int
+) -> TrainingSet:
     """Merge the moments of some folds into those of the filled training set."""
     n_rows, label_sum = parts[:, 0, :2].sum(axis=0)
     counts, sums, variances, minima, maxima = np.moveaxis(parts[:, 1:], 2, 0)
@@ -146,8 +158,8 @@ def _merge(parts: np.ndarray, fills: dict[int, float] | None, standardize: bool,
     scatter = (counts * (variances + (sums / np.maximum(counts, 1) - mean) ** 2)).sum(axis=0)
     deviation = np.sqrt((scatter + n_missing * (fill - mean) ** 2) / max(n_rows, 1))
 
-    is_number = np.arange(width) < width - n_indicators
-    kept = np.flatnonzero(is_number | (total >= max(MIN_CATEGORY_ROWS, MIN_CATEGORY_SHARE * n_rows)))
+    is_number = np.repeat([True, False, True], [width - n_indicators - n_means, n_indicators, n_means])
+    kept = np.flatnonzero(is_number | (total > 0))
     is_scaled = is_number & standardize
     centre, scale = np.where(is_scaled, mean, 0.0), np.where(is_scaled & (lowest < highest), deviation, 1.0)
     return TrainingSet(int(n_rows), float(label_sum), Preparation(kept, fill[kept], centre[kept], scale[kept]))

@@ -71,6 +71,10 @@ class Validator:
         """The model of a fit that has been run."""
         return self.outcomes[fit].or_fail(fit.config.name)
 
+    def errors(self) -> dict[str, str]:
+        """For each configuration with a failed fit, by name, why one of them failed."""
+        return {fit.config.name: outcome.error for fit, outcome in self.outcomes.items() if outcome.error}
+
     def report(self) -> DataFrame:
         """One row per fit so far, with its `fit_seconds` or its `error`."""
         rows = [(*fit.split, fit.config.name, each.seconds, each.error) for fit, each in self.outcomes.items()]
@@ -82,14 +86,14 @@ class Validator:
         outcomes = fit_all(self.data, [fit for fit in fits if fit not in self.outcomes])
         self._numbers |= {fit: number for number, fit in enumerate(outcomes, start=len(self.outcomes))}
         self.outcomes |= outcomes
-        in_one_pass, by_split = [], defaultdict(list)
+        by_view, by_split = defaultdict(list), defaultdict(list)
         for fit, outcome in outcomes.items():
             if isinstance(outcome.model, ArrayModel):
-                in_one_pass.append(fit)
+                by_view[self.data.view_for(fit.config)].append(fit)
             elif outcome.model is not None:
-                by_split[fit.split].append(fit)
-        actions = [partial(self._score_in_one_pass, in_one_pass)] if in_one_pass else []
-        actions += [partial(self._score_split, group) for group in by_split.values()]
+                by_split[self.data.view_for(fit.config), fit.split].append(fit)
+        actions = [partial(self._score_in_one_pass, view, group) for view, group in by_view.items()]
+        actions += [partial(self._score_split, view, group) for (view, _), group in by_split.items()]
         self._stored += together(self.data.spark, *actions)
 
     def _predictions(self, fits: Sequence[Fit]) -> DataFrame:
@@ -104,13 +108,13 @@ class Validator:
         stacked = union_all(parts or [small_table(spark, [], _STORED)])
         return stacked.coalesce(max(task_count(spark), n_rows // _PREDICTIONS_PER_TASK))
 
-    def _score_split(self, fits: Sequence[Fit]) -> tuple[set[Fit], DataFrame]:
-        scored = with_scores(self.data.held_out_rows(fits[0].split), [self.outcomes[fit].model for fit in fits])
+    def _score_split(self, view: FoldedExamples, fits: Sequence[Fit]) -> tuple[set[Fit], DataFrame]:
+        scored = with_scores(view.held_out_rows(fits[0].split), [self.outcomes[fit].model for fit in fits])
         numbered = F.arrays_zip(integers(self._numbers[fit] for fit in fits), "scores")
         return set(fits), materialize(scored.select("row_id", "label", F.inline(numbered).alias("fit", "score")))
 
-    def _score_in_one_pass(self, fits: Sequence[Fit]) -> tuple[set[Fit], DataFrame]:
-        work = self.data.shared_pass((fit.split, (self._numbers[fit], self.outcomes[fit].model)) for fit in fits)
+    def _score_in_one_pass(self, view: FoldedExamples, fits: Sequence[Fit]) -> tuple[set[Fit], DataFrame]:
+        work = view.shared_pass((fit.split, (self._numbers[fit], self.outcomes[fit].model)) for fit in fits)
         inputs = self.data.rows.select("task", "fold", F.col("row_id").cast("bigint"), "label", "features")
         return set(fits), materialize(inputs.mapInArrow(partial(_score_held_out, work), _STORED))
 

@@ -27,15 +27,14 @@ def auc_by_sample_size(
 
     One row per `task` and `percent`: the sample's `n_rows`, its mean `auc`, which is null if a fold would
     lack a class, and the `ratio` to the AUC of the largest sample. Every sample becomes a task of its own,
-    so all of their fits run together.
+    so all of their fits run together, on one stored copy of the rows.
     """
-    samples = (
-        random_order(rows, "row_id", seed, by=["task", "label"])
-        .withColumn("percent", F.explode(integers(percents)))
-        .where(is_in_sample(F.col("percent")))
-        .withColumn("task", F.concat_ws("%", "percent", "task"))
+    shuffled = random_order(rows, "row_id", seed, by=["task", "label"])
+    samples = F.transform(
+        F.filter(integers(percents), is_in_sample),
+        lambda percent: F.struct(F.concat_ws("%", percent, "task").alias("task")),
     )
-    data = FoldedExamples(Examples(samples.drop("percent", "group_rows")), fold_of_position(n_folds), seed=seed)
+    data = FoldedExamples(Examples(shuffled, variants=samples), fold_of_position(n_folds), seed=seed)
     scores = scores_by_config(Validator(data).fold_scores(fits_of(data.validation_splits(), [config])))
     aucs = {sample: fmean(folds[config]) for sample, folds in scores.items() if len(folds[config]) == n_folds}
 

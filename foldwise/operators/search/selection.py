@@ -25,7 +25,7 @@ from foldwise.operators.tables.cleaning import SchemaAlignment
 from foldwise.operators.tables.labels import fit_label_mapping
 from foldwise.operators.tables.sampling import DEFAULT_SEED, fold_of_position
 from foldwise.operators.tables.stages import Chain
-from foldwise.runtime import small_table, together
+from foldwise.runtime import together
 from foldwise.sources.portfolio_files import MAX_PORTFOLIO_ENTRIES
 
 
@@ -76,19 +76,6 @@ class PortfolioSelector(Predictor, ABC):
         fold = fold_of_position(n_folds, holdout_percent)
         return Validator(FoldedExamples(examples, fold, "median", seed=self.seed))
 
-    def _tabulate(self, validators: Sequence[Validator], columns: Mapping[str, Mapping[Config, object]]) -> DataFrame:
-        """Every entry with its value in each column, given as `name type`, and the first error it met."""
-        errors = dict(self.portfolio.rejected)
-        for validator in validators:
-            errors = {fit.config.name: each.error for fit, each in validator.outcomes.items() if each.error} | errors
-        by_name = [{config.name: value for config, value in values.items()} for values in columns.values()]
-        rows = [
-            (entry.name, entry.family, *(values.get(entry.name) for values in [*by_name, errors]))
-            for entry in self.portfolio.entries
-        ]
-        schema = ", ".join(["name string, family string", *columns, "error string"])
-        return small_table(validators[0].data.spark, rows, schema)
-
 
 class ScreeningSelector(PortfolioSelector):
     """Screens all entries on one holdout, cross-validates the best by AUC, and averages the top few.
@@ -126,7 +113,7 @@ class ScreeningSelector(PortfolioSelector):
             "mean_auc double": validated,
             "is_member boolean": {config: config in members for config in self.portfolio.runnable},
         }
-        self.leaderboard = self._tabulate([screen, validator], columns)
+        self.leaderboard = self.portfolio.tabulate(examples.spark, columns, validator.errors() | screen.errors())
         return validator, members
 
     def _threshold(self, validator: Validator, members: Sequence[Config]) -> float:
@@ -165,7 +152,7 @@ class StagedSelector(PortfolioSelector):
             "robust_score double": robust,
             "pick_order int": {config: order for order, config in enumerate(members, start=1)},
         }
-        self.leaderboard = self._tabulate([validator], columns).fillna(0, ["stage"])
+        self.leaderboard = self.portfolio.tabulate(examples.spark, columns, validator.errors()).fillna(0, ["stage"])
         return validator, members
 
     def _all_have_places(self, field: Sequence[Config]) -> bool:

@@ -69,6 +69,17 @@ def clip_values(df: DataFrame, columns: Sequence[str], low: float = -1e6, high:
     return df.withColumns({name: clip(name, low, high).cast(df.schema[name].dataType) for name in columns})
 
 
+@dataclass(frozen=True)
+class Cleaning:
+    """`normalize_missing` and `clip_values` as a stage, so that a saved model cleans the rows that it scores."""
+
+    numeric: Sequence[str]
+    categories: Sequence[str]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return clip_values(normalize_missing(df, [*self.numeric, *self.categories]), self.numeric)
+
+
 def recode_values(value: ColumnOrName, mapping: Mapping, other: object = None) -> Column:
     """Values replaced by a dictionary. Unlisted ones become `other`, or stay without it; null stays null."""
     unlisted = column(value) if other is None else F.when(column(value).isNotNull(), other)

@@ -100,3 +100,8 @@ class OncePerKey:
             if key not in self._values:
                 self._values[key] = compute()
             return self._values[key]
+
+    def pop(self, key: Hashable):
+        """Forget the key's value, and return it if there was one."""
+        with self._locks.setdefault(key, threading.Lock()):
+            return self._values.pop(key, None)

@@ -3,19 +3,22 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
 from foldwise.operators.features.clusters import fit_clusters
 from foldwise.operators.features.elimination import eliminate_backward, fit_hybrid_selection
 from foldwise.operators.features.explanation import shapley_contributions
-from foldwise.operators.learning import examples, families
-from foldwise.operators.learning.bagging import bootstrap_samples
-from foldwise.operators.learning.configs import Config
+from foldwise.operators.features.model_imputation import fit_model_imputer
+from foldwise.operators.learning import examples, families, linear
+from foldwise.operators.learning.bagging import bootstrap_samples, fit_bagged
+from foldwise.operators.learning.configs import OWN_FAMILY, Config
 from foldwise.operators.learning.examples import Examples, FeatureLayout, fit_layout
 from foldwise.operators.learning.fitting import fit_models
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.validation import Validator, fits_of
+from foldwise.operators.search.benchmarking import examples_per_seed
 from foldwise.operators.tables.sampling import fold_of_key, fold_of_position
 from foldwise.runtime import together
 from foldwise.sources.model_store import load_model, save_model
@@ -154,3 +157,80 @@ def test_many_survivors_become_components(table):
 def test_there_are_no_more_clusters_than_distinct_points(table):
     clusters = fit_clusters(table.withColumn("a", F.col("row_id") % 3), ["a"])
     assert clusters.centres.ravel() == approx([-(1.5**0.5), 0, 1.5**0.5])
+
+
+def test_both_logistic_solvers_agree_under_dictionary_weights(table, monkeypatch):
+    config = Config("tilted", "logistic", {"C": 0.02, "class_weight": {"1": 9}})
+    by_newton = scores_of(table, config)
+    monkeypatch.setattr(families, "MAX_NEWTON_WIDTH", 2)
+    assert scores_of(table, config) == approx(by_newton, abs=1e-4)
+
+
+def test_an_unconverged_or_oversized_fit_is_recorded_and_stops_no_other(table, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_NEWTON_PASSES", 3)
+    validator = Validator(FoldedExamples(Examples.of_table(table, LAYOUT), fold_of_key("row_id", 2)))
+    settings = {"easy": {"C": 1e-6}, "slow": {"C": 1e6}, "huge": {"min_samples_leaf": 3_000_000_000}}
+    predictions = validator.cross_validate([Config(name, "logistic", params) for name, params in settings.items()])
+    assert rows(predictions.select("name").distinct()) == [("easy",)]
+    assert "no convergence" in validator.errors()["slow"] and "impossible" in validator.errors()["huge"]
+
+
+def test_bounded_and_unread_settings_are_named():
+    config = Config("deep", "boosting", {"max_depth": 99, "learning_rate": 3, "n_estimators": 2000, "C": 1})
+    assert config.not_honoured() == ["max_depth", "learning_rate", "C"] and config.effective()["n_estimators"] == 2000
+
+
+def test_a_signal_in_rare_categories_is_learned_and_noise_in_unique_ones_is_not(spark):
+    table = spark.range(1_800).selectExpr(
+        "id AS row_id", "string(id % 200) AS employer", "string(id) AS ticket", "pmod(hash(id % 200), 2) AS label"
+    )
+    train, new = table.where("row_id < 1400"), table.where("row_id >= 1400")
+    configs = [Config("logistic", "logistic"), Config("tree", "tree", {"max_depth": 3})]
+    fitted = fit_models(train, fit_layout(train, [], ["employer", "ticket"]), configs)
+    scored = fitted.scores(new).join(new, "row_id").toPandas()
+    assert [brute_force.auc(own.label, own.score) > 0.99 for _, own in scored.groupby("name")] == [True, True]
+
+
+def test_linear_models_see_indicators_and_trees_one_number_per_column(table):
+    layout = fit_layout(table, LAYOUT.numeric, ["kind"])
+    data = FoldedExamples(Examples.of_table(table, layout), fold_of_key("row_id", 2))
+    views = [data.view_for(Config(family, family)) for family in ("logistic", "forest")]
+    assert [view.training_sets[data.validation_splits()[0]].width for view in views] == [5, 4]
+    assert data.keeping([0, 3]).training_sets[data.final_splits()[0]].width == 3
+
+
+def test_features_are_stored_once_however_many_seeds_and_bags(table, monkeypatch):
+    stored = []
+
+    def recorded(*arguments, lay_out=examples.laid_out):
+        stored.append(lay_out(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(examples, "laid_out", recorded)
+    seeded = examples_per_seed(table.withColumns({"task": F.lit("t"), **LAYOUT.arrays()}), range(6))
+    bagged = fit_bagged(table, LAYOUT, Config("logistic", "logistic"), n_bags=8)
+    assert [frame.count() for frame in stored] == [300, 300] and sum(seeded.sizes.values()) == 1_800
+    assert len({models[0].intercept for _, models in bagged.committee.fits}) == 8
+
+
+def test_a_folds_cache_is_freed_when_its_fits_end(spark, table):
+    data = FoldedExamples(Examples.of_table(table, LAYOUT), fold_of_key("row_id", 2))
+    cached = [data.training_vectors(split) for split in data.validation_splits()]
+    Validator(data).cross_validate([Config("stump", "tree", {"max_depth": 1})])
+    assert not any(frame.storageLevel.useMemory for frame in cached)
+
+
+def test_boosting_stops_early_on_noise(table):
+    noise = table.withColumn("label", F.pmod(F.hash("row_id"), F.lit(2)))
+    config = Config("boosting", "boosting", {"n_estimators": 60, "validation_percent": 30})
+    assert fit_models(noise, LAYOUT, [config], "mean").models["boosting"].model.getNumTrees < 20
+
+
+def test_any_mllib_estimator_is_fitted_like_a_built_in_family(table):
+    own = Config("mine", OWN_FAMILY, learner=LogisticRegression(regParam=1 / 300, standardization=False))
+    assert scores_of(table, own) == approx(brute_force.logistic_scores(STANDARDIZED, LABELS, STANDARDIZED), abs=1e-3)
+
+
+def test_an_imputer_can_predict_every_category(spark):
+    table = spark.range(400).selectExpr("id AS row_id", "double(id % 80) AS x", "concat('v', id % 80) AS kind")
+    assert len(fit_model_imputer(table, ["kind"], ["x"]).passes[-1]["kind"].margins) == 80
