@@ -35,6 +35,9 @@ FEATURES = NUMERIC_FEATURES + CATEGORY_FEATURES
 NUMERIC_LAYOUT = FeatureLayout(NUMERIC_FEATURES)
 DEFAULTED = LabelMapping("defaulted", ("no", "yes"))
 ID_AND_TARGETS = ("row_id", "defaulted", "profit")
+LOT_MEASURES = ("weight_kg", "size_mm", "sugar", "firmness", "moisture", "store_temp", "blemishes", "storage_days")
+LOT_CATEGORIES = ("variety", "region", "grower")
+GRADES = ("compost", "drying", "juice", "premium", "table")
 # Placeholder values that stand for "unknown".
 PLACEHOLDERS = {"bureau_score": 0}
 # Datasets with fewer rows of a class are too small to validate on.
@@ -69,6 +72,11 @@ def new_loans(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
     return distinct_rows(sent, ["row_id"], sent.columns if columns is None else columns)
 
 
+def new_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harvest lots to score, each once although some were sent twice."""
+    return load_table(spark, data_dir, "new_lots").distinct()
+
+
 def task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection of encoded datasets, each being a `task`."""
     return load_table(spark, data_dir, "task_rows").withColumnRenamed("dataset", "task")

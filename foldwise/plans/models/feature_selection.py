@@ -19,9 +19,10 @@ from foldwise.operators.tables.imputation import fit_imputer
 from foldwise.operators.tables.sampling import DEFAULT_SEED, fold_of_key, fold_of_position
 from foldwise.plans import inputs
 from foldwise.plans.inputs import NUMERIC_FEATURES, NUMERIC_LAYOUT
-from foldwise.runtime import small_table
+from foldwise.runtime import small_table, together
 
 FOREST = Config("forest", "forest", {"n_estimators": 100, "max_depth": 6, "min_samples_leaf": 5})
+REGRESSION_FOREST = Config("forest", "forest_regressor", FOREST.params)
 ELIMINATION_FOLDS = 3
 
 
@@ -54,6 +55,27 @@ def select_by_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_best_share(importances, ["model"], "importance", NUMERIC_FEATURES)
 
 
+def select_regression_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The numeric features ranked against profit by mutual information and by a forest; the best 90% are selected."""
+    loans = inputs.loans_with_profit(spark, data_dir)
+
+    def information() -> DataFrame:
+        filled = fit_imputer(loans, NUMERIC_FEATURES).or_zero().transform(loans)
+        cells = melt(filled.withColumn("label", filters.quantile_bin(loans, "profit")), ["label"], NUMERIC_FEATURES)
+        return filters.mutual_information(cells, ["column_name"]).select("column_name", settled("score"))
+
+    def importance() -> DataFrame:
+        (forest,) = fit_models(loans, NUMERIC_LAYOUT, [REGRESSION_FOREST], seed=seed).models.values()
+        return small_table(spark, zip(NUMERIC_FEATURES, forest.importances()), "column_name string, score double")
+
+    def ranked(scores: DataFrame, merit: str, method: str) -> DataFrame:
+        chosen = select_best_share(scores.toDF("column_name", merit), [], merit, NUMERIC_FEATURES, share=0.9)
+        return chosen.toDF("column_name", merit, f"{method}_position", f"{method}_selected")
+
+    informative, important = together(spark, information, importance)
+    return ranked(informative, "mutual_info", "info").join(ranked(important, "importance", "forest"), "column_name")
+
+
 def select_boruta(spark: SparkSession, data_dir: str, max_rounds: int = 20) -> DataFrame:
     """The numeric features that beat shuffled copies of the features significantly often."""
     return boruta(inputs.labelled_loans(spark, data_dir), NUMERIC_FEATURES, max_rounds)

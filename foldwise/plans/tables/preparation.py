@@ -15,6 +15,7 @@ from foldwise.operators.tables.cleaning import normalize_missing
 from foldwise.operators.tables.imputation import fit_group_imputer, fit_imputer
 from foldwise.operators.tables.sampling import fold_of_key, with_split
 from foldwise.operators.tables.stages import Chain, StageRecipe
+from foldwise.operators.tables.treatments import fit_treatments
 from foldwise.operators.tables.views import fit_model_views
 from foldwise.plans import inputs
 from foldwise.plans.inputs import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
@@ -129,6 +130,13 @@ def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_feature(rows, NUMERIC_FEATURES, quantile_bin=by_quantile.bin, width_bin=by_width.bin)
 
 
+def apply_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of the new loans as a number, by the treatment that the labelled loans suggest for it."""
+    treatments = fit_treatments(inputs.labelled_loans(spark, data_dir), NUMERIC_FEATURES, CATEGORY_FEATURES)
+    cells = melt(treatments.transform(inputs.new_loans(spark, data_dir, FEATURES)), ["row_id"], FEATURES)
+    return cells.select("row_id", "column_name", mapped("column_name", treatments.chosen).alias("treatment"), "value")
+
+
 def prepare_model_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **own_stages: StageRecipe
 ) -> DataFrame:

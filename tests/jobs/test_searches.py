@@ -34,7 +34,7 @@ def assert_keeps_up(aucs: pd.Series, tables, margin: float) -> None:
     assert ((tables.task_logistic_aucs - aucs)[sizes >= 1_500] <= margin).all()
 
 
-@job(tuning.tunability_study)
+@job(tuning.tunability_study, n_trials=4)
 def test_tunability_agrees_with_the_written_history(result, tables, written):
     history = pd.read_parquet(written / "history")
     assert len(result) == 6 * len(tables.labelled_tasks()) == len(history) / 4
@@ -45,6 +45,8 @@ def test_tunability_agrees_with_the_written_history(result, tables, written):
         assert json.loads(row.default_params) == json.loads(default[1]) and row.n_trials == 4
         assert (row.reference_auc, row.best_auc) == (scores.loc[default, row.dataset], scores[row.dataset].max())
         assert row.tunability == approx(row.best_auc - row.reference_auc)
+    logistic = history[history.model == "logistic"]
+    assert logistic.params.nunique() == logistic.groupby(["method", "trial_no"]).ngroups
     assert_keeps_up(result.groupby("dataset").best_auc.max(), tables, 0.02)
     assert len(read_csv_folder(written / "tunability" / "fraction=100")) == len(result)
 
@@ -56,6 +58,9 @@ def test_warm_start_predicts_with_the_winning_combiner(result, tables, written,
     ((combiner, members),) = set(zip(result.combiner, result.members))
     assert combiners.set_index("candidate").balanced_accuracy[combiner] == combiners.balanced_accuracy.max()
     assert set(members.split(",")) <= set(leaderboard.name) and leaderboard.error.isna().all()
+    for entry in leaderboard.itertuples():
+        assert json.loads(entry.params).items() <= json.loads(entry.settings).items()
+        assert json.loads(entry.settings).get("slack", 0) == 0
     assert np.allclose(
         reloaded_predictions(spark, tables, written).probability, result.sort_values("row_id").probability
     )
@@ -84,7 +89,7 @@ def test_untuned_models_are_scored_wherever_folds_are_possible(result, tables, w
     assert set(result.dropna().dataset) == set(tables.labelled_tasks(3))
     for _, own in result.dropna().groupby("model"):
         assert_keeps_up(own.set_index("dataset").mean_auc, tables, 0.05)
-    assert len(list((written / "results").glob("v0001/dataset=*/model=*"))) == len(read_csv_folder(written / "summary"))
+    assert len(list((written / "results").glob("dataset=*/model=*"))) == len(read_csv_folder(written / "summary"))
 
 
 @job(selection.selection_settings_search)
@@ -122,6 +127,8 @@ def test_each_stage_passes_on_only_its_best(result, tables, written, spark):
         assert set(pool.name[pool.stage == 3]) == set(finalists.name)
     assert sorted(result.pick_order.dropna()) == list(range(1, (result.stage == 3).sum() + 1))
     assert tables.auc_shortfall(reloaded_predictions(spark, tables, written)) <= 0.05
+    incomes = spark.range(2).selectExpr("id AS row_id", "1e6 + id * 1e9 AS income")
+    assert Predictor.load(spark, str(written / "model")).predict(incomes).toPandas().probability.nunique() == 1
 
 
 @job(validation.oof_predict)
