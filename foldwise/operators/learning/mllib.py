@@ -5,6 +5,7 @@ choose the same splits and a leaf's mean is its probability, but MLlib needs no
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,10 @@ from foldwise.operators.learning.kernels import KernelMachine, random_features
 from foldwise.operators.learning.linear import LinearModel
 from foldwise.operators.learning.models import ArrayModel
 from foldwise.operators.relational.ordering import random_unit
+from foldwise.runtime import concurrently
+
+# MLlib ships all unfinished trees of a forest with every task, so large forests grow as several smaller ones.
+TREES_PER_GROVE = 200
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "label"}
 
@@ -43,22 +48,46 @@ class MllibModel:
         return self.model.featureImportances.toArray()
 
 
+@dataclass(frozen=True)
+class Groves:
+    """One large forest as several smaller ones, with their numbers of trees."""
+
+    groves: Sequence[MllibModel]
+    sizes: Sequence[int]
+
+    def with_score(self, df: DataFrame, output: str = "score") -> DataFrame:
+        names = [f"_grove_{number}" for number in range(len(self.groves))]
+        for grove, name in zip(self.groves, names):
+            df = grove.with_score(df, name)
+        total = sum(F.col(name) * size for name, size in zip(names, self.sizes))
+        return df.withColumn(output, total / sum(self.sizes)).drop(*names)
+
+    def importances(self) -> np.ndarray:
+        return np.average([grove.importances() for grove in self.groves], axis=0, weights=self.sizes)
+
+
 def fit_tree(data: FoldedExamples, fit: Fit) -> MllibModel:
     """One decision tree."""
     return _fitted(DecisionTreeRegressor(**_tree_settings(data, fit)), _training_frame(data, fit))
 
 
-def fit_forest(data: FoldedExamples, fit: Fit) -> MllibModel:
+def fit_forest(data: FoldedExamples, fit: Fit) -> MllibModel | Groves:
     """Averaged trees, varied by `bootstrap` samples and by the subsets of features tried at each split."""
     settings = fit.config.effective()
-    estimator = RandomForestRegressor(
-        numTrees=int(settings["n_estimators"]),
-        bootstrap=settings["bootstrap"],
-        subsamplingRate=settings["subsample"],
-        featureSubsetStrategy=_feature_subsets(settings["max_features"]),
-        **_tree_settings(data, fit),
-    )
-    return _fitted(estimator, _training_frame(data, fit))
+    n_trees = int(settings["n_estimators"])
+    sizes = [min(TREES_PER_GROVE, n_trees - first) for first in range(0, n_trees, TREES_PER_GROVE)]
+
+    def fit_grove(number: int) -> MllibModel:
+        estimator = RandomForestRegressor(
+            numTrees=sizes[number],
+            bootstrap=settings["bootstrap"],
+            subsamplingRate=settings["subsample"],
+            featureSubsetStrategy=_feature_subsets(settings["max_features"]),
+            **_tree_settings(data, fit),
+        )
+        return _fitted(estimator.setSeed(estimator.getSeed() + (number << 32)), _training_frame(data, fit))
+
+    return fit_grove(0) if len(sizes) == 1 else Groves(concurrently(data.spark, fit_grove, range(len(sizes))), sizes)
 
 
 def fit_boosting(data: FoldedExamples, fit: Fit, regression: bool = False) -> MllibModel:

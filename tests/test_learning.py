@@ -11,7 +11,7 @@ from foldwise.operators.features.clusters import fit_clusters
 from foldwise.operators.features.elimination import eliminate_backward, fit_hybrid_selection
 from foldwise.operators.features.explanation import shapley_contributions
 from foldwise.operators.features.model_imputation import fit_model_imputer
-from foldwise.operators.learning import examples, families, linear
+from foldwise.operators.learning import examples, families, linear, mllib
 from foldwise.operators.learning.bagging import bootstrap_samples, fit_bagged
 from foldwise.operators.learning.configs import OWN_FAMILY, Config
 from foldwise.operators.learning.examples import Examples, FeatureLayout, fit_layout
@@ -234,3 +234,12 @@ def test_any_mllib_estimator_is_fitted_like_a_built_in_family(table):
 def test_an_imputer_can_predict_every_category(spark):
     table = spark.range(400).selectExpr("id AS row_id", "double(id % 80) AS x", "concat('v', id % 80) AS kind")
     assert len(fit_model_imputer(table, ["kind"], ["x"]).passes[-1]["kind"].margins) == 80
+
+
+def test_a_forest_grown_in_groves_has_all_its_trees(table, monkeypatch):
+    monkeypatch.setattr(mllib, "TREES_PER_GROVE", 2)
+    fitted = fit_models(table, LAYOUT, [Config("forest", "forest", {"n_estimators": 5, "max_depth": 2})], "mean")
+    groves = [grove.model for grove in fitted.models["forest"].groves]
+    assert [grove.getNumTrees for grove in groves] == [2, 2, 1]
+    assert groves[0].featureImportances != groves[1].featureImportances
+    assert brute_force.auc(LABELS, [score for *_, score in rows(fitted.scores(table))]) > 0.8
