@@ -6,6 +6,7 @@ The features extend those of Kohlschütter, Fankhauser and Nejdl, "Boilerplate d
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ FEATURES = (
     "is_prose",
     "in_furniture",
     "placement",
+    "next_placement",
 )
 
 _MARKUP = re.compile(
@@ -54,9 +56,17 @@ _MAIN_NAMES = frozenset("content main".split())
 _OUTSIDE, _MAIN, _ARTICLE = range(3)
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """One block-level element, known only by its identity and its parent."""
+
+    parent: "Element | None"
+
+
 class Context(NamedTuple):
     """What the open elements say about the text inside them."""
 
+    element: Element
     tag: str = ""
     block_tag: str = ""
     region: int = _OUTSIDE
@@ -68,14 +78,15 @@ class Context(NamedTuple):
         """The context inside a child element."""
         hidden = self.hidden or tag in _TEXTLESS or bool(attributes and _HIDING.search(attributes))
         if tag in _INLINE:
-            return Context(tag, self.block_tag, self.region, self.furniture, self.link or tag == "a", hidden)
+            return self._replace(tag=tag, link=self.link or tag == "a", hidden=hidden)
         names = {tag}
         if attributes and tag not in ("html", "body"):
             names.update(part.lower() for value in _NAMING.findall(attributes) for part in _NAME_PART.findall(value))
         own = _ARTICLE if names & _ARTICLE_NAMES else _MAIN if names & _MAIN_NAMES else _OUTSIDE
         region = max(own, self.region)
         marked = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES) or ("header" in names and region != _ARTICLE)
-        return Context(tag, tag, region, tag != "main" and (self.furniture or marked), self.link, hidden)
+        furniture = tag != "main" and (self.furniture or marked)
+        return Context(Element(self.element), tag, tag, region, furniture, self.link, hidden)
 
 
 class Block(NamedTuple):
@@ -84,6 +95,11 @@ class Block(NamedTuple):
     link_density: float
     context: Context
 
+    @property
+    def running_words(self) -> float:
+        """The words that could be prose: those outside links and furniture."""
+        return 0 if self.context.furniture else self.n_words * (1 - self.link_density)
+
 
 def split_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space made single spaces.
@@ -91,7 +107,7 @@ def split_blocks(html: str) -> list[Block]:
     Unclosed, misnested and stray tags are tolerated, and the time is linear in the length of the page.
     """
     blocks, parts, linked = [], [], []
-    stack, n_open, position = [Context()], Counter(), 0
+    stack, n_open, position = [Context(Element(None))], Counter(), 0
 
     def read(stop: int) -> None:
         if stop > position and not stack[-1].hidden:
@@ -134,27 +150,42 @@ def split_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The `FEATURES` of each block of one page.
-
-    `placement` is 1 inside and -1 outside the elements that the page marks as its article or main part, and 0 if
-    none of them holds a quarter of its running text.
-    """
-    running = Counter()
-    for block in blocks:
-        running[block.context.region] += 0 if block.context.furniture else block.n_words * (1 - block.link_density)
-    inside = {_ARTICLE: running[_ARTICLE], _MAIN: running[_ARTICLE] + running[_MAIN]}
-    marked = next((region for region, words in inside.items() if 4 * words >= running.total() > 0), None)
-
+    """The `FEATURES` of each block of one page."""
     shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
+    placements = [*_placements(blocks), 0.0]
     return [
         (
-            *own,
-            *before,
-            *after,
+            *shallow[at + 1],
+            *shallow[at],
+            *shallow[at + 2],
             context.block_tag in _HEADINGS,
             context.block_tag in _PROSE,
             context.furniture,
-            0 if marked is None else 1 if context.region >= marked else -1,
+            *placements[at : at + 2],
         )
-        for (*_, context), before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
+        for at, (*_, context) in enumerate(blocks)
     ]
+
+
+def _placements(blocks: list[Block]) -> list[float]:
+    """1 inside and -1 outside what the page marks as its article or main part, if that holds a quarter of its
+    running words. Otherwise a half inside, and minus a half outside, the element in which they are densest."""
+    running = Counter()
+    for block in blocks:
+        running[block.context.region] += block.running_words
+    for region, words in {_ARTICLE: running[_ARTICLE], _MAIN: running[_ARTICLE] + running[_MAIN]}.items():
+        if 4 * words >= running.total() > 0:
+            return [1.0 if block.context.region >= region else -1.0 for block in blocks]
+
+    held = Counter()
+    for block in blocks:
+        holder = block.context.element.parent or block.context.element
+        held[holder] += block.running_words
+        held[holder.parent or holder] += block.running_words / 2
+    known = {None: -0.5} | {element: 0.5 for element, _ in held.most_common(1)}
+    for block in blocks:
+        ancestors = [block.context.element]
+        while ancestors[-1] not in known:
+            ancestors.append(ancestors[-1].parent)
+        known |= dict.fromkeys(ancestors, known[ancestors[-1]])
+    return [known[block.context.element] for block in blocks]

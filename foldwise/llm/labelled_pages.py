@@ -5,6 +5,7 @@ forty words of the article, and `{-3}` three words of anything else.
 """
 
 import re
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,39 +13,41 @@ from foldwise.runtime import small_table
 
 _LINKS = "<ul><li><a>{-1}</a><li><a>{-2}</a><li><a>{-1}</a><li><a>{-3}</a></ul>"
 _TEASERS = "<h3>{-2}</h3><ul><li><a>{-7}</a><li><a>{-9}</a> {-2}<li><a>{-6}</a></ul>"
-_COMMENTS = "<h3>{-2}</h3><div><b>{-2}</b><p>{-35}</p></div><article><h4>{-2}</h4><p>{-70}</p><p>{-6}</p></article>"
-_STORY = "<h1>{+7}</h1><p>{+45}</p><p>{+25} <a>{+3}</a> {+12}</p><p>{+4}</p><h2>{+3}</h2><p>{+80}</p><p>{+14}</p>"
-_RICH_STORY = (
-    "<header><h1><a>{+6}</a></h1></header><p>{+1}</p><p>{+2}</p><div>{+30}</div><ul><li>{+2}<li>{+9}"
-    "<li><a>{+2}</a> {+2}</ul><blockquote>{+18}</blockquote><pre>{+5}</pre><table><tr><th>{+1}<td>{+2}</table>"
-    "<p><a>{+4}</a> {+1}</p><p>{+120}</p><h3>{+1}</h3><p>{+1}</p>"
+_COMMENTS = "<h3>{-2}</h3><div><b>{-2}</b><p>{-35}</p></div><div><h4>{-2}</h4><p>{-70}</p><p>{-6}</p></div>"
+_HEADLINES = "<h3><a>{-6}</a></h3><p>{-22}</p><h3><a>{-8}</a></h3>"
+
+ARTICLES = (
+    "<h1>{+7}</h1><p>{+45}</p><p>{+25} <a>{+3}</a> {+12}</p><p>{+4}</p><h2>{+3}</h2><p>{+80}</p><p>{+14}</p>",
+    "<h1>{+1}</h1><p>{+1}</p><p>{+2}</p><div>{+30}</div><ul><li>{+2}<li>{+9}<li><a>{+2}</a> {+2}</ul><pre>{+5}</pre>"
+    "<blockquote>{+18}</blockquote><table><tr><th>{+1}<td>{+2}</table><p>{+120}</p><h3>{+1}</h3><p>{+1}</p>",
+    "<p>{+90}</p><div>{+65}</div><p>{+6} <a>{+5}</a></p><p>{+3}</p>",
+    "<h1>{+22}</h1><p>{+160}</p>",
 )
+# What surrounds an article, which goes in place of the @.
 LAYOUTS = (
-    f"<header><h1>{{-2}}</h1><p>{{-8}}</p></header><nav>{_LINKS}</nav><article>{_STORY}</article>"
+    f"<header><h1>{{-2}}</h1><p>{{-8}}</p></header><nav>{_LINKS}</nav><article>@</article>"
     f"<aside><p>{{-40}}</p>{_TEASERS}</aside><footer><p>{{-30}}</p></footer>",
-    f"<div class=cookie-notice><p>{{-32}}</p></div><main><div>{{-5}}</div><article>{_RICH_STORY}"
-    f"<div class=advert>{{-20}}</div><p>{{+33}}</p><section id=comments>{_COMMENTS}</section></article></main>",
-    f"<div>{_LINKS}</div><div>{{-24}}</div><div class=post>{_STORY}<div class=share><a>{{-1}}</a></div></div>"
+    "<div class=cookie-notice><p>{-32}</p></div><main><div>{-5}</div><article>@<div class=advert>{-20}</div>"
+    f"<p>{{+33}}</p><section id=comments>{_COMMENTS}</section></article></main>",
+    f"<div>{_LINKS}</div><div>{{-24}}</div><div class=post>@<div class=share><a>{{-1}}</a></div></div>"
     "<div><h2>{-3}</h2><p>{-45}</p><p>{-12}</p></div><form><label>{-3}</label><p>{-15}</p></form><p>{-9}</p>",
-    f"<div id=menu>{_LINKS}</div><div id=content>{_STORY}<ul><li>{{+3}}<li>{{+6}}</ul></div>"
+    f"<div id=menu>{_LINKS}</div><div id=content>@<div class=related>{_HEADLINES}</div></div>"
     f"<div id=sidebar>{_TEASERS}<p>{{-50}}</p></div><div id=footer>{{-12}}</div>",
-    "<div class=ad>{-14}</div><article><h1>{+1}</h1><p>{+1}</p></article><footer>{-25}</footer>",
-    f"<article>{_STORY}<ul><li><a>{{-6}}</a><li><a>{{-8}}</a><li><a>{{-1}}</a></ul></article><div>{{-60}}</div>",
-    f"<div>{{-3}}</div>{_LINKS}{_STORY}{_TEASERS}<div>{{-6}} <a>{{-2}}</a></div>",
-    f"<table><tr><td>{_LINKS}<td><h2>{{+5}}</h2>{{+90}}<div>{{+60}}</div><div>{{+40}}</div><tr><td><a>{{-2}}</a>"
-    " {-1} <a>{-2}</a><tr><td>{-5}</table>",
-    "<p><a>{-1}</a> <a>{-2}</a></p><h1>{+4}</h1><p>{+9}</p><p>{+30}</p><p><a>{-3}</a></p>",
-    f"{_LINKS}<h2>{{+3}}</h2><div>{{+50}}</div><p>{{+6}} <a>{{+2}}</a></p><div>{{+75}}</div>{_LINKS}<div>{{-2}}</div>",
-    f"<div>{{-1}}</div>{_TEASERS}<div>{{+110}}</div>{_LINKS}<p>{{+11}} <a>{{+3}}</a></p><div>{{+45}}</div>{_LINKS}",
-    "<article><p>{+50}</p><p>{+3}</p><p>{+60}</p><p>{+40}</p></article>",
-    "<main><div>{+2}</div><p>{+26}</p><p>{+1}</p></main>",
-    "<header><h1><a>{-2}</a></h1></header><div><h2><a>{-5}</a></h2></div><article><h1>{+5}</h1><p>{+70}</p></article>"
-    "<aside><h3><a>{-6}</a></h3><p>{-22}</p><h3><a>{-8}</a></h3><p>{-30}</p></aside>",
-    "<h1>{+3}</h1><p>{+55}</p><p>{+35}</p>",
-    "<div>{+40}</div><div>{+65}</div>",
-    "<p>{+20}</p>",
+    f"<header><h1><a>{{-2}}</a></h1></header><article><header><h1><a>{{+6}}</a></h1></header>@{_LINKS}</article>"
+    f"<div>{_HEADLINES}</div><div>{{-60}}</div>",
+    "<div class=ad>{-14}</div><article>@</article><footer>{-25}</footer>",
+    f"<main>@</main><nav>{_LINKS}</nav>",
+    "<header><h1>{-2}</h1></header><main>@</main>",
+    "<h2>{-1}</h2><article>@</article><p>{-7}</p>",
+    "<article>@</article>",
+    f"<div><p>{{-28}}</p></div><div>{_LINKS}</div><div>@</div><div>{_COMMENTS}</div><div><p>{{-16}}</p></div>",
+    f"<div>{{-4}}</div><div><div>@</div><div><p>{{-36}}</p>{_TEASERS}</div></div><div>{{-20}}</div>",
+    f"<div>{_LINKS}</div><div><h1>{{+8}}</h1><div>@</div></div><div><h2>{{-1}}</h2><div><p>{{-25}}</p></div></div>",
+    f"<table><tr><td>{_LINKS}<td>@<tr><td><a>{{-2}}</a> {{-1}} <a>{{-2}}</a><tr><td>{{-5}}</table>",
+    f"<div>{{-3}}</div>{_LINKS}@{_LINKS}<div>{{-2}}</div>",
+    "@",
 )
-# Every layout is used with its texts at each of these multiples of their length.
+# Every layout is used with every article, and with its texts at each of these multiples of their length.
 STRETCHES = (0.4, 1, 2.5)
 
 _SLOT = re.compile(r"\{([+-])(\d+)\}")
@@ -52,7 +55,8 @@ _SLOT = re.compile(r"\{([+-])(\d+)\}")
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
     """The layouts as rows of `html` and the `main_text` that should come of it."""
-    pages = (_filled(layout, stretch) for layout in LAYOUTS for stretch in STRETCHES)
+    choices = product(LAYOUTS, ARTICLES, STRETCHES)
+    pages = (_filled(layout.replace("@", article), stretch) for layout, article, stretch in choices)
     # Every block of the article is a run of one filler word, so the longest possible run contains them all.
     rows = [(html, " ".join(["story"] * html.count("story"))) for html in pages]
     return small_table(spark, rows, "html string, main_text string")

@@ -22,6 +22,8 @@ PAGES = {
     <div>{STORY}</div><ul>{MENU}</ul><div>Imprint</div>""": (
         f"A wet week\n{STORY}\nSee the map for all the streets hit.\n{STORY}"
     ),
+    f"""<div class=x1><p>{CHATTER}</p></div><div class=x2><h1>Flood</h1><p>{STORY}</p><p>Yes.</p><p>{STORY}</p></div>
+    <div class=x3><div><p>{CHATTER}</p></div><div><p>{CHATTER}</p></div></div>""": f"Flood\n{STORY}\nYes.\n{STORY}",
     "<article>" + f"<div><p>{STORY}" * 5000: "\n".join([STORY] * 5000),
     f"<ul>{MENU}</ul>": "",
     "</p></div><script>never closed <p>text": "",
@@ -48,6 +50,7 @@ def test_features_of_a_block_and_its_neighbours():
         "is_prose": True,
         "in_furniture": False,
         "placement": 1,
+        "next_placement": 1,
     }
 
 
