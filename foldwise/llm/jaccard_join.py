@@ -43,8 +43,7 @@ def near_duplicate_classes(
     document of its own, so repeated rows are linked copies and each comes back. A null id names a component only
     if that has no other. Further columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(column(id_column).cast("bigint").alias("id"), text_of(text_column).alias("text"))
-    classes = _classes(rows.withColumn("label", F.col("id")), threshold, n_words)
+    classes = _classes(_labelled_by_id(docs, id_column, text_column), threshold, n_words)
     return classes.select("label", "size", "first_label").toDF(id_column, "n_shingles", "component_id")
 
 
@@ -67,18 +66,46 @@ def drop_near_duplicates(
     return carried.restore(kept.select(*carried.names))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, n_words: int = 5, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Every link of `near_duplicate_classes` between different sets: `left_id`, `right_id` and `similarity`.
+
+    A set is named by the smallest id that has it, and each further id with that set is paired with that one alone.
+    Rows without an id cannot be named and are left out. Unlike the classes, the result can grow with the square
+    of a group of near copies.
+    """
+    similarity = _Similarity.of(threshold)
+    rows = _labelled_by_id(docs, id_column, text_column).dropna(subset="id")
+    documents, sets = _distinct_sets(rows, similarity, n_words)
+    names = sets.select("digest", F.col("label").alias("name"))
+    copies = documents.join(names, "digest").where("NOT label <=> name").select("name", "label", F.lit(1.0))
+    links = _PrefixJoin.of(sets, similarity).all_links()
+    for side in ("left", "right"):
+        links = links.join(sets.select("node", "label").toDF(side, f"{side}_id"), side)
+    ends = [F.least("left_id", "right_id"), F.greatest("left_id", "right_id")]
+    return links.select(*ends, "similarity").union(copies).toDF("left_id", "right_id", "similarity")
+
+
+def _labelled_by_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    key = column(id_column).cast("bigint")
+    return docs.select(*named(id=key, text=text_of(text_column), label=key))
+
+
+def _distinct_sets(rows: DataFrame, similarity: "_Similarity", n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The `_shingle_sets` of all rows, and those that could link, once each, as a `node` with its first `label`."""
+    if n_words < 1:
+        raise ValueError("A shingle needs a word.")
+    documents = store(_shingle_sets(rows, similarity, n_words))
+    firsts = named(node=F.min("row"), label=F.min("label"), shared=F.first("shared"))
+    return documents, store(documents.where("digest IS NOT NULL").groupBy("digest", "size").agg(*firsts))
+
+
 def _classes(rows: DataFrame, threshold: float, n_words: int) -> DataFrame:
     """Each row's `label` and `size`, and as `first_label` the smallest label in its component."""
-    if not 0 < threshold <= 1 or n_words < 1:
-        raise ValueError("The threshold must lie above 0 and at most at 1, and a shingle needs a word.")
-    similarity = _Similarity(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    documents = store(_shingle_sets(rows, similarity, n_words))
+    similarity = _Similarity.of(threshold)
+    documents, sets = _distinct_sets(rows, similarity, n_words)
     alone, linkable = documents.where("digest IS NULL"), documents.where("digest IS NOT NULL")
-    sets = store(
-        linkable.groupBy("digest", "size").agg(
-            F.min("row").alias("node"), F.min("label").alias("label"), F.first("shared").alias("shared")
-        )
-    )
     nodes = _PrefixJoin.of(sets, similarity).components()
     firsts = store(nodes.groupBy("component").agg(F.min("label").alias("first_label")))
     named = nodes.join(firsts, "component").select("digest", "first_label")
@@ -93,6 +120,12 @@ class _Similarity:
     parts: int
     whole: int
 
+    @classmethod
+    def of(cls, threshold: float) -> "_Similarity":
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must lie above 0 and at most at 1.")
+        return cls(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+
     def prefix(self) -> Column:
         """The shared shingles of a set that could be the first it has in common with a similar one."""
         least_overlap = F.expr(f"(size * {self.parts} + {self.whole - 1}) div {self.whole}")
@@ -184,11 +217,17 @@ class _PrefixJoin:
 
     def components(self) -> DataFrame:
         """The `digest`, `label` and `component` of every set."""
-        nodes = self.sets.select("digest", "label", "node", "group", F.col("node").alias("component"))
-        nodes = _merged(nodes, self._verified(self._pairs_with_centres()))
+        nodes = _merged(self._apart(), self._verified(self._pairs_with_centres()))
         links = self._verified(self._unconnected_pairs(nodes))
         return _merged(nodes, links.select("left_component", "right_component").toDF("left", "right"))
 
+    def all_links(self) -> DataFrame:
+        """Every similar pair of nodes, once."""
+        return self._verified(self._unconnected_pairs(self._apart()))
+
+    def _apart(self) -> DataFrame:
+        return self.sets.select("digest", "label", "node", "group", F.col("node").alias("component"))
+
     def _pairs_with_centres(self) -> DataFrame:
         """Every set with the first of its group, and every group's first with that of the groups at the centre."""
         in_reach = (F.col("size") <= F.col("centre.reach")) & (F.col("centre.size") <= F.col("reach"))
@@ -236,11 +275,12 @@ class _PrefixJoin:
         return pairs
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes `left` and `right` whose sets are similar."""
+        """The pairs of nodes `left` and `right` whose sets are similar, with their `similarity`."""
         for name in ("left", "right"):
             pairs = pairs.join(self.sets.select("node", "size", "shared").toDF(name, f"{name}_n", f"{name}_set"), name)
         overlap = F.size(F.array_intersect("left_set", "right_set"))
-        return pairs.where(F.col("right_n") <= self.similarity.reach(overlap, F.col("left_n")))
+        similar = pairs.where(F.col("right_n") <= self.similarity.reach(overlap, F.col("left_n")))
+        return similar.withColumn("similarity", overlap / (F.col("left_n") + F.col("right_n") - overlap))
 
 
 def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import jaccard_join
 from foldwise.llm.components import component_roots
-from foldwise.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from foldwise.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from foldwise.runtime import small_table
 from tests.llm.corpus import documents, jaccard_components, prose, repetitive_corpus
 
@@ -42,6 +42,12 @@ def test_members_of_one_group_link_even_if_neither_resembles_its_first(spark):
     assert classes(spark, rows, n_words=1) == {key: (8, key - (key % 3 == 2)) for key, _ in rows}
 
 
+def test_pairs_list_every_link_between_different_sets_and_each_copy_once(spark):
+    rows = [(1, "a b c d"), (2, "D C B A"), (3, "a b c d e"), (4, "a b c"), (5, "b c d e"), (6, "a b c d"), (7, None)]
+    pairs = similar_pairs(documents(spark, rows), n_words=1).collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2, 1.0), (1, 3, 0.8), (1, 4, 0.75), (1, 6, 1.0), (3, 5, 0.8)]
+
+
 def test_one_row_of_each_class_stays_despite_repeats_null_ids_and_clashing_columns(spark):
     rng = random.Random(1)
     first, second = prose(rng, 80), prose(rng, 80)
