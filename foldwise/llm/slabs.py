@@ -22,7 +22,7 @@ from foldwise.llm.texts import Texts, binary_array, positions_in, run_starts
 from foldwise.runtime import task_count
 
 SLAB_BYTES = 4 * 2**20
-GROUPS_PER_TASK = 4
+MIN_TASK_BYTES, MAX_TASK_BYTES = 2**20, 128 * 2**20
 _ROW_BYTES = 64
 _HALF = np.uint64(32)
 
@@ -58,7 +58,9 @@ class Slabs:
     def of(cls, rows: DataFrame) -> "Slabs":
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
         n_bytes = rows.agg(F.sum(size)).first()[0] or 0
-        n_tasks = max(task_count(rows.sparkSession), ceil(n_bytes / SLAB_BYTES / GROUPS_PER_TASK))
+        # Parcels number slabs times buckets, so a corpus is not cut finer than is needed to keep tasks busy.
+        n_busy = min(task_count(rows.sparkSession), n_bytes // MIN_TASK_BYTES + 1)
+        n_tasks = max(n_busy, ceil(n_bytes / MAX_TASK_BYTES))
         n_slabs = max(2 * n_tasks, ceil(n_bytes / SLAB_BYTES))
         use_small_batches(rows.sparkSession)
         dealt = rows.withColumn("slab", F.pmod(F.xxhash64("id", "text"), F.lit(n_slabs)).cast("int"))
