@@ -1,8 +1,4 @@
-"""A web page as a flat list of text blocks, each with shallow features of itself and its neighbours.
-
-The features extend those of Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features"
-(2010), by what the enclosing markup says about a block.
-"""
+"""A web page as a flat list of text blocks, each with what the enclosing markup says about it."""
 
 import re
 from collections import Counter
@@ -10,19 +6,8 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "is_prose",
-    "in_furniture",
-    "placement",
-    "next_placement",
-)
+OUTSIDE, MAIN, ARTICLE = range(3)
+NO_DOUBT = (0, "")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -31,9 +16,12 @@ _MARKUP = re.compile(
     | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?=\s*(?:=|/?$|\s[\w-]+=))|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 _NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)-[\w-]+|[A-Z]?[a-z]+|[A-Z]+")
+# Thai, Lao, Japanese and Chinese are written without spaces, and two of their characters count as a word.
+_UNSPACED_WORD = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{2}")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
@@ -44,16 +32,18 @@ _TEXTLESS = frozenset("audio button canvas object select svg video".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li p td th".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("blockquote p pre".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # Parts of class names, ids and roles that sites give to what surrounds an article, and to the article itself.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_NAMES = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright footer gdpr masthead modal navbar navigation newsletter notice pagination popup recommended "
+    "related replies reply respond share sharing signup social subscribe toolbar topbar trending".split()
 )
+# These mark furniture too, but sites also give them to elements that wrap the whole page.
+_DOUBTFUL_NAMES = frozenset("form menu nav sidebar widget".split())
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
-_OUTSIDE, _MAIN, _ARTICLE = range(3)
 
 
 @dataclass(eq=False, slots=True)
@@ -64,29 +54,42 @@ class Element:
 
 
 class Context(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    `furniture` is certain. `doubt` is the number of open elements that may be furniture, and the name of the last.
+    """
 
     element: Element
     tag: str = ""
     block_tag: str = ""
-    region: int = _OUTSIDE
+    region: int = OUTSIDE
+    in_article_tag: bool = False
     furniture: bool = False
+    doubt: tuple[int, str] = NO_DOUBT
     link: bool = False
     hidden: bool = False
 
     def entered(self, tag: str, attributes: str) -> "Context":
         """The context inside a child element."""
         hidden = self.hidden or tag in _TEXTLESS or bool(attributes and _HIDING.search(attributes))
-        if tag in _INLINE:
-            return self._replace(tag=tag, link=self.link or tag == "a", hidden=hidden)
         names = {tag}
         if attributes and tag not in ("html", "body"):
             names.update(part.lower() for value in _NAMING.findall(attributes) for part in _NAME_PART.findall(value))
-        own = _ARTICLE if names & _ARTICLE_NAMES else _MAIN if names & _MAIN_NAMES else _OUTSIDE
-        region = max(own, self.region)
-        marked = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES) or ("header" in names and region != _ARTICLE)
-        furniture = tag != "main" and (self.furniture or marked)
-        return Context(Element(self.element), tag, tag, region, furniture, self.link, hidden)
+        if tag in _INLINE:
+            return self._replace(tag=tag, link=self.link or tag == "a", hidden=hidden or bool(names & _ADVERT_NAMES))
+
+        region = max(self.region, ARTICLE if names & _ARTICLE_NAMES else MAIN if names & _MAIN_NAMES else OUTSIDE)
+        furniture, doubt = (False, NO_DOUBT) if tag == "main" else self._marks(tag, names, region)
+        in_article_tag = self.in_article_tag or tag == "article"
+        return Context(Element(self.element), tag, tag, region, in_article_tag, furniture, doubt, self.link, hidden)
+
+    def _marks(self, tag: str, names: set[str], region: int) -> tuple[bool, tuple[int, str]]:
+        certain = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES) or ("header" in names and region != ARTICLE)
+        doubtful = names & _DOUBTFUL_NAMES
+        # An article within another, or with such a name, is mostly a comment or a teaser, but may be the page's own.
+        if tag == "article" and (certain or self.in_article_tag):
+            certain, doubtful = False, {tag}
+        return self.furniture or certain, (self.doubt[0] + 1, min(doubtful)) if doubtful else self.doubt
 
 
 class Block(NamedTuple):
@@ -96,9 +99,22 @@ class Block(NamedTuple):
     context: Context
 
     @property
-    def running_words(self) -> float:
-        """The words that could be prose: those outside links and furniture."""
-        return 0 if self.context.furniture else self.n_words * (1 - self.link_density)
+    def unlinked_words(self) -> float:
+        return self.n_words * (1 - self.link_density)
+
+    @property
+    def is_heading(self) -> bool:
+        return self.context.block_tag in _HEADINGS
+
+    @property
+    def is_prose(self) -> bool:
+        return self.context.block_tag in _PROSE
+
+
+def page_title(html: str) -> str:
+    """The text of the first `title` element, written as a block's would be; empty without one."""
+    found = _TITLE.search(html)
+    return " ".join(unescape(found[1]).split()) if found else ""
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -116,9 +132,9 @@ def split_blocks(html: str) -> list[Block]:
                 linked.append(parts[-1])
 
     def end_block() -> None:
-        if words := "".join(parts).split():
-            density = min(len(" ".join(linked).split()) / len(words), 1.0)
-            blocks.append(Block(" ".join(words), len(words), density, stack[-1]))
+        if text := " ".join("".join(parts).split()):
+            n_words = _count_words(text)
+            blocks.append(Block(text, n_words, min(_count_words(" ".join(linked)) / n_words, 1.0), stack[-1]))
         parts.clear()
         linked.clear()
 
@@ -149,43 +165,5 @@ def split_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The `FEATURES` of each block of one page."""
-    shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
-    placements = [*_placements(blocks), 0.0]
-    return [
-        (
-            *shallow[at + 1],
-            *shallow[at],
-            *shallow[at + 2],
-            context.block_tag in _HEADINGS,
-            context.block_tag in _PROSE,
-            context.furniture,
-            *placements[at : at + 2],
-        )
-        for at, (*_, context) in enumerate(blocks)
-    ]
-
-
-def _placements(blocks: list[Block]) -> list[float]:
-    """1 inside and -1 outside what the page marks as its article or main part, if that holds a quarter of its
-    running words. Otherwise a half inside, and minus a half outside, the element in which they are densest."""
-    running = Counter()
-    for block in blocks:
-        running[block.context.region] += block.running_words
-    for region, words in {_ARTICLE: running[_ARTICLE], _MAIN: running[_ARTICLE] + running[_MAIN]}.items():
-        if 4 * words >= running.total() > 0:
-            return [1.0 if block.context.region >= region else -1.0 for block in blocks]
-
-    held = Counter()
-    for block in blocks:
-        holder = block.context.element.parent or block.context.element
-        held[holder] += block.running_words
-        held[holder.parent or holder] += block.running_words / 2
-    known = {None: -0.5} | {element: 0.5 for element, _ in held.most_common(1)}
-    for block in blocks:
-        ancestors = [block.context.element]
-        while ancestors[-1] not in known:
-            ancestors.append(ancestors[-1].parent)
-        known |= dict.fromkeys(ancestors, known[ancestors[-1]])
-    return [known[block.context.element] for block in blocks]
+def _count_words(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED_WORD.findall(text)))

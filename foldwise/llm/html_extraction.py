@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.frames import computed, text_of
-from foldwise.llm.html_blocks import FEATURES, block_features, split_blocks
+from foldwise.llm.html_blocks import page_title, split_blocks
+from foldwise.llm.html_features import FEATURES, block_features
 from foldwise.llm.texts import list_array, offsets_of
 
 
@@ -22,9 +23,10 @@ def page_blocks(html: Column) -> Column:
     def split_batch(pages: pa.Array) -> pa.Array:
         texts, features, sizes = [], [], []
         for page in pages:
-            blocks = split_blocks(page.as_buffer().to_pybytes().decode(errors="replace"))
+            source = page.as_buffer().to_pybytes().decode(errors="replace")
+            blocks = split_blocks(source)
             texts += [block.text for block in blocks]
-            features += block_features(blocks)
+            features += block_features(blocks, page_title(source))
             sizes.append(len(blocks))
         vectors = list_array(np.arange(len(texts) + 1) * len(FEATURES), np.array(features, np.float64).ravel())
         records = pa.StructArray.from_arrays([pa.array(texts, pa.string()), vectors], ["text", "features"])

@@ -1,8 +1,12 @@
+import re
+from html import unescape
+
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.llm.html_blocks import FEATURES, block_features, split_blocks
+from foldwise.llm.html_blocks import split_blocks
 from foldwise.llm.html_extraction import MainTextExtractor
+from foldwise.llm.html_features import FEATURES, block_features
 from foldwise.llm.labelled_pages import labelled_pages
 from foldwise.runtime import small_table
 
@@ -30,6 +34,43 @@ PAGES = {
     "": "",
     None: "",
 }
+HEADLINE = "Town moves its market up the hill"
+BODY, TEXT = f"<h1>{HEADLINE}</h1><p>{STORY}</p><p>{STORY}</p>", f"{HEADLINE}\n{STORY}\n{STORY}"
+TITLE, REMARKS = f"<title>{HEADLINE} | The Daily</title>", f"<p>{CHATTER}</p>" * 9
+UNSPACED = "河水连续上涨了三天，小镇把集市搬到了山上。" * 4
+MISLEADING_PAGES = {
+    "form around the page": (f"<form><nav>{MENU}</nav><article>{BODY}</article><p>{CHATTER}</p></form>", TEXT),
+    "layout named after its sidebar": (
+        f"<div class=sidebar-layout><div>{BODY}</div><div class=sidebar>{REMARKS}</div></div>",
+        TEXT,
+    ),
+    "article made of widgets": (
+        f"<article><h1>{HEADLINE}</h1>{f'<div class=widget><p>{STORY}</p></div>' * 2}</article>",
+        TEXT,
+    ),
+    "article named after its comments": (f"<article class='post comments-open'>{BODY}</article>", TEXT),
+    "sidebar that outweighs the article": (
+        f"<main><p>Closed today.</p></main><div class=sidebar><h1>About</h1>{REMARKS}</div>",
+        "Closed today.",
+    ),
+    "nothing but a form": (f"<form><h2>Subscribe</h2><p>{CHATTER}</p></form>", ""),
+    "comments as inner articles": (f"<article>{BODY}<article>{REMARKS}</article></article>", TEXT),
+    "comments under a bare heading": (f"<div>{BODY}<h3>9 comments</h3><h4>Ann</h4>{REMARKS}</div>", TEXT),
+    "count of comments under the headline": (
+        f"<article><h1>{HEADLINE}</h1><h4>9 comments</h4><p>{STORY}</p></article>",
+        f"{HEADLINE}\n9 comments\n{STORY}",
+    ),
+    "unmarked comments that outweigh the article": (f"{TITLE}<div>{BODY}</div><div>{REMARKS}</div>", TEXT),
+    "linked headline apart from its text": (
+        f"{TITLE}<ul>{MENU}</ul><div><h2><a href=/>{HEADLINE}</a></h2></div><div><p>{STORY}</p><p>{STORY}</p></div>",
+        TEXT,
+    ),
+    "advert within a line": (f"<article><p>{STORY} <span class=ad>Buy boots!</span></p></article>", STORY),
+    "script without spaces": (
+        f"<ul>{MENU}</ul><div><p>{UNSPACED}<a href=x>地图</a>{UNSPACED}</p></div><div>版权所有</div>",
+        f"{UNSPACED}地图{UNSPACED}",
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +102,21 @@ def test_unseen_odd_and_repeated_pages(spark, extractor):
     assert extractor.extract(pages.limit(0)).collect() == []
 
 
+def test_pages_whose_markup_misleads(spark, extractor):
+    rows = [(name, html) for name, (html, _) in MISLEADING_PAGES.items()]
+    extracted = extractor.extract(small_table(spark, rows, "name string, html string"))
+    assert dict(extracted.drop("html").collect()) == {name: text for name, (_, text) in MISLEADING_PAGES.items()}
+
+
+def test_stored_pages_give_their_article_element(spark, extractor, test_data):
+    pages = extractor.extract(spark.read.parquet(str(test_data / "sf0.1" / "pages.parquet"))).collect()
+    assert pages
+    for page in pages:
+        parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
+        lines = (" ".join(unescape(re.sub("<.*?>", "", part.replace("<br>", " "))).split()) for part in parts)
+        assert page.text == "\n".join(filter(None, lines))
+
+
 def test_the_tree_follows_its_labels(spark):
     html = f"<ul>{MENU}</ul><p>{STORY}</p><p>{CHATTER}</p>"
     only_links = small_table(spark, [(html, "Home\nNews\nSport\nAbout us")], "html string, main_text string")
