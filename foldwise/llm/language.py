@@ -8,6 +8,7 @@ modern neural networks", 2017).
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ FEATURE_BITS = 18
 N_FEATURES = 2**FEATURE_BITS
 LONGEST_GRAM = 3
 MAX_LANGUAGES = 250
+# An n-gram is familiar if this share of some language's training texts have it.
+FAMILIAR_SHARE = 0.01
 
 _BLANK = np.uint32(N_FEATURES)
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -31,6 +34,13 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 Vector = tuple[np.ndarray, np.ndarray]
 
 
+class _Example(NamedTuple):
+    features: np.ndarray
+    counts: np.ndarray
+    values: np.ndarray
+    label: int
+
+
 def gram_counts(texts: pa.Array) -> Iterator[Vector]:
     """For each whole text its hashed n-grams of one to three characters and their counts; none without a letter.
 
@@ -76,68 +86,90 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return shifted / shifted.sum(axis=-1, keepdims=True)
 
 
+def _familiar_share(features: np.ndarray, counts: np.ndarray, is_familiar: np.ndarray) -> float:
+    return counts[is_familiar[features]].sum() / counts.sum()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of `weights`, by language, for each of the `features` that the penalty left standing."""
+    """One row of `weights`, by language, for each of the `features` that the penalty left standing.
+
+    Probabilities only compare the learned languages, and cannot say that a text is in none of them. For that the
+    model knows which n-grams are familiar, and the `usual_shares` that these make up in each language's texts.
+    """
 
     languages: list[str]
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
     temperature: float
+    is_familiar: np.ndarray
+    usual_shares: list[float]
 
     def predict(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add `lang_pred` and its probability `score`, from the whole text alone; they replace namesakes.
+        """Add `lang_pred`, its probability `score` and `familiarity`, from the whole text alone.
+
+        Familiarity is the text's share of familiar n-grams over that usual for its language, and at most 1. It is 1
+        for a language with too few texts to tell what is usual. The new columns replace namesakes.
 
-        A text that is null or has no letter is `und` with a score of 0, as is any text if nothing was learned.
+        A text that is null or has no letter is `und` with both numbers 0, as is any text if nothing was learned.
         Ties go to the first language by name. Every row gets its own result, and no rows give no rows.
         """
         return with_fields(docs, self._prediction(text_column))
 
     def filter(
-        self, docs: DataFrame, min_score: float = 0.4, wanted: Sequence[str] | None = None, text_column: str = "text"
+        self,
+        docs: DataFrame,
+        min_score: float = 0.4,
+        wanted: Sequence[str] | None = None,
+        text_column: str = "text",
+        min_familiarity: float = 0.5,
     ) -> DataFrame:
-        """The rows, as they were, that are in a learned (or `wanted`) language with at least `min_score`.
+        """The rows, as they were, that are in a learned (or `wanted`) language, by both score and familiarity.
 
         A model that learned nothing has no grounds to reject, and keeps all rows.
         """
         if not self.languages:
             return docs
-        carried = Carried.of(docs, found=self._prediction(text_column))
-        accepted = F.col("found.lang_pred").isin(list(wanted or self.languages)) & (F.col("found.score") >= min_score)
+        carried, found = Carried.of(docs, found=self._prediction(text_column)), F.col("found")
+        is_credible = (found.score >= min_score) & (found.familiarity >= min_familiarity)
+        accepted = found.lang_pred.isin(list(wanted or self.languages)) & is_credible
         return carried.restore(carried.frame.where(accepted).drop("found"))
 
     def _prediction(self, text_column: str) -> Column:
-        languages = self.languages
-        tables = per_worker((self.idf, self.features, self.weights / self.temperature), _indexed)
+        languages, usual_shares = self.languages, self.usual_shares
+        tables = per_worker((self.idf, self.is_familiar, self.features, self.weights / self.temperature), _indexed)
 
-        def best(features: np.ndarray, counts: np.ndarray) -> tuple[str, float]:
+        def best(features: np.ndarray, counts: np.ndarray) -> tuple[str, float, float]:
             if not len(features) or not languages:
-                return UNDETERMINED, 0.0
-            idf, rows, weights = tables()
+                return UNDETERMINED, 0.0, 0.0
+            idf, is_familiar, rows, weights = tables()
             probabilities = _softmax(_tf_idf(features, counts, idf) @ weights.take(rows[features], axis=0))
-            return languages[probabilities.argmax()], probabilities.max()
+            label = probabilities.argmax()
+            share, usual = _familiar_share(features, counts, is_familiar), usual_shares[label]
+            return languages[label], probabilities[label], share / usual if share < usual else 1.0
 
         def predict_batch(texts: pa.Array) -> pa.Array:
-            fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+            fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "familiarity": pa.float64()})
             return pa.array([best(*vector) for vector in gram_counts(texts)], fields)
 
-        return computed(predict_batch, "struct<lang_pred: string, score: double>", text_of(text_column))
+        result_type = "struct<lang_pred: string, score: double, familiarity: double>"
+        return computed(predict_batch, result_type, text_of(text_column))
 
 
-def _indexed(model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _indexed(model: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     """Give every feature a row of weights; those without weights share a row of zeros."""
-    idf, features, weights = model
+    idf, is_familiar, features, weights = model
     rows = np.full(N_FEATURES, len(features))
     rows[features] = np.arange(len(features))
-    return idf, rows, np.vstack([weights, np.zeros(weights.shape[1])])
+    return idf, is_familiar, rows, np.vstack([weights, np.zeros(weights.shape[1])])
 
 
 @dataclass(frozen=True)
 class LanguageLearner:
     """Document frequencies are counted over all labelled rows. The classifier is fitted on at most
     `max_training_rows` distinct texts, drawn by hash and equally from all languages; every fifth of a language
-    is set aside to choose the temperature."""
+    is set aside to choose the temperature and to measure how familiar a new text usually is."""
 
     max_training_rows: int = 4000
     epochs: int = 3
@@ -155,18 +187,19 @@ class LanguageLearner:
         languages = sorted(sizes)
         idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1
         if not languages:
-            return LanguageModel([], idf, np.empty(0, int), np.empty((0, 0)), 1.0)
+            return LanguageModel([], idf, np.empty(0, int), np.empty((0, 0)), 1.0, np.zeros(N_FEATURES, bool), [])
 
         training, calibration = [], []
         for row in self._sample(labelled, sizes):
             features, counts = np.frombuffer(row.grams, np.int32).reshape(2, -1)
-            example = (features, _tf_idf(features, counts, idf), languages.index(row.language))
+            example = _Example(features, counts, _tf_idf(features, counts, idf), languages.index(row.language))
             (training if row.place % 5 else calibration).append(example)
         weights = self._follow_the_leader(training, len(languages))
-        logits = np.array([values @ weights[features] for features, values, _ in calibration])
+        logits = np.array([values @ weights[features] for features, _, values, _ in calibration])
         temperature = fit_temperature(logits, np.array([label for *_, label in calibration]))
         used = np.flatnonzero(weights.any(axis=1))
-        return LanguageModel(languages, idf, used, weights[used], temperature)
+        familiar = _learn_familiarity(training, calibration, len(languages))
+        return LanguageModel(languages, idf, used, weights[used], temperature, *familiar)
 
     def _sample(self, labelled: DataFrame, sizes: dict[str, int]) -> list:
         quota = max(self.max_training_rows // len(sizes), 1)
@@ -182,10 +215,10 @@ class LanguageLearner:
         vectors = chosen.where(F.col("place") <= quota).withColumn("grams", computed(packed, "binary", F.col("text")))
         return sorted(vectors.drop("text").collect(), key=lambda row: (row.place, row.language))
 
-    def _follow_the_leader(self, examples: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int) -> np.ndarray:
+    def _follow_the_leader(self, examples: list[_Example], n_classes: int) -> np.ndarray:
         pull, root_squares = np.zeros((2, N_FEATURES, n_classes), np.float32)
         for _ in range(self.epochs):
-            for features, values, label in examples:
+            for features, _, values, label in examples:
                 roots = root_squares[features]
                 weights = self._leader(pull[features], roots)
                 residuals = _softmax(values @ weights)
@@ -218,6 +251,19 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 50, 160), key=loss))
 
 
+def _learn_familiarity(
+    training: list[_Example], held_out: list[_Example], n_languages: int
+) -> tuple[np.ndarray, list[float]]:
+    """Whether each n-gram is familiar, and per language their median share in its held-out texts, or 0 without any."""
+    is_familiar, shares = np.zeros(N_FEATURES, bool), [[] for _ in range(n_languages)]
+    for label in {example.label for example in training}:
+        texts = [example.features for example in training if example.label == label]
+        is_familiar |= np.bincount(np.concatenate(texts), minlength=N_FEATURES) >= FAMILIAR_SHARE * len(texts)
+    for example in held_out:
+        shares[example.label].append(_familiar_share(example.features, example.counts, is_familiar))
+    return is_familiar, [float(np.median(own or [0])) for own in shares]
+
+
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = np.zeros(N_FEATURES, np.int64)

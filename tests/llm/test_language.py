@@ -60,6 +60,17 @@ def test_odd_rows_and_whole_texts(spark, model):
     assert model.filter(docs, wanted=["en"]).collect() == []
 
 
+@pytest.mark.parametrize("learned", [["en"], ["de", "en"]])
+def test_foreign_texts_are_rejected_however_few_languages_share_the_probability(spark, learned):
+    model = LanguageLearner().fit(labelled(spark, 0, 200).where(F.col("lang").isin(learned)))
+    foreign = ["Река поднималась три дня подряд.", "河水连续上涨了三天。", "Tämä kylä muutti markkinat mäkiin."]
+    docs = documents(spark, list(enumerate([*foreign, f"{prose(random.Random(3), 60)} {foreign[0]}"])))
+    assert all(row.score >= 0.5 for row in model.predict(docs).collect())
+    assert [row.doc_id for row in model.filter(docs).collect()] == [3]
+    native = labelled(spark, 1, 200).where(F.col("lang").isin(learned))
+    assert model.filter(native).count() == native.count()
+
+
 def test_nothing_to_learn_from(spark):
     model = LanguageLearner().fit(small_table(spark, [], SCHEMA))
     docs = documents(spark, [(1, "some text")])
