@@ -25,7 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop texts that have no letter or that no language is likely for.
+    """Learn the corpus's languages, and drop texts that have no letter, no likely language or a foreign look.
 
     A document with a null `lang` teaches nothing, but is judged like any other.
     """
