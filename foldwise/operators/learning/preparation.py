@@ -8,13 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import double_array, double_sql, integers
+from foldwise.functions.columns import double_array, double_sql
 from foldwise.functions.missing import finite, finite_sql
 from foldwise.operators.learning.configs import Split
 from foldwise.operators.learning.examples import Examples
-from foldwise.operators.relational.quantiles import quantile_columns, quantiles
+from foldwise.operators.relational.leave_out import medians_without_each, modes_without_each
 from foldwise.operators.tables.sampling import HOLDOUT
-from foldwise.operators.tables.statistics import commonest
 from foldwise.runtime import collect_bounded
 
 FILL_STRATEGIES = ("mean", "median", "most_frequent")
@@ -121,21 +120,17 @@ def _ordered_fills(
 ) -> dict[Split, dict[int, float]]:
     """The median or commonest training value per split and numeric position."""
     numbers = F.slice("features", 1, F.size("features") - n_derived)
-    cells = (
-        rows.where(F.col("fold") != HOLDOUT)
-        .withColumn("left_out", F.explode(F.array_remove(integers(folds), F.col("fold"))))
-        .select("task", "left_out", F.posexplode(numbers))
-        .withColumn("value", finite("col"))
-    )
-    key = ["task", "left_out", "pos"]
+    cells = rows.where(F.col("fold") != HOLDOUT).select("task", "fold", F.posexplode(numbers))
+    asked = (cells.withColumn("value", finite("col")), ["task", "pos"], "value", "fold", folds)
     if fill == "median":
-        medians = quantiles(cells, key, "value", [0.5], largest_group=max(examples.sizes.values(), default=0))
-        chosen = medians.select(*key, *quantile_columns("value"))
+        chosen = medians_without_each(*asked, largest_group=max(examples.sizes.values(), default=0))
     else:
-        chosen = commonest(cells, key)
+        chosen = modes_without_each(*asked)
     fills = defaultdict(dict)
-    for task, left_out, position, value in collect_bounded(chosen, "features over all tasks and folds"):
-        fills[Split(task, left_out)][position] = value
+    for task, position, values in collect_bounded(chosen, "features over all tasks"):
+        for left_out, value in zip(folds, values):
+            if value is not None:
+                fills[Split(task, left_out)][position] = value
     return fills
 
 

@@ -42,7 +42,7 @@ def quantiles(
         values = _collapse_far_values(values, by, sorted(levels))
     counts = values.groupBy(*by, "_value").agg(F.sum("_times").alias("_times"))
     ranked = ordered_scan(counts, by, ["_value"], sums={"_reached": F.col("_times")})
-    return ranked.groupBy(*by).agg(F.array(*map(_interpolated, levels)).alias("quantiles"))
+    return ranked.groupBy(*by).agg(F.array(*(interpolated(level, "_reached") for level in levels)).alias("quantiles"))
 
 
 def equal_levels(n_parts: int) -> list[float]:
@@ -103,9 +103,9 @@ def _collapse_far_values(values: DataFrame, by: Sequence[str], levels: Sequence[
     return lookup(keyed, brackets, ["_group"]).select(*by, collapsed.alias("_value"), "_times")
 
 
-def _interpolated(level: float) -> Column:
-    """Aggregate over cumulative counts: the value at the fractional rank `(n - 1) * level`."""
-    rank = f"(_reached_total - 1) * {double_sql(level)}"
-    lower = f"min(if(_reached > floor({rank}), _value, NULL))"
-    upper = f"min(if(_reached > ceil({rank}), _value, NULL))"
+def interpolated(level: float, reached: str) -> Column:
+    """Aggregate over the cumulative counts `reached` and their total: the `_value` at the rank `(n - 1) * level`."""
+    rank = f"({reached}_total - 1) * {double_sql(level)}"
+    lower = f"min(if({reached} > floor({rank}), _value, NULL))"
+    upper = f"min(if({reached} > ceil({rank}), _value, NULL))"
     return F.expr(f"{lower} + ({upper} - {lower}) * max({rank} - floor({rank}))")
