@@ -1,34 +1,13 @@
 """Run a job from the command line: `python -m foldwise <job> <data_dir>`."""
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
+from foldwise.command import run_command
 from foldwise.plans.catalog import all_jobs
-from foldwise.session import build_session
-from foldwise.sources.outputs import Output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    summaries = "\n".join(f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
-    parser = argparse.ArgumentParser(
-        prog="python -m foldwise", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("data_dir", help="the folder of Parquet tables")
-    parser.add_argument("--output-dir", help="where to write the job's files and, under `result`, its rows")
-    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    options = parser.parse_args(arguments)
-
-    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    job = jobs[options.job]
-    writes = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.data_dir, **writes)
-    if options.output_dir:
-        result = Output(spark, options.output_dir, options.job).table(result, "result")
-    result.show()
+    run_command("foldwise", all_jobs(), arguments)
 
 
 if __name__ == "__main__":

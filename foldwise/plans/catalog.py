@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,16 +13,22 @@ from foldwise import plans
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of `(spark, data_dir)` that a module defines."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir)` in the subpackages of `plans`."""
+    """The jobs in the subpackages of `plans`."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        if found.name.rpartition(".")[0] == plans.__name__:
-            continue
-        for name, function in vars(import_module(found.name)).items():
-            is_own = inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        if found.name.rpartition(".")[0] != plans.__name__:
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
