@@ -19,8 +19,10 @@ from foldwise.functions.columns import column
 from foldwise.llm.frames import Carried, computed, per_worker, store, text_of
 from foldwise.llm.texts import Texts, binary_array, chunks, list_array, offsets_of
 from foldwise.llm.word_cache import WordCache
+from foldwise.operators.relational.joins import lookup
 
 PIECES_PER_LANE = 8192
+MAX_EQUAL_ROWS_TOGETHER = 256
 
 
 class OpenBins:
@@ -97,11 +99,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, max_open_bins: int = 40
     length = column("length").cast("bigint")
     checked = F.when(length.between(0, capacity), length).otherwise(F.raise_error("A piece does not fit a sequence."))
     carried = Carried.of(pieces, ["sequence_id", "offset"], length=checked)
-    rows = store(carried.frame)
-    n_lanes = max(1, ceil(rows.count() / PIECES_PER_LANE))
+    dealt, n_lanes = _deal(store(carried.frame))
     own_columns = list(carried.names)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    dealt = rows.withColumn("draw", F.xxhash64(*hashable)).withColumn("lane", F.pmod("draw", F.lit(n_lanes)))
 
     def pack_lane(key: tuple[pa.Scalar, ...], lane: pa.Table) -> pa.Table:
         lane, bins = lane.sort_by([("length", "descending"), ("draw", "ascending")]), OpenBins(capacity, max_open_bins)
@@ -121,6 +120,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _deal(stored: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with the hash of their content as `draw` and with a `lane`, and the number of lanes.
+
+    Equal rows have one draw, so where they are many, their places in the stored table spread them over the lanes.
+    """
+    drawn = stored.withColumn("draw", F.xxhash64(*(name for name, kind in stored.dtypes if "map<" not in kind)))
+    copies, spread = drawn.groupBy("draw").count(), F.col("draw")
+    n_rows, most_copies = copies.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most_copies > MAX_EQUAL_ROWS_TOGETHER:
+        crowds = copies.where(F.col("count") > MAX_EQUAL_ROWS_TOGETHER)
+        drawn = lookup(drawn.withColumn("place", F.monotonically_increasing_id()), crowds, ["draw"])
+        spread = F.when(F.col("count").isNull(), spread).otherwise(F.xxhash64("place"))
+    n_lanes = max(1, ceil(n_rows / PIECES_PER_LANE))
+    return drawn.select(*stored.columns, "draw", F.pmod(spread, F.lit(n_lanes)).alias("lane")), n_lanes
+
+
 def _word_encoder(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     splitter = tokenizer.pre_tokenizer

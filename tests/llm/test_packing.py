@@ -65,3 +65,12 @@ def test_empty_table_and_oversized_piece(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(TOKENIZER))).collect() == []
     with pytest.raises(SparkRuntimeException, match="does not fit"):
         pack_pieces(small_table(spark, [(11,)], "length int"), 10)
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_all_lanes(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_LANE", 1000)
+    pieces = small_table(spark, [(None, 7)] * 3000 + [(key, 3) for key in range(3000)], "doc_id bigint, length int")
+    packed = pack_pieces(pieces, capacity=10).toPandas()
+    filled = packed.groupby("sequence_id").length.sum()
+    # In a lane of their own, the long pieces would find few short ones to share a sequence with.
+    assert len(packed) == 6000 and filled.max() == 10 and len(filled) < 3100
