@@ -19,6 +19,7 @@ _COMMONS_TERMS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 _BSD_TWO_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
@@ -44,19 +45,35 @@ _APACHE_NOTICE = (
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
     "with the License. You may obtain a copy of the License at"
 )
+_BOOST_GRANT = (
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+    'and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+    "distribute, execute, and transmit the Software,"
+)
+_ZLIB_GRANT = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+    "to alter it and redistribute it freely, subject to the following restrictions:"
+)
 
-TEMPLATES = (
+_NOTICES = (
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "under the Apache License, Version 2.0"),
     ("BSD-2-Clause", _BSD_TWO_CLAUSES),
     ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     *((f"BSD-{n}-Clause", f"under the BSD {n}-Clause License") for n in (2, 3)),
-    *((f"CC-{code}-4.0", f"licensed under CC {code} 4.0") for code in _COMMONS_TERMS),
+    ("BSL-1.0", _BOOST_GRANT),
+    ("BSL-1.0", "under the Boost Software License, Version 1.0"),
     *(
-        (f"CC-{code}-4.0", f"licensed under a Creative Commons {terms} 4.0 International License")
+        (f"CC-{code}-{version}", wording)
         for code, terms in _COMMONS_TERMS.items()
+        for version, scope in _COMMONS_VERSIONS.items()
+        for wording in (
+            f"licensed under CC {code} {version}",
+            f"licensed under a Creative Commons {terms} {version} {scope} License",
+        )
     ),
     ("CC0-1.0", "under the CC0 1.0 Universal Public Domain Dedication"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
     *((key, _GNU_NOTICE.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()),
     *((key, f"under the GNU {name}, version {version}") for key, (name, version) in _GNU_LICENSES.items()),
     ("ISC", _ISC_GRANT),
@@ -66,7 +83,9 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "under the Mozilla Public License 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", _ZLIB_GRANT),
 )
+TEMPLATES = (*_NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in dict(_NOTICES)))
 
 # Parts of words without which a passage is not worth comparing. Every template must hold one.
 CUES = ("copyright", "domain", "licen", "permission", "redistribut", "rights")

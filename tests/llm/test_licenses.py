@@ -58,6 +58,19 @@ def test_near_misses_are_not_confirmed(scanner, text):
     assert names(scanner, text) == []
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later\n#include <stdio.h>", "LGPL-2.1"),
+        ("# SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ],
+)
+def test_tags_and_versions_name_their_own_licence(scanner, text, name):
+    assert names(scanner, text) == [name]
+
+
 def test_several_statements_are_each_found_once(scanner):
     text = "All rights reserved. Licensed under CC BY-NC 4.0. Code under the MIT License.\n" * 40
     assert names(scanner, text) == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0", "MIT"] * 40
