@@ -4,11 +4,13 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foldwise.llm import queries
+from foldwise.llm.__main__ import main
 from foldwise.llm.word_cache import tokenizer_file
 from tests.llm.corpus import documents, kept_words, repeated_byte_ranges, repetitive_corpus, words_of
 
@@ -50,3 +52,10 @@ def test_token_digests_and_checksums(run):
     ]
     for key, _, start, length, checksum, *_ in run(queries.packed_pieces):
         assert checksum == crc32(np.array([*ids[key], 0][start : start + length], "<u4"))
+
+
+def test_the_command_line_finds_every_stored_licence_line(spark, test_data, tmp_path):
+    main(["license_scan", str(test_data / "sf0.1"), "--output-dir", str(tmp_path)])
+    docs, found = pd.read_parquet(test_data / "sf0.1" / "documents.parquet"), pd.read_parquet(tmp_path / "result")
+    stating = set(docs.doc_id[docs.text.str.contains("license|rights reserved", case=False, na=False)])
+    assert len(found) == len(docs) and stating and set(found.doc_id[found.licenses.map(len) > 0]) == stating
