@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import double_array
 from foldwise.functions.matrices import map_matrix
 from foldwise.functions.numeric import COMPARED_DECIMALS, sum_sql
-from foldwise.operators.evaluation.ranking import roc_auc
+from foldwise.operators.evaluation.ranking import stored_auc
 from foldwise.operators.features.components import ComponentFeatures, fit_components
 from foldwise.operators.learning.configs import Config
 from foldwise.operators.learning.examples import SINGLE_TASK, Examples, FeatureLayout
@@ -138,7 +138,7 @@ def _judge_subsets(evidence: DataFrame, subsets: Mapping[int | None, tuple[int,
     log_odds = double_array(sum_sql([f"evidence[{position}]" for position in kept]) for kept in subsets.values())
     scored = evidence.select("fold", "label", F.posexplode(log_odds).alias("subset", "score"))
     aucs = defaultdict(list)
-    for row in roc_auc(scored, ["subset", "fold"]).collect():
+    for row in stored_auc(scored, ["subset", "fold"]).collect():
         if row.auc is None:
             return []
         aucs[row.subset].append(row.auc)
