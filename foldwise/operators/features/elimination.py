@@ -16,8 +16,8 @@ from foldwise.operators.evaluation.ranking import stored_auc
 from foldwise.operators.features.components import ComponentFeatures, fit_components
 from foldwise.operators.learning.configs import Config
 from foldwise.operators.learning.examples import SINGLE_TASK, Examples, FeatureLayout
-from foldwise.operators.learning.families import fit_all
-from foldwise.operators.learning.fitting import fit_models
+from foldwise.operators.learning.families import fit_all, fit_or_fail
+from foldwise.operators.learning.fitting import WHOLE_TABLE
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.validation import fits_of
 from foldwise.operators.relational.reshape import union_all
@@ -93,7 +93,8 @@ class Screen:
 
 def screen_features(df: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED) -> Screen:
     """Fit both screening models with balanced classes."""
-    linear, trees = fit_models(df, FeatureLayout(columns), [SPARSE_LINEAR, RANDOMIZED_TREES], seed=seed).models.values()
+    data = FoldedExamples(Examples.of_table(df, FeatureLayout(columns)), fill="median", seed=seed, own_rows_only=True)
+    linear, trees = fit_or_fail(data, fits_of([WHOLE_TABLE], [SPARSE_LINEAR, RANDOMIZED_TREES]))
     return Screen(list(columns), np.abs(linear.weights), trees.importances())
 
 
