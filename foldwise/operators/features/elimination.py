@@ -1,29 +1,23 @@
 """Feature selection by models: backward elimination, and a screen that shortens it."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwise.functions.columns import double_array
-from foldwise.functions.matrices import map_matrix
-from foldwise.functions.numeric import COMPARED_DECIMALS, sum_sql
-from foldwise.operators.evaluation.ranking import stored_auc
+from foldwise.functions.numeric import COMPARED_DECIMALS
 from foldwise.operators.features.components import ComponentFeatures, fit_components
+from foldwise.operators.features.evidence import Evidence
 from foldwise.operators.learning.configs import Config
 from foldwise.operators.learning.examples import SINGLE_TASK, Examples, FeatureLayout
-from foldwise.operators.learning.families import fit_all, fit_or_fail
+from foldwise.operators.learning.families import fit_or_fail
 from foldwise.operators.learning.fitting import WHOLE_TABLE
 from foldwise.operators.learning.folds import FoldedExamples
 from foldwise.operators.learning.validation import fits_of
-from foldwise.operators.relational.reshape import union_all
 from foldwise.operators.tables.sampling import DEFAULT_SEED, fold_of_position
 from foldwise.operators.tables.stages import Chain, DropColumns, Stage
-from foldwise.runtime import materialize
+from foldwise.runtime import together
 
 SPARSE_LINEAR = Config("sparse", "logistic", {"C": 0.5, "l1_ratio": 1.0, "class_weight": "balanced"})
 RANDOMIZED_TREES = Config(
@@ -53,22 +47,7 @@ def eliminate_backward(data: FoldedExamples, n_folds: int) -> list[EliminationSt
     The learner is Gaussian naive Bayes, whose log odds are a sum over features. It is therefore fitted
     once per fold, and all candidate subsets of a step are judged in one job.
     """
-    outcomes = fit_all(data, fits_of(data.validation_splits(), [Config("bayes", "naive_bayes")]))
-    if len(outcomes) < n_folds or any(outcome.error for outcome in outcomes.values()):
-        return []
-    evidence = materialize(
-        union_all(
-            data.held_out_rows(fit.split).select(
-                "fold", "label", map_matrix(outcome.model.evidence, "features", "array<double>").alias("evidence")
-            )
-            for fit, outcome in outcomes.items()
-        )
-    )
-    steps = _judge_subsets(evidence, {None: tuple(range(data.examples.widths[SINGLE_TASK]))})
-    while steps and len(kept := steps[-1].kept) > 1:
-        subsets = {removed: tuple(each for each in kept if each != removed) for removed in kept}
-        steps.append(max(_judge_subsets(evidence, subsets), key=lambda step: step.merit))
-    return steps
+    return _eliminate(Evidence.of(data, n_folds), range(data.examples.widths[SINGLE_TASK]))
 
 
 def best_step(steps: Sequence[EliminationStep]) -> EliminationStep:
@@ -122,25 +101,38 @@ def fit_hybrid_selection(
     Elimination is quadratic in the features, so more than `max_eliminated` survivors are instead replaced
     by their principal components.
     """
-    screen = screen_features(df, columns, seed)
-    selected = screen.survivors()
-    layout = FeatureLayout(selected)
-    examples, stages = Examples.of_table(df, layout, seed), []
+
+    def evidence_of(names: Sequence[str]) -> Evidence | None:
+        examples = Examples.of_table(df, FeatureLayout(names), seed)
+        return Evidence.of(FoldedExamples(examples, fold_of_position(n_folds), "median", own_rows_only=True), n_folds)
+
+    # A column's evidence does not depend on the others, so that of a narrow table need not wait for the screen.
+    is_narrow = len(columns) <= max_eliminated
+    screen, of_all = together(
+        df.sparkSession, lambda: screen_features(df, columns, seed), lambda: evidence_of(columns) if is_narrow else None
+    )
+    selected, stages = screen.survivors(), []
     if len(selected) > max_eliminated:
-        stages.append(ComponentFeatures(layout, fit_components(FoldedExamples(examples, fill="median"))[SINGLE_TASK]))
-    elif steps := eliminate_backward(FoldedExamples(examples, fold_of_position(n_folds), "median"), n_folds):
-        selected = [selected[position] for position in best_step(steps).kept]
+        layout = FeatureLayout(selected)
+        data = FoldedExamples(Examples.of_table(df, layout, seed), fill="median")
+        stages.append(ComponentFeatures(layout, fit_components(data)[SINGLE_TASK]))
+    else:
+        names, evidence = (screen.columns, of_all) if is_narrow else (selected, evidence_of(selected))
+        if steps := _eliminate(evidence, map(names.index, selected)):
+            selected = [names[position] for position in best_step(steps).kept]
     dropped = DropColumns([name for name in columns if name not in selected])
     return HybridSelection(screen, selected, Chain([*stages, dropped]))
 
 
-def _judge_subsets(evidence: DataFrame, subsets: Mapping[int | None, tuple[int, ...]]) -> list[EliminationStep]:
+def _eliminate(evidence: Evidence | None, positions: Iterable[int]) -> list[EliminationStep]:
+    steps = _judge_subsets(evidence, {None: tuple(positions)}) if evidence else []
+    while steps and len(kept := steps[-1].kept) > 1:
+        subsets = {removed: tuple(each for each in kept if each != removed) for removed in kept}
+        steps.append(max(_judge_subsets(evidence, subsets), key=lambda step: step.merit))
+    return steps
+
+
+def _judge_subsets(evidence: Evidence, subsets: Mapping[int | None, tuple[int, ...]]) -> list[EliminationStep]:
     """The step to each subset, keyed by the feature it lacks; none if some fold has no AUC."""
-    log_odds = double_array(sum_sql([f"evidence[{position}]" for position in kept]) for kept in subsets.values())
-    scored = evidence.select("fold", "label", F.posexplode(log_odds).alias("subset", "score"))
-    aucs = defaultdict(list)
-    for row in stored_auc(scored, ["subset", "fold"]).collect():
-        if row.auc is None:
-            return []
-        aucs[row.subset].append(row.auc)
-    return [EliminationStep(*subset, fmean(aucs[number])) for number, subset in enumerate(subsets.items())]
+    aucs = evidence.mean_aucs(list(subsets.values()))
+    return [EliminationStep(*subset, auc) for subset, auc in zip(subsets.items(), aucs)]
