@@ -25,7 +25,7 @@ from foldwise.runtime import materialize, small_table
 
 # The power to which each candidate raises the weights that make label and group independent.
 STRENGTHS = {"plain": 0.0, "half_reweighed": 0.5, "reweighed": 1.0, "over_reweighed": 1.5}
-BOOSTING = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 10}
+BOOSTING = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 10, "checkpointInterval": -1}
 _REST = 2
 
 
